@@ -8,7 +8,8 @@ of the data.  Here the order is cut into ranges of a leading numeric column:
 2. a window over that small table gives, per (key, range), the aggregate of
    all earlier ranges of the key;
 3. a window over (key, range) gives the running value inside the range;
-4. the two are combined after a join on (key, range).
+4. the two meet in one window over (key, range) after a union, the
+   aggregate of earlier ranges sorting first.
 
 A hot key is spread over as many tasks as it has ranges.  The result does not
 depend on how the ranges are cut, only the balance does.
@@ -79,24 +80,29 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         prefix = F.sum("__part").over(before)
     offsets = per_range.select(*keys, "__rng", prefix.alias("__prefix"))
 
+    # Offset rows and data rows meet in one window over (key, range): the
+    # offset row sorts first (kind 0), so every data row sees it without a join
+    # and the data is shuffled once.
+    offsets = offsets.withColumn("__kind", F.lit(0))
+    rows = data.withColumn("__kind", F.lit(1))
+    both = rows.unionByName(offsets, allowMissingColumns=True)
+    inside = Window.partitionBy(*keys, "__rng").orderBy("__kind", *order)
     upto = 0 if inclusive else -1
-    inside = Window.partitionBy(*keys, "__rng").orderBy(*order)
     frame = inside.rowsBetween(Window.unboundedPreceding, upto)
+    prefix = F.first("__prefix", ignorenulls=True).over(
+        inside.rowsBetween(Window.unboundedPreceding, 0))
     if how == "count":
-        local = F.row_number().over(inside) - (0 if inclusive else 1)
+        local = F.row_number().over(inside) - 1 - (0 if inclusive else 1)
     elif how == "sum":
         local = F.coalesce(F.sum(value_col).over(frame), F.lit(0))
     else:
         local = F.max(value_col).over(frame)
-    data = data.withColumn("__local", local)
-
-    cond = [data[k].eqNullSafe(offsets[k]) for k in keys] + [data["__rng"] == offsets["__rng"]]
-    joined = data.join(offsets, cond, "inner")
+    out = both.select("*", prefix.alias("__p"), local.alias("__local")).filter(F.col("__kind") == 1)
     if how == "max":
-        value = F.greatest(offsets["__prefix"], data["__local"])
+        value = F.greatest(F.col("__p"), F.col("__local"))
     else:
-        value = (F.coalesce(offsets["__prefix"], F.lit(0)) + data["__local"]).cast("bigint")
-    return joined.select(*[data[c] for c in df.columns], value.alias(out_col))
+        value = (F.coalesce(F.col("__p"), F.lit(0)) + F.col("__local")).cast("bigint")
+    return out.select(*df.columns, value.alias(out_col))
 
 
 def dense_index(df: DataFrame, order_col: str, out_col: str = "index") -> DataFrame:

@@ -13,7 +13,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 
-from tallystream.session import list_dir, path_exists, set_mtime
+from tallystream.session import list_dir, path_exists, set_mtime, write_small_file
 
 
 def stage_ordered_files(df: DataFrame, order_cols: list[str], n_files: int, path: str,
@@ -39,7 +39,7 @@ def stage_ordered_files(df: DataFrame, order_cols: list[str], n_files: int, path
     base = int(time.time() * 1000) - 1000 * (len(files) + 1)
     for i, name in enumerate(sorted(files)):
         set_mtime(spark, f"{path}/{name}", base + 1000 * i)
-    spark.createDataFrame([("staged",)], "s STRING").coalesce(1).write.text(f"{path}/_STAGED")
+    write_small_file(spark, f"{path}/_STAGED", "staged")
     return path
 
 

@@ -72,19 +72,20 @@ def fold_transactional(state: DataFrame, deltas: DataFrame, store: str = "wc") -
     and the stored txid becomes the largest txid seen.
     """
     cur, rest = _split_store(state, store)
-    first = (deltas.groupBy("word", "txid")
-             .agg(F.min(F.struct("attempt", "delta")).getField("delta").alias("__d")))
+    # min_by/max_by keep numeric buffers, so both levels stay hash aggregates.
+    first = deltas.groupBy("word", "txid").agg(F.min_by("delta", "attempt").alias("__d"))
     per_word = first.groupBy("word").agg(
         F.sum("__d").alias("__sum"),
-        F.min(F.struct("txid", "__d")).alias("__first"),
+        F.min("txid").alias("__firstT"),
+        F.min_by("__d", "txid").alias("__firstD"),
         F.max("txid").alias("__maxT"))
     s = cur.select(F.col("field").alias("word"), F.col("value").alias("__v0"),
                    F.col("prev").alias("__p0"), F.col("txid").alias("__t0"))
     j = s.join(per_word, "word", "full_outer")
     touched = F.col("__maxT").isNotNull()
-    skip_first = touched & F.col("__t0").isNotNull() & (F.col("__t0") == F.col("__first.txid"))
+    skip_first = touched & F.col("__t0").isNotNull() & (F.col("__t0") == F.col("__firstT"))
     value = (F.coalesce("__v0", F.lit(0)) + F.col("__sum")
-             - F.when(skip_first, F.col("__first.__d")).otherwise(F.lit(0)))
+             - F.when(skip_first, F.col("__firstD")).otherwise(F.lit(0)))
     folded = j.select(
         F.lit(store).alias("store"), F.col("word").alias("field"),
         F.when(touched, value).otherwise(F.col("__v0")).cast("bigint").alias("value"),
@@ -107,16 +108,36 @@ def fold_opaque(state: DataFrame, deltas: DataFrame, attempts: DataFrame,
     lacks.  Chaining these gives the closed form below.  ``attempts`` carries
     each txid's last attempt (:func:`batch_attempts`); null prev counts as 0.
     """
-    cur, rest = _split_store(state, store)
     d = deltas.join(attempts, "txid", "inner")
     per_txid = (d.groupBy("word", "txid")
                 .agg(F.sum(F.when(F.col("attempt") == F.col("last_attempt"), F.col("delta"))
                            .otherwise(F.lit(0))).alias("__D")))
+    return _opaque_from_groups(state, per_txid, attempts, store)
+
+
+def _last_attempt_groups(batches: DataFrame, attempts: DataFrame, text_col: str) -> DataFrame:
+    """Per (word, txid) touched: the word's count in the txid's last attempt (0 if absent).
+
+    Sentences are tagged with whether they belong to their batch's last
+    attempt before the words are exploded, so one aggregate gives D_T.
+    """
+    tagged = batches.join(attempts, "txid", "inner").select(
+        "txid", (F.col("attempt") == F.col("last_attempt")).alias("__last"), text_col)
+    occ = word_occurrences(tagged, text_col, keep=["txid", "__last"])
+    return occ.groupBy("word", "txid").agg(
+        F.sum(F.when(F.col("__last"), F.lit(1)).otherwise(F.lit(0))).alias("__D"))
+
+
+def _opaque_from_groups(state: DataFrame, per_txid: DataFrame, attempts: DataFrame,
+                        store: str) -> DataFrame:
+    cur, rest = _split_store(state, store)
     per_word = per_txid.groupBy("word").agg(
         F.count(F.lit(1)).alias("__cnt"),
         F.sum("__D").alias("__sum"),
-        F.min(F.struct("txid", "__D")).alias("__min"),
-        F.max(F.struct("txid", "__D")).alias("__max"))
+        F.min("txid").alias("__minT"),
+        F.min_by("__D", "txid").alias("__minD"),
+        F.max("txid").alias("__maxT"),
+        F.max_by("__D", "txid").alias("__maxD"))
     s = (cur.select(F.col("field").alias("word"), F.col("value").alias("__v0"),
                     F.col("prev").alias("__p0"), F.col("txid").alias("__t0"))
          .join(attempts.select(F.col("txid").alias("__t0"), F.lit(True).alias("__t0_seen")),
@@ -126,18 +147,18 @@ def fold_opaque(state: DataFrame, deltas: DataFrame, attempts: DataFrame,
     cnt = F.coalesce(F.col("__cnt"), F.lit(0))
     is_new = F.col("__v0").isNull()
     same_first = F.col("__t0_seen").isNotNull() & (
-        (cnt == 0) | (F.col("__t0") <= F.col("__min.txid")))
-    adj = same_first & (cnt > 0) & (F.col("__t0") == F.col("__min.txid"))
-    d_min = F.when(adj, F.col("__min.__D")).otherwise(F.lit(0))
+        (cnt == 0) | (F.col("__t0") <= F.col("__minT")))
+    adj = same_first & (cnt > 0) & (F.col("__t0") == F.col("__minT"))
+    d_min = F.when(adj, F.col("__minD")).otherwise(F.lit(0))
     v_start = F.when(same_first, F.coalesce(F.col("__p0"), F.lit(0)) + d_min).otherwise(
         F.coalesce(F.col("__v0"), F.lit(0)))
     r_cnt = cnt - F.when(adj, F.lit(1)).otherwise(F.lit(0))
     r_sum = F.coalesce(F.col("__sum"), F.lit(0)) - d_min
     value = F.when(r_cnt > 0, v_start + r_sum).otherwise(v_start)
     prev = (F.when(r_cnt > 0,
-                   F.when(is_new & (r_cnt == 1), F.lit(None)).otherwise(value - F.col("__max.__D")))
+                   F.when(is_new & (r_cnt == 1), F.lit(None)).otherwise(value - F.col("__maxD")))
             .otherwise(F.col("__p0")))
-    txid = F.when(r_cnt > 0, F.col("__max.txid")).otherwise(F.col("__t0"))
+    txid = F.when(r_cnt > 0, F.col("__maxT")).otherwise(F.col("__t0"))
     folded = j.select(F.lit(store).alias("store"), F.col("word").alias("field"),
                       value.cast("bigint").alias("value"), prev.cast("bigint").alias("prev"),
                       txid.cast("bigint").alias("txid"))
@@ -150,11 +171,12 @@ def fold_batches(state: DataFrame, batches: DataFrame, rule: str, store: str = "
 
     ``rule`` is ``transactional``, ``opaque`` or ``nontransactional``.
     """
+    if rule == "opaque":
+        attempts = batch_attempts(batches)
+        return _opaque_from_groups(state, _last_attempt_groups(batches, attempts, text_col), attempts, store)
     deltas = attempt_deltas(batches, text_col)
     if rule == "transactional":
         return fold_transactional(state, deltas, store)
-    if rule == "opaque":
-        return fold_opaque(state, deltas, batch_attempts(batches), store)
     if rule == "nontransactional":
         return fold_nontransactional(state, deltas, store)
     raise ValueError(f"unknown rule {rule!r}")

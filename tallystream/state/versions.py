@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystream.session import list_dir, path_exists
+from tallystream.session import list_dir, path_exists, read_small_file, write_small_file
 
 
 class VersionedTable:
@@ -67,8 +67,7 @@ class VersionedTable:
         """Write ``df`` as a complete attempt of ``version``; returns its folder."""
         path = f"{self._vdir(version)}/{uuid.uuid4().hex}"
         if meta is not None:
-            self.spark.createDataFrame([(json.dumps(meta),)], "meta STRING").coalesce(1) \
-                .write.text(path + ".meta")
+            write_small_file(self.spark, path + ".meta", json.dumps(meta))
         df.write.parquet(path)
         return path
 
@@ -79,5 +78,4 @@ class VersionedTable:
         mpath = attempts[0] + ".meta"
         if not path_exists(self.spark, mpath):
             return {}
-        row = self.spark.read.text(mpath).first()
-        return json.loads(row[0]) if row else {}
+        return json.loads(read_small_file(self.spark, mpath))
