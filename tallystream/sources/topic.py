@@ -22,11 +22,13 @@ RECORD_KEY = ("topic", "partition", "offset")
 def distinct_records(records: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per (topic, partition, offset): an archive may hold a record twice.
 
-    Copies of a position always carry the same record, so any copy stands for
-    it.  Only ``cols`` (plus the position) are shuffled.
+    Copies of a position always carry the same record, so de-duplicating the
+    selected columns keeps exactly one row per position.  ``distinct`` plans as
+    a hash aggregate that drops copies inside each task before the shuffle;
+    only ``cols`` (plus the position) are shuffled.
     """
     keep = list(dict.fromkeys([*RECORD_KEY, *(records.columns if cols is None else cols)]))
-    return records.select(*keep).dropDuplicates(list(RECORD_KEY))
+    return records.select(*keep).distinct()
 
 
 # Decoders: each turns a record into the fields a consumer sees.
