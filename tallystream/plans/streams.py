@@ -18,7 +18,7 @@ from tallystream.sources.tables import read_table
 from tallystream.streaming import jobs
 
 # Files (micro-batches) a replayed table is cut into.
-REPLAY_FILES = 6
+REPLAY_FILES = 4
 
 
 def _home(spark: SparkSession, name: str, base: str) -> str:
