@@ -1,8 +1,10 @@
 """Streaming jobs run to completion over an archived table replayed as a stream.
 
 Each job keeps its input replay, checkpoint and state under one stable folder
-per (job, data folder) below the checkpoint root, so running it again resumes
-from the saved progress instead of starting over.
+per (job, input) below the checkpoint root, so running it again resumes from
+the saved progress instead of starting over.  The folder name carries the
+state layout version and the identity (path, size, modification time) of the
+input tables: new input or a new layout starts a new history.
 """
 
 from __future__ import annotations
@@ -12,17 +14,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-from tallystream.session import digest, stable_path
+from tallystream.session import digest, path_identity, stable_path
 from tallystream.sources.replay import stage_table_stream
-from tallystream.sources.tables import read_table
+from tallystream.sources.tables import read_table, table_path
 from tallystream.streaming import jobs
 
 # Files (micro-batches) a replayed table is cut into.
 REPLAY_FILES = 4
+# Layout of the saved state and replayed input; a change starts new folders.
+STATE_LAYOUT = 1
 
 
-def _home(spark: SparkSession, name: str, base: str) -> str:
-    return stable_path(spark, "streams", name, digest(os.path.abspath(base)))
+def _home(spark: SparkSession, name: str, base: str, tables: tuple[str, ...]) -> str:
+    ident = ";".join(f"{t}={path_identity(spark, table_path(base, t))}" for t in tables)
+    key = digest(f"{os.path.abspath(base)}|{ident}|{REPLAY_FILES}")
+    return stable_path(spark, "streams", f"layout-{STATE_LAYOUT}", name, key)
 
 
 def _sentence_stream(spark: SparkSession, base: str, home: str) -> DataFrame:
@@ -42,7 +48,7 @@ def word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     A later attempt of a batch replaces the earlier attempt's contribution
     (opaque update from an empty store).
     """
-    home = _home(spark, "word_totals_stream", base)
+    home = _home(spark, "word_totals_stream", base, ("sentence_batches",))
     q = jobs.run_state_fold(_sentence_stream(spark, base, home), "opaque", f"{home}/state",
                             f"{home}/checkpoint")
     q.awaitTermination()
@@ -51,7 +57,7 @@ def word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per-occurrence running counts produced by a stream that saves per-word totals."""
-    home = _home(spark, "running_word_count_stream", base)
+    home = _home(spark, "running_word_count_stream", base, ("sentence_batches",))
     q = jobs.run_running_count(_sentence_stream(spark, base, home), f"{home}/state",
                                f"{home}/checkpoint")
     q.awaitTermination()
@@ -61,7 +67,7 @@ def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     """Word totals of the topic read as a stream from earliest, each record once."""
-    home = _home(spark, "topic_word_totals_stream", base)
+    home = _home(spark, "topic_word_totals_stream", base, ("topic_records",))
     q = jobs.run_topic_word_totals(_topic_stream(spark, base, home), f"{home}/state",
                                    f"{home}/checkpoint")
     q.awaitTermination()
@@ -70,7 +76,7 @@ def topic_word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_reformat_stream(spark: SparkSession, base: str) -> DataFrame:
     """The reformat job run as a stream with saved progress; the file sink's rows."""
-    home = _home(spark, "topic_reformat_stream", base)
+    home = _home(spark, "topic_reformat_stream", base, ("topic_records",))
     q = jobs.run_topic_reformat(_topic_stream(spark, base, home), f"{home}/out", f"{home}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{home}/out").select("src_partition", "src_offset", "topic", "key", "value")
@@ -78,7 +84,7 @@ def topic_reformat_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def transactional_hash_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     """The transactional fold into the saved store run as a stream of batches."""
-    home = _home(spark, "transactional_hash_totals_stream", base)
+    home = _home(spark, "transactional_hash_totals_stream", base, ("sentence_batches", "hash_state"))
     q = jobs.run_state_fold(_sentence_stream(spark, base, home), "transactional", f"{home}/state",
                             f"{home}/checkpoint", initial_state=read_table(spark, base, "hash_state"))
     q.awaitTermination()

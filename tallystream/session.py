@@ -17,7 +17,8 @@ def build_session(app_name: str = "tallystream", master: str | None = None,
 
     AQE is on so joins re-plan at runtime (broadcast of small shuffled sides,
     skew splitting); the session time zone is UTC so timestamps print and
-    compare the same everywhere.
+    compare the same everywhere; streaming state lives in RocksDB so large
+    keyed state (seen positions, totals) is not bound by executor heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +29,8 @@ def build_session(app_name: str = "tallystream", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -41,23 +44,22 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, saved state and staged streams.
 
-    Taken from ``spark.checkpoint.dir``.  When it is unset and the session runs
-    in local mode, a fresh folder is made under the system temp dir and set on
-    the session (local mode has a single machine, so that folder is shared).
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set and the session runs in local mode, a fresh folder is
+    made under the system temp dir and set as the context's checkpoint folder
+    (local mode has a single machine, so that folder is shared).
     On a cluster an unset value is an error: a machine-local folder would not
     survive the loss of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder (HDFS, object store) "
                 "before running jobs that save state")
         root = tempfile.mkdtemp(prefix="tallystream-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -114,6 +116,15 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def path_identity(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder, to tell versions of an input apart."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return "absent"
+    status = fs.getFileStatus(p)
+    return f"{fs.getContentSummary(p).getLength()}:{status.getModificationTime()}"
+
+
 def set_mtime(spark: SparkSession, path: str, millis: int) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
