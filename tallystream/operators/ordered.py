@@ -42,13 +42,20 @@ def _default_ranges(df: DataFrame) -> int:
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str], range_col: str,
                       how: str = "count", value_col: str | None = None, out_col: str = "running",
-                      inclusive: bool = True, n_ranges: int | None = None) -> DataFrame:
+                      inclusive: bool = True, n_ranges: int | None = None,
+                      range_width: int | None = None) -> DataFrame:
     """Add ``out_col``: the running count, sum or max of each key along ``order``.
 
     ``order`` must start with ``range_col`` (an integral column), so ranges of
     that column follow the order.  ``inclusive`` counts the row itself; when
     false the value covers strictly earlier rows (null if there are none, for
     max; 0 for count and sum).
+
+    Ranges are ``n_ranges`` equal slices of the column's overall span, or,
+    with ``range_width``, fixed slices ``floor(value / range_width)``.  Fixed
+    slices suit columns that are dense within each key but start anywhere,
+    such as topic offsets: every range then holds at most ``range_width``
+    rows of a key, however the keys' spans lie.
     """
     if how not in _AGGS:
         raise ValueError(f"how must be one of {_AGGS}")
@@ -57,12 +64,14 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     if how != "count" and value_col is None:
         raise ValueError("value_col is needed for sum and max")
     keys = list(keys)
-    n_ranges = n_ranges or _default_ranges(df)
-    bounds = _range_width(df, range_col, n_ranges)
-    if bounds is None:
-        kind = "bigint" if how != "max" else df.schema[value_col].dataType.simpleString()
-        return df.withColumn(out_col, F.lit(None).cast(kind))
-    lo, width = bounds
+    if range_width is not None:
+        lo, width = 0, int(range_width)
+    else:
+        bounds = _range_width(df, range_col, n_ranges or _default_ranges(df))
+        if bounds is None:
+            kind = "bigint" if how != "max" else df.schema[value_col].dataType.simpleString()
+            return df.withColumn(out_col, F.lit(None).cast(kind))
+        lo, width = bounds
     rng = F.floor((F.col(range_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
     data = df.withColumn("__rng", rng)
 

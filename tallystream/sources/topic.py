@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tallystream.functions.text import decode_utf8, nonempty_lines, wrap_message
 
 RECORD_KEY = ("topic", "partition", "offset")
+# Offsets per range when running values are taken along a partition's log.
+LATE_RANGE_OFFSETS = 1 << 16
 
 
 def distinct_records(records: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -165,15 +167,17 @@ def late_records(records: DataFrame) -> DataFrame:
     """Records whose timestamp is earlier than some record before them in the partition.
 
     ``prior`` is the running maximum timestamp over smaller offsets of the same
-    (topic, partition).  The running maximum is taken per offset range so a
-    partition holding a third of the log still spreads over many tasks.
+    (topic, partition).  The running maximum is taken per range of
+    ``LATE_RANGE_OFFSETS`` consecutive offsets, so a partition holding a third
+    of the log still spreads over many tasks.
     """
     from tallystream.operators.ordered import running_aggregate
     ts_us = F.unix_micros("timestamp")
     df = records.select(*RECORD_KEY, "timestamp", ts_us.alias("__ts"))
     with_prior = running_aggregate(df, keys=["topic", "partition"], order=["offset"],
                                    range_col="offset", value_col="__ts", how="max",
-                                   out_col="__prior", inclusive=False)
+                                   out_col="__prior", inclusive=False,
+                                   range_width=LATE_RANGE_OFFSETS)
     return (with_prior.filter(F.col("__ts") < F.col("__prior"))
             .select(*RECORD_KEY, "timestamp", (F.col("__prior") - F.col("__ts")).alias("lateness_us")))
 

@@ -69,6 +69,10 @@ def test_running_aggregate_hot_key_matches_window(spark):
     got_m = running_aggregate(df, ["k"], ["o"], "o", how="max", value_col="v", out_col="m",
                               inclusive=False, n_ranges=5)
     e = {(r.k, r.o): (r.c, r.m) for r in exp.collect()}
+    got_w = running_aggregate(df.withColumn("o", F.col("o") + 10**9 * (F.col("k") == "hot").cast("long")),
+                              ["k"], ["o"], "o", out_col="c", range_width=97)
+    gw = {(r.k, r.o - (10**9 if r.k == "hot" else 0)): r.c for r in got_w.collect()}
+    assert gw == {k: v[0] for k, v in e.items()}
     gc = {(r.k, r.o): r.c for r in got_c.collect()}
     gm = {(r.k, r.o): r.m for r in got_m.collect()}
     assert gc == {k: v[0] for k, v in e.items()}
