@@ -41,7 +41,8 @@ def to_all(df: DataFrame, n: int, target_col: str = "target") -> DataFrame:
     checked size; this form is for operators that must see all rows in each
     of ``n`` logical partitions.
     """
-    return df.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(target_col)).repartition(n, target_col)
+    copies = df.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(target_col))
+    return copies.repartitionById(n, F.col(target_col).cast("int"))
 
 
 def single(df: DataFrame) -> DataFrame:

@@ -91,3 +91,16 @@ def transactional_hash_totals_stream(spark: SparkSession, base: str) -> DataFram
     return jobs.read_state(spark, f"{home}/state").select("store", "field", "value", "txid")
 
 
+
+
+def opaque_hash_totals_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The opaque fold into the saved store run as a stream of batches.
+
+    Replays that differ from the first attempt still end with the last
+    attempt's counts; equal to the table form of the opaque fold.
+    """
+    home = _home(spark, "opaque_hash_totals_stream", base, ("sentence_batches", "hash_state"))
+    q = jobs.run_state_fold(_sentence_stream(spark, base, home), "opaque", f"{home}/state",
+                            f"{home}/checkpoint", initial_state=read_table(spark, base, "hash_state"))
+    q.awaitTermination()
+    return jobs.read_state(spark, f"{home}/state").select("store", "field", "value", "prev", "txid")

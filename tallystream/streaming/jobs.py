@@ -188,3 +188,13 @@ def run_topic_reformat(stream: DataFrame, out_path: str, checkpoint: str, in_top
                       .dropDuplicates(list(tp.RECORD_KEY)), out_topic)
     return _start(out.writeStream.format("parquet").option("path", out_path), checkpoint,
                   available_now, processing_time)
+
+
+def run_debug_tap(stream: DataFrame, key_col: str, value_col: str, fraction: float, seed: int,
+                  checkpoint: str, available_now: bool = False,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Print a seeded sample of rows as ``key -> value`` lines on the console sink."""
+    from tallystream.operators.rows import hash_sample, tap_lines
+    lines = tap_lines(hash_sample(stream, fraction, seed, [key_col]), key_col, value_col)
+    return _start(lines.writeStream.format("console").option("truncate", "false"),
+                  checkpoint, available_now, processing_time)
