@@ -70,17 +70,25 @@ def lookup_values(words: DataFrame, state: DataFrame, key_col: str = "field",
 
 def lookup_sums(requests: DataFrame, totals: DataFrame, id_col: str = "request_id",
                 args_col: str = "args", key_col: str = "word", value_col: str = "count",
-                out_col: str = "sum") -> DataFrame:
+                out_col: str = "sum", max_broadcast_words: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Sum the stored totals of every word of every request.
 
     Repeated words count each time, misses add 0, and a request with no words
     or no hits answers 0.  Words of a request are first counted per
-    (request, word) so a repeated word is looked up once; the join to the
-    totals is a shuffle join on the word that AQE splits when a word is hot.
+    (request, word) so a repeated word is looked up once.
+
+    When the distinct requested words are few enough to broadcast (counted
+    first), the totals are semi-joined with them: Catalyst pushes that join
+    below the totals' aggregate, so only requested words are counted and
+    shuffled.  Otherwise the join to the totals is a shuffle join on the word
+    that AQE splits when a word is hot.
     """
     occ = (requests.select(id_col, F.explode(split_words(args_col)).alias("word"))
            .groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("__n")))
     t = totals.select(F.col(key_col).alias("word"), F.col(value_col).cast("bigint").alias("__v"))
+    wanted = occ.select("word").distinct()
+    if wanted.count() <= max_broadcast_words:
+        t = t.join(F.broadcast(wanted), "word", "left_semi")
     hits = (occ.join(t, "word", "inner")
             .groupBy(id_col).agg(F.sum(F.col("__n") * F.col("__v")).alias("__s")))
     return (requests.select(id_col).join(hits, id_col, "left")
