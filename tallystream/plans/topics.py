@@ -23,22 +23,27 @@ def records(spark: SparkSession, base: str, cols=None) -> DataFrame:
 
 
 def topic_raw_decode(spark: SparkSession, base: str) -> DataFrame:
+    """Each record's payload unchanged in one ``bytes`` field (the default decoder)."""
     return tp.raw_decode(records(spark, base, ["value"]))
 
 
 def topic_string_decode(spark: SparkSession, base: str) -> DataFrame:
+    """Each record's payload as UTF-8 text in ``msg``, invalid bytes replaced."""
     return tp.string_decode(records(spark, base, ["value"]))
 
 
 def topic_key_value_decode(spark: SparkSession, base: str) -> DataFrame:
+    """Key and payload of each record both decoded as UTF-8 text."""
     return tp.key_value_decode(records(spark, base, ["key", "value"]))
 
 
 def topic_decode_with_position(spark: SparkSession, base: str) -> DataFrame:
+    """Each payload as text with the topic, partition and offset it came from."""
     return tp.decode_with_position(records(spark, base, ["value"]))
 
 
 def topic_multi_row_decode(spark: SparkSession, base: str) -> DataFrame:
+    """Zero or more rows per record, one per non-empty line of its payload."""
     out = tp.multi_row_decode(records(spark, base, ["value"]))
     return out.withColumn("line_no", F.col("line_no").cast("int"))
 
