@@ -10,7 +10,8 @@ from tallystream.operators.aggregate import partition_aggregate as _partition_ag
 from tallystream.operators.rows import merge, project, tag_provenance
 from tallystream.operators.words import count_words
 from tallystream.sources import topic as tp
-from tallystream.sources.tables import read_table
+from tallystream.session import table_bytes
+from tallystream.sources.tables import read_table, table_path
 
 _DISTINCT = "(SELECT DISTINCT ON (topic, partition, \"offset\") * FROM topic_records)"
 _WORDS = ("CASE WHEN {t} = '' THEN [''] WHEN rtrim({t}, ' ') = '' THEN []::VARCHAR[] "
@@ -18,8 +19,13 @@ _WORDS = ("CASE WHEN {t} = '' THEN [''] WHEN rtrim({t}, ' ') = '' THEN []::VARCH
 
 
 def records(spark: SparkSession, base: str, cols=None) -> DataFrame:
-    """Distinct records of the archive (a position held twice counts once)."""
-    return tp.distinct_records(read_table(spark, base, "topic_records"), cols)
+    """Distinct records of the archive (a position held twice counts once).
+
+    Large archives take the de-duplication that does not shuffle payloads.
+    """
+    size = table_bytes(spark, table_path(base, "topic_records"))
+    return tp.distinct_records(read_table(spark, base, "topic_records"), cols,
+                               narrow=size >= tp.NARROW_DEDUP_MIN_BYTES)
 
 
 def topic_raw_decode(spark: SparkSession, base: str) -> DataFrame:

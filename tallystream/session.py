@@ -125,6 +125,12 @@ def path_identity(spark: SparkSession, path: str) -> str:
     return f"{fs.getContentSummary(p).getLength()}:{status.getModificationTime()}"
 
 
+def table_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes on disk under a file or folder (0 if absent)."""
+    p, fs = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
 def set_mtime(spark: SparkSession, path: str, millis: int) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
