@@ -121,21 +121,32 @@ def combine_by_key(df: DataFrame, keys: Sequence[str], combiner: Combiner,
         if rows:
             yield _frame(rows, partial_schema)
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = combiner.zero()
-        for row in _records(pdf):
-            total = combiner.combine(total, tuple(row[n] for n in names))
-        key_vals = [pdf[k].iloc[0] for k in keys] if len(pdf) else []
-        return _frame([(*key_vals, *total)], partial_schema)
+    def merge_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Partials arrive sorted by key; each key's partials are contiguous.
+        out, cur, total = [], None, None
+        for pdf in batches:
+            for row in _records(pdf):
+                k = tuple(row[c] for c in keys)
+                v = tuple(row[n] for n in names)
+                if k != cur:
+                    if cur is not None:
+                        out.append((*cur, *total))
+                    cur, total = k, combiner.zero()
+                total = combiner.combine(total, v)
+        if cur is not None:
+            out.append((*cur, *total))
+        if out:
+            yield _frame(out, partial_schema)
 
     part = df.mapInPandas(partials, partial_schema)
     if keys:
-        return part.groupBy(*keys).applyInPandas(merge, partial_schema)
+        return (part.repartition(*keys).sortWithinPartitions(*keys)
+                .mapInPandas(merge_sorted, partial_schema))
     # Global aggregate: zero is the identity of combine, so adding one zero row
-    # gives exactly one output row, zero() itself for empty input.
+    # gives exactly one output row, zero() itself for empty input.  Partials
+    # number one per task, so a single merge task is bounded.
     zero = df.sparkSession.createDataFrame([tuple(combiner.zero())], vschema)
-    return (part.unionByName(zero).groupBy(F.lit(0).alias("__g"))
-            .applyInPandas(merge, partial_schema))
+    return part.unionByName(zero).repartition(1).mapInPandas(merge_sorted, partial_schema)
 
 
 class Reducer:
@@ -241,7 +252,12 @@ def aggregate_batches(df: DataFrame, batch_cols: Sequence[str], order: Sequence[
 
 
 class PartitionUpdater:
-    """Receives each task's rows of each batch: ``update`` may write and return rows; ``commit`` ends it."""
+    """State handed every (batch, bucket) slice of one task, in batch order.
+
+    ``begin`` opens a slice, ``update`` receives its rows and may return rows,
+    ``commit`` ends it (and may return rows); ``close`` ends the task.  One
+    updater serves a whole task, so it can hold a client or a buffer.
+    """
 
     def begin(self, batch: tuple, bucket: int) -> None:
         pass
@@ -252,26 +268,29 @@ class PartitionUpdater:
     def commit(self) -> Iterable[tuple]:
         return ()
 
+    def close(self) -> Iterable[tuple]:
+        return ()
+
 
 def partition_persist(df: DataFrame, batch_cols: Sequence[str], bucket_col: str,
                       factory: Callable[[], PartitionUpdater], schema: StructType | str) -> DataFrame:
-    """Hand every (batch, bucket) slice to a fresh updater, in batch order within a task.
+    """Hand every (batch, bucket) slice to the task's updater, in batch order.
 
-    ``bucket_col`` is a logical partition (e.g. a hash bucket of the key),
-    so what an updater writes does not depend on the cluster's task layout
-    and a retried task rewrites the same slice.
+    ``bucket_col`` is a logical partition (e.g. a hash bucket of the key), so
+    what an updater writes does not depend on the cluster's task layout and a
+    retried task sees the same slices again.
     """
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     batch_cols = list(batch_cols)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list = []
+        upd = factory()
         cur, buf = None, []
 
         def flush():
             if cur is None:
                 return
-            upd = factory()
             upd.begin(cur[:-1], int(cur[-1]))
             out.extend(upd.update(buf))
             out.extend(upd.commit())
@@ -284,6 +303,7 @@ def partition_persist(df: DataFrame, batch_cols: Sequence[str], bucket_col: str,
                     cur, buf = key, []
                 buf.append(row)
         flush()
+        out.extend(upd.close())
         if out:
             yield _frame(out, out_schema)
 

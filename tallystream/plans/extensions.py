@@ -152,35 +152,55 @@ def custom_source_stream(spark: SparkSession, base: str, rows_per_batch: int | N
 
 
 class CellFileWriter(user.PartitionUpdater):
-    """Writes each (batch, bucket) slice of cell writes to a Parquet file and reports it."""
+    """Collects each (batch, bucket) slice of cell writes, reports it, and writes
+    the task's slices as one Parquet file when the task ends.
+
+    The file is named after the task's first slice, so a retried task (same
+    slices, same order) rewrites the same file.
+    """
 
     def __init__(self, root: str):
         self.root = root
+        self.cols = {"txid": [], "bucket": [], "seq": [], "word": [], "count": []}
+        self.first = None
 
     def begin(self, batch, bucket):
         self.batch, self.bucket = batch, bucket
+        if self.first is None:
+            self.first = (bucket, batch[0])
 
     def update(self, rows):
+        for r in rows:
+            c = r["count"]
+            self.cols["txid"].append(self.batch[0])
+            self.cols["bucket"].append(self.bucket)
+            self.cols["seq"].append(r["seq"])
+            self.cols["word"].append(r["word"])
+            self.cols["count"].append(None if c is None or c != c else int(c))
+        return [(self.batch[0], self.bucket, len(rows), len({r["word"] for r in rows}))]
+
+    def close(self):
+        if self.first is None:
+            return []
         import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
         fs, base = pafs.FileSystem.from_uri(self.root if "://" in self.root else "file://" + self.root)
-        d = f"{base}/txid={self.batch[0]}"
-        fs.create_dir(d, recursive=True)
-        table = pa.table({"seq": pa.array([r["seq"] for r in rows], pa.int64()),
-                          "word": pa.array([r["word"] for r in rows], pa.string()),
-                          "count": pa.array([None if r["count"] is None or r["count"] != r["count"] else int(r["count"])
-                                    for r in rows], pa.int32())})
-        pq.write_table(table, f"{d}/bucket-{self.bucket:05d}.parquet", filesystem=fs)
-        words = {r["word"] for r in rows}
-        return [(self.batch[0], self.bucket, len(rows), len(words))]
+        fs.create_dir(base, recursive=True)
+        table = pa.table({"txid": pa.array(self.cols["txid"], pa.int64()),
+                          "bucket": pa.array(self.cols["bucket"], pa.int32()),
+                          "seq": pa.array(self.cols["seq"], pa.int64()),
+                          "word": pa.array(self.cols["word"], pa.string()),
+                          "count": pa.array(self.cols["count"], pa.int32())})
+        pq.write_table(table, f"{base}/slices-{self.first[0]:05d}-{self.first[1]}.parquet", filesystem=fs)
+        return []
 
 
 def partition_persist_writes(spark: SparkSession, base: str, buckets: int = 16) -> DataFrame:
     """Every (batch, key bucket) slice of the cell writes handed to a user updater.
 
-    The updater writes the slice to a file store and emits one report row:
-    txid, bucket, rows written and distinct words.
+    The updater reports each slice (txid, bucket, rows written, distinct
+    words) and writes its task's slices to a file store.
     """
     root = scratch_path(spark, "partition_persist_writes")
     root = root[len("file:"):] if root.startswith("file:") else root
