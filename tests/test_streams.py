@@ -98,3 +98,27 @@ def test_topic_streams_restart(spark, sf001):
     exp = {(r.src_partition, r.src_offset): r.value for r in topics.topic_reformat(spark, sf001).collect()}
     assert {(r.src_partition, r.src_offset): r.value for r in out} == exp
     assert len(out) == len(exp)
+
+
+def test_batch_rerun_after_lost_commit_is_not_applied_twice(spark, sf001):
+    """A crash after the state version is written but before Spark records the
+    batch as committed makes Spark run the batch again; the store must not change."""
+    sb = read_table(spark, sf001, "sentence_batches")
+    state = read_table(spark, sf001, "hash_state")
+    root = tempfile.mkdtemp(prefix="run-")
+    _stage(spark, sb, f"{root}/input", "txid", ["txid", "attempt", "seq"], 3)
+    stream = lambda: spark.readStream.schema(sb.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/input")
+    jobs.run_state_fold(stream(), "nontransactional", f"{root}/state", f"{root}/ck",
+                        initial_state=state).awaitTermination()
+    before = {(r.store, r.field): r.value for r in jobs.read_state(spark, f"{root}/state").collect()}
+    commits = sorted(f for f in os.listdir(f"{root}/ck/commits") if f.isdigit())
+    os.remove(f"{root}/ck/commits/{commits[-1]}")
+    crc = f"{root}/ck/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    jobs.run_state_fold(stream(), "nontransactional", f"{root}/state", f"{root}/ck",
+                        initial_state=state).awaitTermination()
+    after = {(r.store, r.field): r.value for r in jobs.read_state(spark, f"{root}/state").collect()}
+    assert after == before
+    exp = {(r.store, r.field): r.value for r in hs.fold_batches(state, sb, "nontransactional").collect()}
+    assert after == exp
