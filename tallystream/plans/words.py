@@ -12,7 +12,7 @@ from tallystream.operators.rows import hash_sample, tap_lines
 from tallystream.operators.words import count_words, latest_attempts, top_k, word_occurrences
 from tallystream.sources.tables import read_table
 
-# The word split in DuckDB SQL, used by the reference queries below.
+# The word split in DuckDB SQL, used by the ``*_SQL`` statements below.
 _WORDS = ("CASE WHEN {t} = '' THEN [''] WHEN rtrim({t}, ' ') = '' THEN []::VARCHAR[] "
           "ELSE string_split(rtrim({t}, ' '), ' ') END")
 _LATEST = ("(SELECT s.* FROM sentence_batches s JOIN (SELECT txid, max(attempt) AS attempt "

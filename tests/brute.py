@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used by the tests (row by row, no Spark)."""
+"""Plain-Python versions of the jobs, row by row and without Spark, giving the tests their expected values."""
 
 from __future__ import annotations
 

@@ -131,7 +131,7 @@ def test_state_update_rules(spark):
 
 
 def test_wide_column_upsert_and_read_back(spark):
-    words = ["storm", "trident", "needs", "javadoc"]
+    words = ["alpha", "beta", "gamma", "delta"]
     writes = spark.createDataFrame([(c * 4 + i, w, 1) for c in range(3) for i, w in enumerate(words)],
                                    "seq BIGINT, word STRING, count INT")
     empty = spark.createDataFrame([], "row_key STRING, family STRING, qualifier STRING, version BIGINT, value BINARY")
