@@ -179,6 +179,23 @@ def topic_resume_reformat(spark: SparkSession, base: str, group_id: str = "refor
     return tp.reformat(j.filter(F.col("__start").isNull() | (F.col("offset") >= F.col("__start"))), out_topic)
 
 
+def write_resume_reformat(spark: SparkSession, base: str, out_dir: str,
+                          group_id: str = "reformat-app") -> dict[str, str]:
+    """Reformat from the resume positions, write the output, then the new saved positions.
+
+    Positions are written after the output, so a failure in between re-sends
+    records (at least once) rather than skipping them.
+    """
+    out = topic_resume_reformat(spark, base, group_id=group_id)
+    paths = {"output": f"{out_dir}/output", "positions": f"{out_dir}/positions"}
+    out.write.parquet(paths["output"])
+    done = spark.read.parquet(paths["output"]).select(
+        F.lit("text-in").alias("topic"), F.col("src_partition").alias("partition"),
+        F.col("src_offset").alias("offset"))
+    tp.next_positions(done, group_id).write.parquet(paths["positions"])
+    return paths
+
+
 def offset_range_replay(spark: SparkSession, base: str, group_id: str = "word-totals") -> DataFrame:
     """Exactly the records between two saved positions of a group, payload unchanged."""
     r = records(spark, base, ["value"])

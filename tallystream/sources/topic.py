@@ -159,6 +159,19 @@ def lag(offsets: DataFrame, records: DataFrame) -> DataFrame:
                     (F.col("log_end") - F.col("saved_offset")).alias("lag"))
 
 
+def next_positions(done: DataFrame, group_id: str, committed_at=None) -> DataFrame:
+    """Positions to save after records are done: per partition, the next offset to read.
+
+    ``done`` holds the processed records (``topic, partition, offset``).  The
+    rows have the layout of the saved-positions table, so they can be
+    appended to it.
+    """
+    at = F.current_timestamp() if committed_at is None else F.lit(committed_at).cast("timestamp")
+    return (done.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+            .select(F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
+                    at.alias("committed_at"), F.lit(None).cast("string").alias("metadata")))
+
+
 def kafka_stream(spark: SparkSession, bootstrap: str, topic: str | None = None,
                  pattern: str | None = None, starting: str = "earliest",
                  **options: str) -> DataFrame:

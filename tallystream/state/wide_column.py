@@ -95,3 +95,16 @@ def lookup_cells(requests: DataFrame, key_col: str, cells: DataFrame, family: st
     """
     rows = cells_to_rows(cells, family, qualifiers).withColumnRenamed("row_key", key_col)
     return requests.join(rows, key_col, "inner")
+
+
+def write_upsert(snapshot: DataFrame, writes: DataFrame, out_dir: str, version: int,
+                 row_key_field: str = "word", **kwargs) -> dict[str, str]:
+    """Write the upserted table as a new version, and the writes that cannot apply.
+
+    ``<out_dir>/table/v=<version>`` holds the complete table; writes with a
+    null row key go to ``<out_dir>/quarantine/v=<version>``.
+    """
+    paths = {"table": f"{out_dir}/table/v={version}", "quarantine": f"{out_dir}/quarantine/v={version}"}
+    upsert(snapshot, writes, row_key_field=row_key_field, **kwargs).write.parquet(paths["table"])
+    quarantined_writes(writes, row_key_field).write.parquet(paths["quarantine"])
+    return paths

@@ -44,3 +44,24 @@ def test_settlement_tables(spark, sf001):
     assert n["dead_letter"] == status.filter("status = 'dead'").count()
     unknown = att.join(msgs.select("msg_id"), "msg_id", "left_anti").distinct().count()
     assert n["rejected"] == unknown
+
+
+def test_resume_reformat_saves_next_positions(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "resume")
+    paths = topics.write_resume_reformat(spark, sf001, out)
+    rows = spark.read.parquet(paths["output"])
+    pos = {(r.topic, r.partition): r.committed_offset for r in spark.read.parquet(paths["positions"]).collect()}
+    ends = {(("text-in"), r.src_partition): r.m + 1
+            for r in rows.groupBy("src_partition").agg(F.max("src_offset").alias("m")).collect()}
+    assert pos == ends
+    assert all(r.group_id == "reformat-app" for r in spark.read.parquet(paths["positions"]).collect())
+
+
+def test_upsert_writes_table_and_quarantine(spark, sf001):
+    from tallystream.state import wide_column as wc
+    snap = read_table(spark, sf001, "cell_snapshot")
+    writes = read_table(spark, sf001, "cell_writes")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "cells")
+    paths = wc.write_upsert(snap, writes, out, version=1)
+    assert spark.read.parquet(paths["table"]).count() == cells.wide_column_upsert(spark, sf001).count()
+    assert spark.read.parquet(paths["quarantine"]).count() == writes.filter("word IS NULL").count()
