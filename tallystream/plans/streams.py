@@ -22,7 +22,7 @@ from tallystream.streaming import jobs
 # Files (micro-batches) a replayed table is cut into.
 REPLAY_FILES = 4
 # Layout of the saved state and replayed input; a change starts new folders.
-STATE_LAYOUT = 1
+STATE_LAYOUT = 2
 
 
 def _home(spark: SparkSession, name: str, base: str, tables: tuple[str, ...]) -> str:
@@ -43,16 +43,20 @@ def _topic_stream(spark: SparkSession, base: str, home: str) -> DataFrame:
 
 
 def word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Word totals kept as opaque keyed state by a stream over the batched sentences.
+    """Word totals kept in Spark's state store by a stream over the batched sentences.
 
-    A later attempt of a batch replaces the earlier attempt's contribution
-    (opaque update from an empty store).
+    The first stream turns each micro-batch into the counts of its batches'
+    last attempts (a later attempt replaces an earlier one); the second sums
+    those deltas in a native streaming aggregation, whose state is the
+    keyed table of totals.
     """
     home = _home(spark, "word_totals_stream", base, ("sentence_batches",))
-    q = jobs.run_state_fold(_sentence_stream(spark, base, home), "opaque", f"{home}/state",
-                            f"{home}/checkpoint")
+    q = jobs.run_last_attempt_deltas(_sentence_stream(spark, base, home), f"{home}/deltas",
+                                     f"{home}/checkpoint-deltas")
+    q.awaitTermination()
+    q = jobs.run_delta_totals(spark, f"{home}/deltas", f"{home}/checkpoint-totals")
     q.awaitTermination()
-    return jobs.word_totals_from_state(spark, f"{home}/state")
+    return jobs.totals_from_state(spark, f"{home}/checkpoint-totals").filter("count > 0")
 
 
 def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -116,6 +116,15 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename_path(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a finished folder into place (atomic on HDFS and local file systems)."""
+    p_src, fs = _fs(spark, src)
+    p_dst, _ = _fs(spark, dst)
+    fs.mkdirs(p_dst.getParent())
+    if not fs.rename(p_src, p_dst):
+        raise IOError(f"could not move {src} to {dst}")
+
+
 def path_identity(spark: SparkSession, path: str) -> str:
     """Size and modification time of a file or folder, to tell versions of an input apart."""
     p, fs = _fs(spark, path)

@@ -19,7 +19,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystream.session import list_dir, path_exists, read_small_file, write_small_file
+from tallystream.session import list_dir, path_exists, read_small_file, rename_path, write_small_file
 
 
 class VersionedTable:
@@ -63,12 +63,24 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(*paths)
 
-    def commit(self, df: DataFrame, version: int, meta: dict | None = None) -> str:
-        """Write ``df`` as a complete attempt of ``version``; returns its folder."""
-        path = f"{self._vdir(version)}/{uuid.uuid4().hex}"
+    def commit(self, df: DataFrame, version: int, meta: dict | None = None,
+               publish: bool = False) -> str:
+        """Write ``df`` as a complete attempt of ``version``; returns its folder.
+
+        With ``publish`` the attempt is written under ``_incoming`` and moved
+        into place once complete, so a reader listing the folder (such as a
+        file stream) never sees part of an attempt.
+        """
+        name = uuid.uuid4().hex
+        path = f"{self._vdir(version)}/{name}"
         if meta is not None:
             write_small_file(self.spark, path + ".meta", json.dumps(meta))
-        df.write.parquet(path)
+        if publish:
+            incoming = f"{self.root}/_incoming/{name}"
+            df.write.parquet(incoming)
+            rename_path(self.spark, incoming, path)
+        else:
+            df.write.parquet(path)
         return path
 
     def meta(self, version: int) -> dict:

@@ -198,3 +198,54 @@ def run_debug_tap(stream: DataFrame, key_col: str, value_col: str, fraction: flo
     lines = tap_lines(hash_sample(stream, fraction, seed, [key_col]), key_col, value_col)
     return _start(lines.writeStream.format("console").option("truncate", "false"),
                   checkpoint, available_now, processing_time)
+
+
+def run_last_attempt_deltas(stream: DataFrame, deltas_root: str, checkpoint: str,
+                            text_col: str = "sentence", available_now: bool = True,
+                            processing_time: str | None = None) -> StreamingQuery:
+    """Per micro-batch, the word counts of each batch's last attempt, as a delta table.
+
+    Micro-batches must hold whole batches (all attempts of a txid), so a
+    batch's contribution is final when it is written: a later attempt in the
+    same micro-batch replaces an earlier one.  Each micro-batch publishes one
+    complete version (a re-run batch is skipped), which
+    :func:`run_delta_totals` folds into Spark's state store.
+    """
+    from tallystream.operators.words import count_words, latest_attempts
+    spark = stream.sparkSession
+    table = VersionedTable(spark, deltas_root)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            return
+        rows = batch.select("txid", "attempt", text_col)
+        table.commit(count_words(latest_attempts(rows), text_col), batch_id, publish=True)
+
+    return _start(stream.writeStream.foreachBatch(step), checkpoint, available_now, processing_time)
+
+
+DELTA_SCHEMA = "word STRING, count BIGINT"
+
+
+def run_delta_totals(spark: SparkSession, deltas_root: str, checkpoint: str,
+                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Keep running totals of a delta table in Spark's state store.
+
+    A native streaming aggregation: each micro-batch reads and writes only
+    the keys it touches (RocksDB when configured), and the totals are read
+    with :func:`totals_from_state`.
+    """
+    deltas = (spark.readStream.schema(DELTA_SCHEMA).option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", "*.parquet").parquet(deltas_root))
+    totals = deltas.groupBy("word").agg(F.sum("count").alias("count"))
+    return _start(totals.writeStream.outputMode("update").format("noop"), checkpoint,
+                  available_now, processing_time)
+
+
+def totals_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The totals held by :func:`run_delta_totals`' state store (last committed batch)."""
+    from tallystream.session import path_exists
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], DELTA_SCHEMA)
+    st = spark.read.format("statestore").load(checkpoint)
+    return st.select(F.col("key.word").alias("word"), F.col("value.sum").alias("count"))

@@ -122,3 +122,25 @@ def test_batch_rerun_after_lost_commit_is_not_applied_twice(spark, sf001):
     assert after == before
     exp = {(r.store, r.field): r.value for r in hs.fold_batches(state, sb, "nontransactional").collect()}
     assert after == exp
+
+
+def test_state_store_totals_restart(spark, sf001):
+    """Deltas stream plus native aggregation: two legs equal the table job."""
+    sb = read_table(spark, sf001, "sentence_batches")
+    txids = sorted(r[0] for r in sb.select("txid").distinct().collect())
+    root, src, first, second = _legs(spark, sb, "txid", ["txid", "attempt", "seq"], txids[len(txids) // 2])
+    n = _stage(spark, first, src, "txid", ["txid", "attempt", "seq"], 2)
+    stream = lambda: spark.readStream.schema(sb.schema).option("maxFilesPerTrigger", 1).parquet(src)
+
+    def run():
+        jobs.run_last_attempt_deltas(stream(), f"{root}/deltas", f"{root}/ck1").awaitTermination()
+        jobs.run_delta_totals(spark, f"{root}/deltas", f"{root}/ck2").awaitTermination()
+
+    run()
+    from tallystream.operators.words import count_words, latest_attempts
+    mid = {r.word: r["count"] for r in jobs.totals_from_state(spark, f"{root}/ck2").collect() if r["count"] > 0}
+    assert mid == {r.word: r["count"] for r in count_words(latest_attempts(first), "sentence").collect()}
+    _stage(spark, second, src, "txid", ["txid", "attempt", "seq"], 2, start_index=n)
+    run()
+    got = {r.word: r["count"] for r in jobs.totals_from_state(spark, f"{root}/ck2").collect() if r["count"] > 0}
+    assert got == {r.word: r["count"] for r in words.word_totals(spark, sf001).collect()}
