@@ -70,12 +70,15 @@ def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Word totals of the topic read as a stream from earliest, each record once."""
+    """Word totals of the topic read as a stream from earliest, each record once.
+
+    The totals are the state of the stream's aggregation, read back from the
+    checkpoint.
+    """
     home = _home(spark, "topic_word_totals_stream", base, ("topic_records",))
-    q = jobs.run_topic_word_totals(_topic_stream(spark, base, home), f"{home}/state",
-                                   f"{home}/checkpoint")
+    q = jobs.run_topic_word_totals(_topic_stream(spark, base, home), f"{home}/checkpoint")
     q.awaitTermination()
-    return jobs.latest_table(spark, f"{home}/state", "word STRING, count BIGINT")
+    return jobs.totals_from_state(spark, f"{home}/checkpoint")
 
 
 def topic_reformat_stream(spark: SparkSession, base: str) -> DataFrame:

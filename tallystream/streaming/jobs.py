@@ -137,29 +137,18 @@ def running_counts_output(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def run_topic_word_totals(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+def run_topic_word_totals(stream: DataFrame, checkpoint: str, available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:
     """Word totals of a topic stream, each (topic, partition, offset) counted once.
 
     Spark's state store keeps the positions seen (de-duplication) and the
-    per-word totals (aggregation); each micro-batch's updated totals are
-    merged into a versioned table that lookups read.
+    per-word totals (aggregation); a micro-batch touches only the keys it
+    sees.  Read the totals with :func:`totals_from_state`.
     """
-    spark = stream.sparkSession
-    table = VersionedTable(spark, root)
     words = (stream.dropDuplicates(list(tp.RECORD_KEY))
              .select(F.explode(_split(decode_utf8("value"))).alias("word"))
              .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        prev = table.latest(before=batch_id)
-        old = table.read(prev) if prev is not None else spark.createDataFrame([], "word STRING, count BIGINT")
-        new = old.join(updates.select("word"), "word", "left_anti").unionByName(updates.select("word", "count"))
-        table.commit(new, batch_id)
-
-    return _start(words.writeStream.outputMode("update").foreachBatch(merge), checkpoint,
+    return _start(words.writeStream.outputMode("update").format("noop"), checkpoint,
                   available_now, processing_time)
 
 
@@ -168,12 +157,6 @@ def _split(text):
     return split_words(text)
 
 
-def latest_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    table = VersionedTable(spark, root)
-    v = table.latest()
-    return table.read(v) if v is not None else spark.createDataFrame([], schema)
-
-
 def run_topic_reformat(stream: DataFrame, out_path: str, checkpoint: str, in_topic: str = "text-in",
                        out_topic: str = "text-out", available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
@@ -243,9 +226,17 @@ def run_delta_totals(spark: SparkSession, deltas_root: str, checkpoint: str,
 
 
 def totals_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The totals held by :func:`run_delta_totals`' state store (last committed batch)."""
+    """Per-word totals held by the aggregation of a streaming query's state store.
+
+    The aggregation operator is found through the checkpoint's state
+    metadata; its value is the query's single total column.
+    """
     from tallystream.session import path_exists
     if not path_exists(spark, f"{checkpoint}/state"):
         return spark.createDataFrame([], DELTA_SCHEMA)
-    st = spark.read.format("statestore").load(checkpoint)
-    return st.select(F.col("key.word").alias("word"), F.col("value.sum").alias("count"))
+    ops = (spark.read.format("state-metadata").load(checkpoint)
+           .filter(F.col("operatorName") == "stateStoreSave").select("operatorId").collect())
+    op = ops[0]["operatorId"] if ops else 0
+    st = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
+    value_field = st.schema["value"].dataType.fieldNames()[0]
+    return st.select(F.col("key.word").alias("word"), F.col(f"value.`{value_field}`").cast("bigint").alias("count"))

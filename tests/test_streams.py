@@ -85,14 +85,14 @@ def test_topic_streams_restart(spark, sf001):
     first, second = tr.filter(F.col("offset") < mid), tr.filter(F.col("offset") >= mid)
     n = _stage(spark, first, src, "offset", ["partition", "offset"], 2)
     stream = lambda: spark.readStream.schema(tr.schema).option("maxFilesPerTrigger", 1).parquet(src)
-    jobs.run_topic_word_totals(stream(), f"{root}/totals", f"{root}/ck1").awaitTermination()
+    jobs.run_topic_word_totals(stream(), f"{root}/ck1").awaitTermination()
     jobs.run_topic_reformat(stream(), f"{root}/out", f"{root}/ck2").awaitTermination()
     _stage(spark, second, src, "offset", ["partition", "offset"], 2, start_index=n)
     # the second leg also replays a slice of the first one: records arriving again count once
     _stage(spark, first.limit(50), src, "offset", ["partition", "offset"], 1, start_index=n + 10)
-    jobs.run_topic_word_totals(stream(), f"{root}/totals", f"{root}/ck1").awaitTermination()
+    jobs.run_topic_word_totals(stream(), f"{root}/ck1").awaitTermination()
     jobs.run_topic_reformat(stream(), f"{root}/out", f"{root}/ck2").awaitTermination()
-    totals = {r.word: r["count"] for r in jobs.latest_table(spark, f"{root}/totals", "word STRING, count BIGINT").collect()}
+    totals = {r.word: r["count"] for r in jobs.totals_from_state(spark, f"{root}/ck1").collect()}
     assert totals == {r.word: r["count"] for r in topics.topic_word_totals(spark, sf001).collect()}
     out = spark.read.parquet(f"{root}/out").collect()
     exp = {(r.src_partition, r.src_offset): r.value for r in topics.topic_reformat(spark, sf001).collect()}
