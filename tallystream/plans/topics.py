@@ -70,7 +70,8 @@ def write_payload_routes(spark: SparkSession, base: str, out_dir: str) -> dict[s
     return {"ok": ok_path, "quarantine": bad_path}
 
 
-INVALID_PAYLOAD_QUARANTINE_SQL = None  # DuckDB has no UTF-8 validity test on blobs.
+# No reference SQL for the payload jobs: DuckDB cannot decode blobs with
+# invalid UTF-8 replaced, so the tests check them against Python instead.
 
 
 def field_projection(spark: SparkSession, base: str) -> DataFrame:

@@ -53,9 +53,6 @@ def test_fold_matches_sequential_application(spark, data_root, rule, folder):
     batch_rows = [tuple(r) for r in batches.select("txid", "attempt", "seq", "sentence").collect()]
     got = _actual(hs.fold_batches(state, batches, rule), rule)
     exp = _project(_expected(state_rows, batch_rows, rule), rule)
-    if rule == "transactional":
-        # the transactional output keeps prev as loaded; compare value and txid
-        pass
     assert got == exp
 
 
