@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallystream.session import ship_package
+
 
 def _records(pdf: pd.DataFrame) -> Iterator[dict]:
     cols = list(pdf.columns)
@@ -59,6 +61,7 @@ def process_rows(df: DataFrame, factory: Callable[[], RowProcessor], schema: Str
     ``cleanup``.  ``cluster_by``/``order_by`` put related rows in one task and
     in order when the processor relies on that.
     """
+    ship_package(df.sparkSession)
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     src = df
     if cluster_by:
@@ -104,6 +107,7 @@ def combine_by_key(df: DataFrame, keys: Sequence[str], combiner: Combiner,
     costs one row per task.  Values are tuples matching ``value_fields``.
     With no keys the result is one row, ``zero()`` for empty input.
     """
+    ship_package(df.sparkSession)
     vschema = StructType.fromDDL(value_fields) if isinstance(value_fields, str) else value_fields
     keys = list(keys)
     key_schema = [df.schema[k] for k in keys]
@@ -171,6 +175,7 @@ def fold_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], reduce
     no group is loaded whole.  A reducer without a merge step is sequential
     per key by nature; a key holding a third of the rows takes one task.
     """
+    ship_package(df.sparkSession)
     rschema = StructType.fromDDL(result_fields) if isinstance(result_fields, str) else result_fields
     keys = list(keys)
     out_schema = StructType([*[df.schema[k] for k in keys], *rschema.fields])
@@ -223,6 +228,7 @@ def aggregate_batches(df: DataFrame, batch_cols: Sequence[str], order: Sequence[
     Batches are hash-partitioned by their id and streamed in order through
     one aggregator per task; a batch is a bounded unit of a stream.
     """
+    ship_package(df.sparkSession)
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     batch_cols = list(batch_cols)
 
@@ -280,6 +286,7 @@ def partition_persist(df: DataFrame, batch_cols: Sequence[str], bucket_col: str,
     what an updater writes does not depend on the cluster's task layout and a
     retried task sees the same slices again.
     """
+    ship_package(df.sparkSession)
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     batch_cols = list(batch_cols)
 

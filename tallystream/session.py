@@ -97,16 +97,52 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a few bytes of metadata from the driver (no Spark job)."""
+def write_small_file(spark: SparkSession, path: str, text) -> None:
+    """Write a few bytes (text or bytes) from the driver, without a Spark job."""
     p, fs = _fs(spark, path)
     out = fs.create(p, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(text.encode("utf-8") if isinstance(text, str) else text))
     finally:
         out.close()
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` would.
+
+    Operators that run library Python inside tasks call this first.  The
+    package is zipped once per application into the shared checkpoint folder
+    (named by its content hash) and added with ``addPyFile``; where the
+    package is already installed on the executors this changes nothing.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    import tallystream
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(tallystream.__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in sorted(os.walk(pkg_dir)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    arc = os.path.relpath(full, os.path.dirname(pkg_dir))
+                    zf.writestr(zipfile.ZipInfo(arc, date_time=(2020, 1, 1, 0, 0, 0)), open(full, "rb").read())
+    data = buf.getvalue()
+    path = f"{checkpoint_root(spark)}/py/tallystream-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    if not path_exists(spark, path):
+        write_small_file(spark, path, data)
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
+
+
 def read_small_file(spark: SparkSession, path: str) -> str:
     p, fs = _fs(spark, path)
     stream = fs.open(p)

@@ -72,4 +72,6 @@ class PhrasePoolSource(DataSource):
 
 
 def register(spark) -> None:
+    from tallystream.session import ship_package
+    ship_package(spark)
     spark.dataSource.register(PhrasePoolSource)

@@ -98,6 +98,8 @@ def sync_transactional(per_key: DataFrame, root: str, n_shards: int, version: in
     ``key, value, txid``.  Each task owns whole shards, so a shard sees one
     bulk get and one bulk put.
     """
+    from tallystream.session import ship_package
+    ship_package(per_key.sparkSession)
     out_schema = "key STRING, value BIGINT, txid BIGINT"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

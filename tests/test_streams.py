@@ -144,3 +144,35 @@ def test_state_store_totals_restart(spark, sf001):
     run()
     got = {r.word: r["count"] for r in jobs.totals_from_state(spark, f"{root}/ck2").collect() if r["count"] > 0}
     assert got == {r.word: r["count"] for r in words.word_totals(spark, sf001).collect()}
+
+
+def test_state_store_fold_matches_table_fold_across_restart(spark):
+    """Hash-store folds kept per key in the state store equal the table fold,
+    with an initial store, replays that differ, a restart in the middle, and
+    keys whose stored txid is replayed without any attempt holding them."""
+    from tallystream.streaming import native_fold as nf
+    init = spark.createDataFrame(
+        [("wc", "a", 10, 7, 5), ("wc", "b", 3, None, 2), ("wc", "gone", 4, 1, 2), ("wc-test", "a", 1, None, 1)],
+        "store STRING, field STRING, value BIGINT, prev BIGINT, txid BIGINT")
+    rows = [(2, 0, 0, "a b gone"), (2, 1, 1, "a b"), (3, 0, 2, "b  c"), (3, 0, 3, None), (5, 0, 4, "a a"),
+            (6, 0, 5, ""), (6, 1, 6, "c c d"), (6, 2, 7, "d")]
+    batches = spark.createDataFrame(rows, "txid BIGINT, attempt INT, seq BIGINT, sentence STRING")
+    for rule in ("opaque", "transactional"):
+        root = tempfile.mkdtemp(prefix="run-")
+        src = f"{root}/input"
+        n = _stage(spark, batches.filter("txid <= 3"), src, "txid", ["txid", "attempt", "seq"], 2)
+        stream = lambda: spark.readStream.schema(batches.schema).option("maxFilesPerTrigger", 1).parquet(src)
+
+        def run():
+            nf.run_group_deltas(stream(), rule, f"{root}/groups", f"{root}/ck1", initial_state=init).awaitTermination()
+            nf.run_key_fold(spark, rule, f"{root}/groups", f"{root}/ck2", initial_state=init).awaitTermination()
+
+        run()
+        _stage(spark, batches.filter("txid > 3"), src, "txid", ["txid", "attempt", "seq"], 2, start_index=n)
+        run()
+        got = {(r.store, r.field): (r.value, r.prev, r.txid) for r in nf.store_from_state(spark, f"{root}/ck2", init).collect()}
+        exp = {(r.store, r.field): (r.value, r.prev, r.txid) for r in hs.fold_batches(init, batches, rule).collect()}
+        if rule == "transactional":
+            got = {k: (v[0], v[2]) for k, v in got.items()}
+            exp = {k: (v[0], v[2]) for k, v in exp.items()}
+        assert got == exp, rule
