@@ -14,64 +14,71 @@ import time
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 
-class _Range(InputPartition):
-    def __init__(self, start: int, end: int):
-        self.start, self.end = start, end
-
-
-class PhrasePoolStreamReader(DataSourceStreamReader):
-    def __init__(self, options: dict):
-        self.pool_path = options["pool_path"]
-        self.rows_per_batch = int(options.get("rows_per_batch", 1000))
-        self.total_rows = int(options.get("total_rows", 10_000))
-        self.seed = int(options.get("seed", 0))
-        self.splits = int(options.get("splits", 4))
-        self.repeatable = options.get("repeatable", "true").lower() == "true"
-        self._latest = 0
-
-    def initialOffset(self) -> dict:
-        return {"seq": 0}
-
-    def latestOffset(self) -> dict:
-        self._latest = min(self.total_rows, self._latest + self.rows_per_batch)
-        return {"seq": self._latest}
-
-    def partitions(self, start: dict, end: dict):
-        lo, hi = int(start["seq"]), int(end["seq"])
-        step = max(1, -(-(hi - lo) // self.splits))
-        return [_Range(s, min(hi, s + step)) for s in range(lo, hi, step)]
-
-    def commit(self, end: dict) -> None:
-        pass
-
-    def read(self, partition: _Range):
-        import pyarrow.parquet as pq
-        import xxhash
-        pool = pq.read_table(self.pool_path, columns=["phrase_id", "phrase"]).to_pydict()
-        pairs = sorted(zip(pool["phrase_id"], pool["phrase"]))
-        size = len(pairs)
-        salt = "" if self.repeatable else f":{time.time_ns()}"
-        for seq in range(partition.start, partition.end):
-            k = xxhash.xxh64_intdigest(f"{self.seed}:{seq}{salt}") % size
-            pid, phrase = pairs[k]
-            yield (seq, pid, phrase)
-
-
-class PhrasePoolSource(DataSource):
-    """``spark.readStream.format("phrase_pool_sentences").option("pool_path", ...)``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "phrase_pool_sentences"
-
-    def schema(self) -> str:
-        return "seq BIGINT, phrase_id BIGINT, sentence STRING"
-
-    def streamReader(self, schema):
-        return PhrasePoolStreamReader(self.options)
+def phrase_pool_source():
+    """The data source class ``phrase_pool_sentences``.
+
+    Classes are defined inside this function so they travel to Spark's Python
+    processes by value: they need only PySpark, PyArrow and xxhash there.
+    """
+
+    class _Range(InputPartition):
+        def __init__(self, start: int, end: int):
+            self.start, self.end = start, end
+
+    class PhrasePoolStreamReader(DataSourceStreamReader):
+        def __init__(self, options: dict):
+            self.pool_path = options["pool_path"]
+            self.rows_per_batch = int(options.get("rows_per_batch", 1000))
+            self.total_rows = int(options.get("total_rows", 10_000))
+            self.seed = int(options.get("seed", 0))
+            self.splits = int(options.get("splits", 4))
+            self.repeatable = options.get("repeatable", "true").lower() == "true"
+            self._latest = 0
+
+        def initialOffset(self) -> dict:
+            return {"seq": 0}
+
+        def latestOffset(self) -> dict:
+            self._latest = min(self.total_rows, self._latest + self.rows_per_batch)
+            return {"seq": self._latest}
+
+        def partitions(self, start: dict, end: dict):
+            lo, hi = int(start["seq"]), int(end["seq"])
+            step = max(1, -(-(hi - lo) // self.splits))
+            return [_Range(s, min(hi, s + step)) for s in range(lo, hi, step)]
+
+        def commit(self, end: dict) -> None:
+            pass
+
+        def read(self, partition):
+            import pyarrow.parquet as pq
+            import xxhash
+            pool = pq.read_table(self.pool_path, columns=["phrase_id", "phrase"]).to_pydict()
+            pairs = sorted(zip(pool["phrase_id"], pool["phrase"]))
+            size = len(pairs)
+            salt = "" if self.repeatable else f":{time.time_ns()}"
+            for seq in range(partition.start, partition.end):
+                k = xxhash.xxh64_intdigest(f"{self.seed}:{seq}{salt}") % size
+                pid, phrase = pairs[k]
+                yield (seq, pid, phrase)
+
+    class PhrasePoolSource(DataSource):
+        """``spark.readStream.format("phrase_pool_sentences").option("pool_path", ...)``."""
+
+        @classmethod
+        def name(cls) -> str:
+            return "phrase_pool_sentences"
+
+        def schema(self) -> str:
+            return "seq BIGINT, phrase_id BIGINT, sentence STRING"
+
+        def streamReader(self, schema):
+            return PhrasePoolStreamReader(self.options)
+
+    return PhrasePoolSource
 
 
 def register(spark) -> None:
     from tallystream.session import ship_package
     ship_package(spark)
-    spark.dataSource.register(PhrasePoolSource)
+    spark.dataSource.register(phrase_pool_source())
