@@ -176,3 +176,14 @@ def test_state_store_fold_matches_table_fold_across_restart(spark):
             got = {k: (v[0], v[2]) for k, v in got.items()}
             exp = {k: (v[0], v[2]) for k, v in exp.items()}
         assert got == exp, rule
+
+
+def test_debug_tap_stream_runs(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root = tempfile.mkdtemp(prefix="run-")
+    totals = words.word_totals(spark, base)
+    totals.write.parquet(f"{root}/totals")
+    stream = spark.readStream.schema(totals.schema).parquet(f"{root}/totals")
+    q = jobs.run_debug_tap(stream, "word", "count", 0.5, 3, f"{root}/ck", available_now=True)
+    q.awaitTermination()
+    assert q.lastProgress["numInputRows"] == totals.count()

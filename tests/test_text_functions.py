@@ -1,4 +1,5 @@
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 
 import brute
@@ -75,3 +76,14 @@ def test_state_json_round_trip(spark):
     assert '"prev":null' in texts[1]
     back = out.select(state_from_json("j").alias("s")).select("s.*").collect()
     assert [tuple(r) for r in back] == [(10, 5, 7), (3, 2, None)]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.integers(1, 9), st.integers(0, 1000))
+def test_word_counts_do_not_depend_on_partitioning(spark, parts, seed):
+    from tallystream.operators.words import count_words
+    texts = ["the cow  jumped", "", "   ", "the the", None, "a\\tb c ", "ß ß"] * 5
+    df = spark.createDataFrame([(t,) for t in texts], "s STRING")
+    base = {r.word: r["count"] for r in count_words(df, "s").collect()}
+    cut = df.repartition(parts).sortWithinPartitions((F.rand(seed)))
+    assert {r.word: r["count"] for r in count_words(cut, "s").collect()} == base
