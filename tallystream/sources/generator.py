@@ -53,3 +53,27 @@ def batched_replay(pool: DataFrame, batch_size: int, cycles: int, id_col: str =
         (F.col("__c") * F.lit(per_cycle) + F.floor(F.col("index") / F.lit(batch_size))).cast("bigint").alias("batch_id"),
         F.col(id_col).cast("bigint").alias("phrase_id"),
         F.col(text_col).alias("phrase"))
+
+
+def random_sentence_stream(spark: SparkSession, pool: DataFrame, rows_per_batch: int, seed: int,
+                           partitions: int | None = None, id_col: str = "phrase_id",
+                           text_col: str = "phrase") -> DataFrame:
+    """An endless stream of ``(seq, phrase_id, sentence)`` drawn like :func:`random_sentences`.
+
+    Built on the ``rate-micro-batch`` source, whose ``value`` numbers rows
+    densely from 0, so row ``seq`` of the stream equals row ``seq`` of the
+    table form with the same seed.  The pool is a static side joined by
+    index, broadcast after its size is checked.
+    """
+    pool_ix = indexed_pool(pool, id_col).select("index", id_col, text_col)
+    size = pool_ix.count()
+    if size == 0:
+        raise ValueError("the phrase pool is empty")
+    reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch)
+    if partitions:
+        reader = reader.option("numPartitions", partitions)
+    draws = reader.load().select(
+        F.col("value").alias("seq"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col("value")), F.lit(size)).alias("index"))
+    j = join_small(draws, pool_ix, "index", "inner")
+    return j.select("seq", F.col(id_col).alias("phrase_id"), F.col(text_col).alias("sentence"))

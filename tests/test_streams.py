@@ -187,3 +187,21 @@ def test_debug_tap_stream_runs(spark):
     q = jobs.run_debug_tap(stream, "word", "count", 0.5, 3, f"{root}/ck", available_now=True)
     q.awaitTermination()
     assert q.lastProgress["numInputRows"] == totals.count()
+
+
+def test_random_sentence_stream_equals_table_draws(spark, sf001):
+    import time as _time
+    from tallystream.sources.generator import random_sentence_stream, random_sentences
+    pool = read_table(spark, sf001, "phrase_pool")
+    root = tempfile.mkdtemp(prefix="run-")
+    s = random_sentence_stream(spark, pool, rows_per_batch=500, seed=9, partitions=3)
+    q = (s.writeStream.format("parquet").option("path", f"{root}/out")
+         .option("checkpointLocation", f"{root}/ck").trigger(processingTime="0 seconds").start())
+    deadline = _time.time() + 120
+    while (q.lastProgress is None or q.lastProgress["batchId"] < 2) and _time.time() < deadline:
+        _time.sleep(0.2)
+    q.stop()
+    got = {r.seq: (r.phrase_id, r.sentence) for r in spark.read.parquet(f"{root}/out").collect()}
+    assert len(got) >= 1000 and sorted(got) == list(range(len(got)))
+    exp = {r.seq: (r.phrase_id, r.sentence) for r in random_sentences(spark, pool, len(got), 9).collect()}
+    assert got == exp
