@@ -7,9 +7,9 @@ of the data.  Here the order is cut into ranges of a leading numeric column:
 1. each (key, range) is aggregated (count, sum or max) — a small table;
 2. a window over that small table gives, per (key, range), the aggregate of
    all earlier ranges of the key;
-3. a window over (key, range) gives the running value inside the range;
-4. the two meet in one window over (key, range) after a union, the
-   aggregate of earlier ranges sorting first.
+3. those rows and the data rows meet in one window over (key, range) after
+   a union — the earlier-ranges row sorts first — which adds the running
+   value inside the range to it.  The data is shuffled once.
 
 A hot key is spread over as many tasks as it has ranges.  The result does not
 depend on how the ranges are cut, only the balance does.
