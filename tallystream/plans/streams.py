@@ -111,3 +111,14 @@ def opaque_hash_totals_stream(spark: SparkSession, base: str) -> DataFrame:
                             f"{home}/checkpoint", initial_state=read_table(spark, base, "hash_state"))
     q.awaitTermination()
     return jobs.read_state(spark, f"{home}/state").select("store", "field", "value", "prev", "txid")
+
+
+def word_lookup_sums_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Lookup requests answered from the totals a stream keeps in the state store.
+
+    Runs (or resumes) the word totals stream, then sums each request's words
+    against its state: the request path of the micro-batch word count.
+    """
+    from tallystream.operators.joins import lookup_sums
+    totals = word_totals_stream(spark, base)
+    return lookup_sums(read_table(spark, base, "lookup_requests"), totals)

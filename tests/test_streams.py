@@ -205,3 +205,10 @@ def test_random_sentence_stream_equals_table_draws(spark, sf001):
     assert len(got) >= 1000 and sorted(got) == list(range(len(got)))
     exp = {r.seq: (r.phrase_id, r.sentence) for r in random_sentences(spark, pool, len(got), 9).collect()}
     assert got == exp
+
+
+
+def test_lookups_from_stream_state(spark, sf001):
+    from tallystream.plans import streams
+    got = {r.request_id: r["sum"] for r in streams.word_lookup_sums_stream(spark, sf001).collect()}
+    assert got == {r.request_id: r["sum"] for r in words.word_lookup_sums(spark, sf001).collect()}
