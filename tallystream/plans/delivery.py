@@ -79,3 +79,22 @@ SELECT * FROM (
   FROM d LEFT JOIN delivery_messages m USING (msg_id) LEFT JOIN s USING (msg_id))
 WHERE issue IS NOT NULL
 """
+
+DEAD_LETTER_TABLE_SQL = f"""
+WITH {_PER_ATTEMPT}
+SELECT m.msg_id, m.payload, s.first_fail_at AS dead_at, s.first_fail_err AS last_error
+FROM delivery_messages m JOIN s USING (msg_id)
+WHERE s.settle IS NOT NULL AND NOT s.settle_ok
+"""
+
+RETRY_SCHEDULE_SQL = f"""
+WITH {_PER_ATTEMPT},
+  lastfail AS (SELECT msg_id, arg_max(last_fail_at, attempt) AS last_fail_at
+               FROM per WHERE NOT ok GROUP BY msg_id)
+SELECT m.msg_id, coalesce(s.n_fail, 0)::INTEGER AS failures,
+       CASE WHEN coalesce(s.n_fail, 0) >= 1
+            THEN l.last_fail_at + to_microseconds(CAST(least(60.0, power(2, s.n_fail - 1)) * 1000000 AS BIGINT))
+            ELSE m.enqueued_at END AS due_at
+FROM delivery_messages m LEFT JOIN s USING (msg_id) LEFT JOIN lastfail l USING (msg_id)
+WHERE s.settle IS NULL
+"""
