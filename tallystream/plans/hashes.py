@@ -94,3 +94,7 @@ def state_export_json(spark: SparkSession, base: str) -> DataFrame:
     """Each stored counter with its txid and prev as one JSON string."""
     hs_df = read_table(spark, base, "hash_state")
     return hs_df.select("store", "field", state_to_json("value", "txid", "prev").alias("state"))
+
+STATE_EXPORT_JSON_SQL = """
+SELECT store, field, json_object('value', value, 'txid', txid, 'prev', prev)::VARCHAR AS state FROM hash_state
+"""
