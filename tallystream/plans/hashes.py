@@ -98,3 +98,31 @@ def state_export_json(spark: SparkSession, base: str) -> DataFrame:
 STATE_EXPORT_JSON_SQL = """
 SELECT store, field, json_object('value', value, 'txid', txid, 'prev', prev)::VARCHAR AS state FROM hash_state
 """
+
+TRANSACTIONAL_HASH_TOTALS_SQL = f"""
+WITH w AS (SELECT txid, attempt, unnest({_WORDS.format(t='sentence')}) AS word FROM sentence_batches),
+  d AS (SELECT txid, attempt, word, count(*) AS delta FROM w GROUP BY txid, attempt, word),
+  f AS (SELECT word, txid, arg_min(delta, attempt) AS d FROM d GROUP BY word, txid),
+  pw AS (SELECT word, sum(d) AS s, min(txid) AS min_t, arg_min(d, txid) AS min_d, max(txid) AS max_t
+         FROM f GROUP BY word),
+  st AS (SELECT field, value, prev, txid FROM hash_state WHERE store = 'wc')
+SELECT 'wc' AS store, coalesce(st.field, pw.word) AS field,
+       (CASE WHEN pw.word IS NULL THEN st.value
+             ELSE coalesce(st.value, 0) + pw.s - CASE WHEN st.txid = pw.min_t THEN pw.min_d ELSE 0 END
+        END)::BIGINT AS value,
+       st.prev AS prev,
+       CASE WHEN pw.word IS NULL THEN st.txid ELSE pw.max_t END AS txid
+FROM st FULL OUTER JOIN pw ON st.field = pw.word
+UNION ALL
+SELECT store, field, value, prev, txid FROM hash_state WHERE store <> 'wc'
+"""
+
+HASH_STORE_LOOKUP_SUMS_SQL = f"""
+WITH t AS ({TRANSACTIONAL_HASH_TOTALS_SQL})
+SELECT r.request_id, coalesce(sum(t.value), 0)::BIGINT AS sum
+FROM lookup_requests r
+LEFT JOIN (SELECT request_id, unnest({_WORDS.format(t='args')}) AS word FROM lookup_requests) w
+  ON w.request_id = r.request_id
+LEFT JOIN (SELECT field, value FROM t WHERE store = 'wc') t ON t.field = w.word
+GROUP BY r.request_id
+"""
