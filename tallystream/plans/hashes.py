@@ -126,3 +126,34 @@ LEFT JOIN (SELECT request_id, unnest({_WORDS.format(t='args')}) AS word FROM loo
 LEFT JOIN (SELECT field, value FROM t WHERE store = 'wc') t ON t.field = w.word
 GROUP BY r.request_id
 """
+
+OPAQUE_HASH_TOTALS_SQL = f"""
+WITH la AS (SELECT txid, max(attempt) AS last_attempt FROM sentence_batches GROUP BY txid),
+  w AS (SELECT s.txid, (s.attempt = la.last_attempt) AS is_last, unnest({_WORDS.format(t='s.sentence')}) AS word
+        FROM sentence_batches s JOIN la USING (txid)),
+  g AS (SELECT word, txid, sum(CASE WHEN is_last THEN 1 ELSE 0 END) AS dd FROM w GROUP BY word, txid),
+  pw AS (SELECT word, count(*) AS cnt, sum(dd) AS s, min(txid) AS min_t, arg_min(dd, txid) AS min_d,
+                max(txid) AS max_t, arg_max(dd, txid) AS max_d FROM g GROUP BY word),
+  st AS (SELECT h.field, h.value AS v0, h.prev AS p0, h.txid AS t0, (la.txid IS NOT NULL) AS t0_seen
+         FROM hash_state h LEFT JOIN la ON la.txid = h.txid WHERE h.store = 'wc'),
+  j AS (SELECT coalesce(st.field, pw.word) AS field, st.v0, st.p0, st.t0, coalesce(st.t0_seen, false) AS t0_seen,
+               coalesce(pw.cnt, 0) AS cnt, pw.s, pw.min_t, pw.min_d, pw.max_t, pw.max_d
+        FROM st FULL OUTER JOIN pw ON st.field = pw.word),
+  k AS (SELECT *, coalesce(t0_seen AND (cnt = 0 OR t0 <= min_t), false) AS same_first FROM j),
+  m AS (SELECT *, coalesce(same_first AND cnt > 0 AND t0 = min_t, false) AS adj FROM k),
+  o AS (SELECT *, CASE WHEN adj THEN min_d ELSE 0 END AS dmin FROM m),
+  p AS (SELECT *, CASE WHEN same_first THEN coalesce(p0, 0) + dmin ELSE coalesce(v0, 0) END AS v_start,
+               cnt - CASE WHEN adj THEN 1 ELSE 0 END AS r_cnt, coalesce(s, 0) - dmin AS r_sum FROM o)
+SELECT 'wc' AS store, field,
+       (CASE WHEN r_cnt > 0 THEN v_start + r_sum ELSE v_start END)::BIGINT AS value,
+       (CASE WHEN r_cnt > 0 THEN (CASE WHEN v0 IS NULL AND r_cnt = 1 THEN NULL ELSE v_start + r_sum - max_d END)
+             ELSE p0 END)::BIGINT AS prev,
+       (CASE WHEN r_cnt > 0 THEN max_t ELSE t0 END)::BIGINT AS txid
+FROM p
+UNION ALL
+SELECT store, field, value, prev, txid FROM hash_state WHERE store <> 'wc'
+"""
+
+TRANSACTIONAL_HASH_TOTALS_STREAM_SQL = f"""
+SELECT store, field, value, txid FROM ({TRANSACTIONAL_HASH_TOTALS_SQL})
+"""
