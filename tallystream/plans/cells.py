@@ -87,3 +87,27 @@ SELECT seq, CASE WHEN word IS NOT NULL AND trim(word, ' ') <> '' AND count IS NO
                  THEN 'upsert' ELSE 'quarantine' END AS route
 FROM (SELECT DISTINCT * FROM cell_writes)
 """
+
+WIDE_COLUMN_UPSERT_SQL = """
+WITH cur AS (SELECT row_key, family, qualifier, arg_max(value, version) AS value
+             FROM cell_snapshot GROUP BY row_key, family, qualifier),
+  cells AS (SELECT word AS row_key, 'cf' AS family, 'word' AS qualifier, encode(word) AS value, seq
+            FROM cell_writes WHERE word IS NOT NULL
+            UNION ALL
+            SELECT word, 'cf', 'count', from_hex(lpad(to_hex(count::BIGINT), 16, '0')), seq
+            FROM cell_writes WHERE word IS NOT NULL AND count IS NOT NULL),
+  new AS (SELECT row_key, family, qualifier, arg_max(value, seq) AS value
+          FROM cells GROUP BY row_key, family, qualifier)
+SELECT coalesce(c.row_key, n.row_key) AS row_key, coalesce(c.family, n.family) AS family,
+       coalesce(c.qualifier, n.qualifier) AS qualifier, coalesce(n.value, c.value) AS value
+FROM cur c FULL OUTER JOIN new n
+  ON c.row_key = n.row_key AND c.family = n.family AND c.qualifier = n.qualifier
+"""
+
+WIDE_COLUMN_READBACK_SQL = f"""
+WITH t AS ({WIDE_COLUMN_UPSERT_SQL})
+SELECT w.seq, w.word, 'count' AS columnName,
+       CASE WHEN octet_length(t.value) = 8 THEN ('0x' || hex(t.value))::UBIGINT::BIGINT END AS columnValue
+FROM (SELECT DISTINCT seq, word FROM cell_writes WHERE word IS NOT NULL) w
+JOIN t ON t.row_key = w.word AND t.family = 'cf' AND t.qualifier = 'count'
+"""
