@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm import benchmark_match, bpe_backtrack, jaccard_join, line_runs, quality_ledger, token_planes
+from tallystream.llm import benchmark_match, bpe_backtrack, jaccard_join, line_runs, quality_ledger, suffix_repeats, token_planes
 from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
 
@@ -56,3 +56,9 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     decoded = bpe_backtrack.decode_ids(bpe_backtrack.encode_texts(read_table(spark, sf_dir, "documents"), file), file)
     return decoded.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document lie in passages that occur elsewhere, and the digest of the rest."""
+    kept = suffix_repeats.drop_repeated_passages(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
