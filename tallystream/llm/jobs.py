@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm import benchmark_match, bpe_backtrack, jaccard_join, line_runs, quality_ledger, suffix_repeats, token_planes
+from tallystream.llm import benchmark_match, bpe_backtrack, context_tree, jaccard_join, line_runs, quality_ledger, suffix_repeats, token_planes
 from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
 
@@ -62,3 +62,9 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in passages that occur elsewhere, and the digest of the rest."""
     kept = suffix_repeats.drop_repeated_passages(read_table(spark, sf_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language-model and word-frequency scores of all documents; about one in seven is held out from learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    return context_tree.score_texts(docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2))
