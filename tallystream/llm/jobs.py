@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm import benchmark_match, bpe_backtrack, context_tree, jaccard_join, line_runs, quality_ledger, suffix_repeats, token_planes
+from tallystream.llm import benchmark_match, bpe_backtrack, context_tree, cotraining, jaccard_join, line_runs, quality_ledger, suffix_repeats, token_planes
 from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language-model and word-frequency scores of all documents; about one in seven is held out from learning."""
     docs = read_table(spark, sf_dir, "documents")
     return context_tree.score_texts(docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability that each document is good, and whether it is kept."""
+    return cotraining.classify(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
