@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm import benchmark_match, bpe_backtrack, context_tree, cotraining, jaccard_join, line_runs, quality_ledger, suffix_repeats, token_planes
+from tallystream.llm import benchmark_match, bpe_backtrack, context_tree, cotraining, jaccard_join, license_align, line_runs, quality_ledger, suffix_repeats, token_planes
 from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
 
@@ -73,3 +73,11 @@ def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Probability that each document is good, and whether it is kept."""
     return cotraining.classify(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence notices of each document, with their number and the best covered one."""
+    found = license_align.scan_licences(read_table(spark, sf_dir, "documents"))
+    best = F.array_max(F.transform("notices", lambda n: F.struct(n["coverage"], n["licence"])))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), best["licence"].alias("licence"),
+                        best["coverage"].alias("coverage"), "notices")
