@@ -34,7 +34,7 @@ from tallystream.session import ship_package
 
 DEPTH = 5
 CONTEXT_SHARE = 1 << 12
-BLOCK_WORDS = 8_000_000
+BLOCK_WORDS = 4_000_000
 SPACE, END = 0x20, 0x0A
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 

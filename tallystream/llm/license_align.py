@@ -92,12 +92,13 @@ def find_notices(words: list, wordings: list[tuple[str, list]], coverage: float)
         if present < coverage * len(distinct):
             continue
         rare = distinct[:len(distinct) - int(np.ceil(coverage * len(distinct))) + 1]
-        reach, tried = 2 * len(wording), -1
-        for at in sorted(p for w in rare for p in places.get(w, ())):
+        spare, tried = 2 + len(wording) // 4, -1
+        # Where the wording would begin if this word of it stood here.
+        for at, start in sorted((p, p - n) for n, w in enumerate(wording) if w in rare for p in places.get(w, ())):
             if at <= tried:
                 continue
-            begin = max(0, at - reach)
-            pairs = align(wording, words[begin:at + reach])
+            begin = max(0, start - spare)
+            pairs = align(wording, words[begin:start + len(wording) + spare])
             if len(pairs) < coverage * len(wording):
                 continue
             first, last = begin + pairs[0][1], begin + pairs[-1][1]

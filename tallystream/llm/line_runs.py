@@ -90,9 +90,10 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 5, min_length:
     lower-cased) that ``min_documents`` or more documents hold stays only in the one with
     the largest ``doc_id``, every time it occurs there.  Null and empty texts are one empty
     line.  Rows without a ``doc_id`` are not counted and keep all lines; rows that
-    repeat a ``doc_id`` count as one document.  Other columns are kept as they are.
+    repeat a ``doc_id`` count as one document.  Other columns are kept as they are,
+    except ones named ``n_lines`` and ``n_dropped``, which are replaced.
     """
-    whole = documents.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
+    whole = documents.select(F.struct("*").alias("row"), "doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     lines = saved(long_lines(whole.where("doc_id is not null"), min_length))
     edges = lines.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01)
     edges = sorted({int(e) for e in edges}, reverse=True)
@@ -114,4 +115,5 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 5, min_length:
     return (rows.withColumn("n_lines", F.size(F.split("text", "\n")).cast("long"))
             .withColumn("n_dropped", F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("long"))
             .withColumn("text", F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(_let(F.split("text", "\n"), without)))
-            .select(*documents.columns, "n_lines", "n_dropped"))
+            .select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c not in ("n_lines", "n_dropped")),
+                    "n_lines", "n_dropped"))
