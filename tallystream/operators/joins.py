@@ -1,4 +1,4 @@
-"""Joins and lookups: size-checked broadcast, per-batch joins, state lookups."""
+"""Joins and lookups: per-batch joins, state lookups."""
 
 from __future__ import annotations
 
@@ -9,24 +9,6 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.text import split_words
 
-# Rows a side may hold and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with a side that is usually small.
-
-    The small side is counted first (a cheap job on a small input); it is
-    broadcast only when it holds at most ``max_rows`` rows, so a hot key of the
-    big side never lands in one task.  Beyond the bound the join is left to
-    the planner (sort-merge with AQE skew splitting).
-    """
-    n = small.count()
-    if n <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
 
 def per_batch_join(left: DataFrame, right: DataFrame, batch_col: str,
                    left_keys: Sequence[str], right_keys: Sequence[str],
@@ -70,25 +52,20 @@ def lookup_values(words: DataFrame, state: DataFrame, key_col: str = "field",
 
 def lookup_sums(requests: DataFrame, totals: DataFrame, id_col: str = "request_id",
                 args_col: str = "args", key_col: str = "word", value_col: str = "count",
-                out_col: str = "sum", max_broadcast_words: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                out_col: str = "sum") -> DataFrame:
     """Sum the stored totals of every word of every request.
 
     Repeated words count each time, misses add 0, and a request with no words
     or no hits answers 0.  Words of a request are first counted per
     (request, word) so a repeated word is looked up once.
 
-    When the distinct requested words are few enough to broadcast (counted
-    first), the totals are semi-joined with them: Catalyst pushes that join
-    below the totals' aggregate, so only requested words are counted and
-    shuffled.  Otherwise the join to the totals is a shuffle join on the word
-    that AQE splits when a word is hot.
+    The totals are semi-joined with the requested words first, so totals nobody asks
+    for are not shuffled further.  The planner broadcasts the words where they are few.
     """
     occ = (requests.select(id_col, F.explode(split_words(args_col)).alias("word"))
            .groupBy(id_col, "word").agg(F.count(F.lit(1)).alias("__n")))
     t = totals.select(F.col(key_col).alias("word"), F.col(value_col).cast("bigint").alias("__v"))
-    wanted = occ.select("word").distinct()
-    if wanted.count() <= max_broadcast_words:
-        t = t.join(F.broadcast(wanted), "word", "left_semi")
+    t = t.join(occ.select("word").distinct(), "word", "left_semi")
     hits = (occ.join(t, "word", "inner")
             .groupBy(id_col).agg(F.sum(F.col("__n") * F.col("__v")).alias("__s")))
     return (requests.select(id_col).join(hits, id_col, "left")

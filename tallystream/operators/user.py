@@ -18,25 +18,28 @@ from __future__ import annotations
 
 from typing import Any, Callable, Iterable, Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallystream.session import ship_package
 
 
-def _records(pdf: pd.DataFrame) -> Iterator[dict]:
-    cols = list(pdf.columns)
-    for values in zip(*(pdf[c].tolist() for c in cols)):
-        yield dict(zip(cols, values))
+# Partial results that a task holds before it passes them on to be merged, and rows before it emits them.
+HELD_KEYS = 100_000
+HELD_ROWS = 1024
 
 
-def _frame(rows: list, schema: StructType) -> pd.DataFrame:
-    names = schema.fieldNames()
-    if not rows:
-        return pd.DataFrame({n: pd.Series([], dtype=object) for n in names})
-    return pd.DataFrame([list(r) for r in rows], columns=names)
+def _records(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Rows as dicts; nulls are ``None`` and integers keep all their digits."""
+    yield from batch.to_pylist()
+
+
+def _frame(rows: list, schema: StructType) -> pa.RecordBatch:
+    arrow = to_arrow_schema(schema)
+    columns = zip(*rows) if rows else ([] for _ in arrow)
+    return pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
 
 class RowProcessor:
@@ -69,12 +72,12 @@ def process_rows(df: DataFrame, factory: Callable[[], RowProcessor], schema: Str
     if order_by:
         src = src.sortWithinPartitions(*order_by)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proc = factory()
         proc.prepare()
-        for pdf in batches:
+        for batch in batches:
             out: list = []
-            for row in _records(pdf):
+            for row in _records(batch):
                 out.extend(proc.execute(row))
             if out:
                 yield _frame(out, out_schema)
@@ -82,7 +85,7 @@ def process_rows(df: DataFrame, factory: Callable[[], RowProcessor], schema: Str
         if tail:
             yield _frame(tail, out_schema)
 
-    return src.mapInPandas(run, out_schema)
+    return src.mapInArrow(run, out_schema)
 
 
 class Combiner:
@@ -114,22 +117,25 @@ def combine_by_key(df: DataFrame, keys: Sequence[str], combiner: Combiner,
     partial_schema = StructType([*key_schema, *vschema.fields])
     names = vschema.fieldNames()
 
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict = {}
-        for pdf in batches:
-            for row in _records(pdf):
+        for batch in batches:
+            for row in _records(batch):
                 k = tuple(row[c] for c in keys)
                 v = combiner.init(row)
                 acc[k] = combiner.combine(acc[k], v) if k in acc else v
+                if len(acc) >= HELD_KEYS:
+                    yield _frame([(*k, *v) for k, v in acc.items()], partial_schema)
+                    acc = {}
         rows = [(*k, *v) for k, v in acc.items()]
         if rows:
             yield _frame(rows, partial_schema)
 
-    def merge_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Partials arrive sorted by key; each key's partials are contiguous.
         out, cur, total = [], None, None
-        for pdf in batches:
-            for row in _records(pdf):
+        for batch in batches:
+            for row in _records(batch):
                 k = tuple(row[c] for c in keys)
                 v = tuple(row[n] for n in names)
                 if k != cur:
@@ -137,20 +143,23 @@ def combine_by_key(df: DataFrame, keys: Sequence[str], combiner: Combiner,
                         out.append((*cur, *total))
                     cur, total = k, combiner.zero()
                 total = combiner.combine(total, v)
+            if len(out) >= HELD_ROWS:
+                yield _frame(out, partial_schema)
+                out = []
         if cur is not None:
             out.append((*cur, *total))
         if out:
             yield _frame(out, partial_schema)
 
-    part = df.mapInPandas(partials, partial_schema)
+    part = df.mapInArrow(partials, partial_schema)
     if keys:
         return (part.repartition(*keys).sortWithinPartitions(*keys)
-                .mapInPandas(merge_sorted, partial_schema))
+                .mapInArrow(merge_sorted, partial_schema))
     # Global aggregate: zero is the identity of combine, so adding one zero row
     # gives exactly one output row, zero() itself for empty input.  Partials
     # number one per task, so a single merge task is bounded.
     zero = df.sparkSession.createDataFrame([tuple(combiner.zero())], vschema)
-    return part.unionByName(zero).repartition(1).mapInPandas(merge_sorted, partial_schema)
+    return part.unionByName(zero).repartition(1).mapInArrow(merge_sorted, partial_schema)
 
 
 class Reducer:
@@ -180,17 +189,17 @@ def fold_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], reduce
     keys = list(keys)
     out_schema = StructType([*[df.schema[k] for k in keys], *rschema.fields])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cur_key, state, out = None, None, []
-        for pdf in batches:
-            for row in _records(pdf):
+        for batch in batches:
+            for row in _records(batch):
                 k = tuple(row[c] for c in keys)
                 if k != cur_key:
                     if cur_key is not None:
                         out.append((*cur_key, *reducer.result(state)))
                     cur_key, state = k, reducer.init()
                 state = reducer.reduce(state, row)
-            if len(out) >= 1024:
+            if len(out) >= HELD_ROWS:
                 yield _frame(out, out_schema)
                 out = []
         if cur_key is not None:
@@ -199,7 +208,7 @@ def fold_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], reduce
             yield _frame(out, out_schema)
 
     src = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return src.mapInPandas(run, out_schema)
+    return src.mapInArrow(run, out_schema)
 
 
 class BatchAggregator:
@@ -232,12 +241,12 @@ def aggregate_batches(df: DataFrame, batch_cols: Sequence[str], order: Sequence[
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     batch_cols = list(batch_cols)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list = []
         emit = out.append
         cur, state = None, None
-        for pdf in batches:
-            for row in _records(pdf):
+        for batch in batches:
+            for row in _records(batch):
                 b = tuple(row[c] for c in batch_cols)
                 if b != cur:
                     if cur is not None:
@@ -245,7 +254,7 @@ def aggregate_batches(df: DataFrame, batch_cols: Sequence[str], order: Sequence[
                     cur = b
                     state = aggregator.init(b, emit)
                 state = aggregator.aggregate(state, row, emit)
-            if len(out) >= 1024:
+            if len(out) >= HELD_ROWS:
                 yield _frame(out, out_schema)
                 out.clear()
         if cur is not None:
@@ -254,7 +263,7 @@ def aggregate_batches(df: DataFrame, batch_cols: Sequence[str], order: Sequence[
             yield _frame(out, out_schema)
 
     src = df.repartition(*batch_cols).sortWithinPartitions(*batch_cols, *order)
-    return src.mapInPandas(run, out_schema)
+    return src.mapInArrow(run, out_schema)
 
 
 class PartitionUpdater:
@@ -290,7 +299,7 @@ def partition_persist(df: DataFrame, batch_cols: Sequence[str], bucket_col: str,
     out_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     batch_cols = list(batch_cols)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list = []
         upd = factory()
         cur, buf = None, []
@@ -302,17 +311,20 @@ def partition_persist(df: DataFrame, batch_cols: Sequence[str], bucket_col: str,
             out.extend(upd.update(buf))
             out.extend(upd.commit())
 
-        for pdf in batches:
-            for row in _records(pdf):
+        for batch in batches:
+            for row in _records(batch):
                 key = (*[row[c] for c in batch_cols], row[bucket_col])
                 if key != cur:
                     flush()
                     cur, buf = key, []
                 buf.append(row)
+            if len(out) >= HELD_ROWS:
+                yield _frame(out, out_schema)
+                out.clear()
         flush()
         out.extend(upd.close())
         if out:
             yield _frame(out, out_schema)
 
     src = df.repartition(bucket_col).sortWithinPartitions(bucket_col, *batch_cols)
-    return src.mapInPandas(run, out_schema)
+    return src.mapInArrow(run, out_schema)

@@ -18,7 +18,7 @@ def _inputs(spark: SparkSession, base: str):
 def transactional_hash_totals(spark: SparkSession, base: str) -> DataFrame:
     """Word counts folded into store ``wc``; an identical replayed batch is not counted twice."""
     state, batches = _inputs(spark, base)
-    return hs.fold_batches(state, batches, "transactional")
+    return hs.fold_batches(state, batches, "transactional").select("store", "field", "value", "txid")
 
 
 def opaque_hash_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -110,11 +110,10 @@ SELECT 'wc' AS store, coalesce(st.field, pw.word) AS field,
        (CASE WHEN pw.word IS NULL THEN st.value
              ELSE coalesce(st.value, 0) + pw.s - CASE WHEN st.txid = pw.min_t THEN pw.min_d ELSE 0 END
         END)::BIGINT AS value,
-       st.prev AS prev,
        CASE WHEN pw.word IS NULL THEN st.txid ELSE pw.max_t END AS txid
 FROM st FULL OUTER JOIN pw ON st.field = pw.word
 UNION ALL
-SELECT store, field, value, prev, txid FROM hash_state WHERE store <> 'wc'
+SELECT store, field, value, txid FROM hash_state WHERE store <> 'wc'
 """
 
 HASH_STORE_LOOKUP_SUMS_SQL = f"""

@@ -13,33 +13,40 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-from tallystream.session import digest, path_identity, stable_path
+from tallystream.session import digest, path_identity, stable_path, table_bytes
 from tallystream.sources.replay import stage_table_stream
 from tallystream.sources.tables import read_table, table_path
 from tallystream.streaming import jobs
 
-# Files (micro-batches) a replayed table is cut into.
-REPLAY_FILES = 4
+# A replayed table is cut into this many micro-batches, each of as many files as its size asks for.
+REPLAY_BATCHES = 4
+REPLAY_FILE_BYTES = 64 << 20
 # Layout of the saved state and replayed input; a change starts new folders.
 STATE_LAYOUT = 2
 
 
 def _home(spark: SparkSession, name: str, base: str, tables: tuple[str, ...]) -> str:
     ident = ";".join(f"{t}={path_identity(spark, table_path(base, t))}" for t in tables)
-    key = digest(f"{os.path.abspath(base)}|{ident}|{REPLAY_FILES}")
+    key = digest(f"{os.path.abspath(base)}|{ident}|{REPLAY_BATCHES}")
     return stable_path(spark, "streams", f"layout-{STATE_LAYOUT}", name, key)
 
 
+def files_per_batch(table_size: int) -> int:
+    """Files of one micro-batch of a replayed table of ``table_size`` bytes."""
+    return max(1, -(-table_size // (REPLAY_BATCHES * REPLAY_FILE_BYTES)))
+
+
+def _replay(spark: SparkSession, base: str, table: str, order_cols: list[str], home: str, range_cols: list[str] | None = None) -> DataFrame:
+    files = files_per_batch(table_bytes(spark, table_path(base, table)))
+    return stage_table_stream(spark, read_table(spark, base, table), order_cols, files * REPLAY_BATCHES, f"{home}/input", files, range_cols)
+
+
 def _sentence_stream(spark: SparkSession, base: str, home: str) -> DataFrame:
-    sb = read_table(spark, base, "sentence_batches")
-    return stage_table_stream(spark, sb, ["txid", "attempt", "seq"], REPLAY_FILES, f"{home}/input",
-                              range_cols=["txid"])
+    return _replay(spark, base, "sentence_batches", ["txid", "attempt", "seq"], home, ["txid"])
 
 
 def _topic_stream(spark: SparkSession, base: str, home: str) -> DataFrame:
-    tr = read_table(spark, base, "topic_records")
-    return stage_table_stream(spark, tr, ["partition", "offset"], REPLAY_FILES, f"{home}/input")
+    return _replay(spark, base, "topic_records", ["partition", "offset"], home)
 
 
 def word_totals_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -10,8 +10,7 @@ from tallystream.operators.aggregate import partition_aggregate as _partition_ag
 from tallystream.operators.rows import merge, project, tag_provenance
 from tallystream.operators.words import count_words
 from tallystream.sources import topic as tp
-from tallystream.session import table_bytes
-from tallystream.sources.tables import read_table, table_path
+from tallystream.sources.tables import read_table
 
 _DISTINCT = "(SELECT DISTINCT ON (topic, partition, \"offset\") * FROM topic_records)"
 _WORDS = ("CASE WHEN {t} = '' THEN [''] WHEN rtrim({t}, ' ') = '' THEN []::VARCHAR[] "
@@ -19,13 +18,8 @@ _WORDS = ("CASE WHEN {t} = '' THEN [''] WHEN rtrim({t}, ' ') = '' THEN []::VARCH
 
 
 def records(spark: SparkSession, base: str, cols=None) -> DataFrame:
-    """Distinct records of the archive (a position held twice counts once).
-
-    Large archives take the de-duplication that does not shuffle payloads.
-    """
-    size = table_bytes(spark, table_path(base, "topic_records"))
-    return tp.distinct_records(read_table(spark, base, "topic_records"), cols,
-                               narrow=size >= tp.NARROW_DEDUP_MIN_BYTES)
+    """Distinct records of the archive (a position held twice counts once)."""
+    return tp.distinct_records(read_table(spark, base, "topic_records"), cols)
 
 
 def topic_raw_decode(spark: SparkSession, base: str) -> DataFrame:
@@ -170,13 +164,12 @@ def topic_resume_reformat(spark: SparkSession, base: str, group_id: str = "refor
     of it is read.  The start table has one row per partition and is
     broadcast after a size check.
     """
-    from tallystream.operators.joins import join_small
     offsets = read_table(spark, base, "consumer_offsets").filter(F.col("group_id") == group_id)
     all_recs = read_table(spark, base, "topic_records").filter(F.col("topic") == in_topic)
     starts = (tp.resume_positions(offsets, all_recs.select("topic", "partition", "offset"))
               .select("topic", "partition", F.col("start_offset").alias("__start")))
     r = tp.distinct_records(all_recs, ["value"])
-    j = join_small(r, starts, ["topic", "partition"], "left")
+    j = r.join(starts, ["topic", "partition"], "left")
     return tp.reformat(j.filter(F.col("__start").isNull() | (F.col("offset") >= F.col("__start"))), out_topic)
 
 
@@ -199,9 +192,8 @@ def write_resume_reformat(spark: SparkSession, base: str, out_dir: str,
 
 def offset_range_replay(spark: SparkSession, base: str, group_id: str = "word-totals") -> DataFrame:
     """Exactly the records between two saved positions of a group, payload unchanged."""
-    r = records(spark, base, ["value"])
-    return tp.offset_range_records(r, read_table(spark, base, "consumer_offsets"), group_id).select(
-        "topic", "partition", "offset", "value")
+    inside = tp.offset_range_records(read_table(spark, base, "topic_records"), read_table(spark, base, "consumer_offsets"), group_id)
+    return tp.distinct_records(inside, ["value"]).select("topic", "partition", "offset", "value")
 
 
 OFFSET_RANGE_REPLAY_SQL = f"""
@@ -217,7 +209,7 @@ def producer_key_share(spark: SparkSession, base: str) -> DataFrame:
     """Share of records per producer key (null keys form one group), to size hot keys."""
     r = records(spark, base, ["key"])
     per_key = r.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
-    total = r.select(F.count(F.lit(1))).scalar()
+    total = per_key.select(F.sum("records")).scalar()
     return per_key.select(decode_utf8("key").alias("key"), "records",
                           (F.col("records") / total).cast("double").alias("share"))
 
@@ -240,11 +232,11 @@ def partition_aggregate(spark: SparkSession, base: str) -> DataFrame:
     raw = read_table(spark, base, "topic_records")
     parts = (raw.select("topic", "partition")
              .unionByName(read_table(spark, base, "consumer_offsets").select("topic", "partition")))
-    r = tp.distinct_records(raw, ["value"])
+    r = tp.distinct_records(raw.withColumn("bytes", F.octet_length("value")), ["bytes"])
     out = _partition_aggregate(
         r, parts, ["topic", "partition"],
         [F.count(F.lit(1)).alias("records"),
-         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes")],
+         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")],
         zeros={"records": 0, "bytes": 0})
     return out.select("topic", "partition", "records", "bytes")
 

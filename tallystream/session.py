@@ -186,7 +186,3 @@ def set_mtime(spark: SparkSession, path: str, millis: int) -> None:
 def digest(text: str) -> str:
     import hashlib
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
-
-
-def env_or(name: str, default: str) -> str:
-    return os.environ.get(name, default)

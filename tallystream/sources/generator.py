@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.operators.joins import join_small
 from tallystream.operators.ordered import dense_index
 
 
@@ -29,7 +28,7 @@ def random_sentences(spark: SparkSession, pool: DataFrame, n: int, seed: int,
         raise ValueError("the phrase pool is empty")
     draws = spark.range(n).select(F.col("id").alias("seq"),
                                   F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(size)).alias("index"))
-    j = join_small(draws, pool_ix, "index", "inner")
+    j = draws.join(pool_ix, "index")
     return j.select("seq", F.col(id_col).alias("phrase_id"), F.col(text_col).alias("sentence"))
 
 
@@ -75,5 +74,5 @@ def random_sentence_stream(spark: SparkSession, pool: DataFrame, rows_per_batch:
     draws = reader.load().select(
         F.col("value").alias("seq"),
         F.pmod(F.xxhash64(F.lit(seed), F.col("value")), F.lit(size)).alias("index"))
-    j = join_small(draws, pool_ix, "index", "inner")
+    j = draws.join(pool_ix, "index")
     return j.select("seq", F.col(id_col).alias("phrase_id"), F.col(text_col).alias("sentence"))

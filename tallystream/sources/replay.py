@@ -9,11 +9,12 @@ ranges one after another, like a source that emits batches in txid order.
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-from tallystream.session import list_dir, path_exists, set_mtime, write_small_file
+from tallystream.session import list_dir, path_exists, rename_path, set_mtime, write_small_file
 
 
 def stage_ordered_files(df: DataFrame, order_cols: list[str], n_files: int, path: str,
@@ -25,21 +26,22 @@ def stage_ordered_files(df: DataFrame, order_cols: list[str], n_files: int, path
     micro-batch.
 
     Each file holds a contiguous range (sorted inside); modification times
-    increase with the range.  A ``_STAGED`` marker is written last; an
+    increase with the range.  Files are written to a new folder that is moved
+    to ``path`` when complete, so an interrupted staging leaves nothing there; an
     already staged folder is left as it is.
     """
     spark = df.sparkSession
     if path_exists(spark, f"{path}/_STAGED"):
         return path
-    if path_exists(spark, path):
-        raise FileExistsError(f"{path} holds an unfinished staging; stage into a new folder")
+    attempt = f"{path}-{uuid.uuid4().hex}"
     (df.repartitionByRange(n_files, *(range_cols or order_cols)).sortWithinPartitions(*order_cols)
-     .write.parquet(path))
-    files = [f for f in list_dir(spark, path) if f.startswith("part-")]
+     .write.parquet(attempt))
+    files = [f for f in list_dir(spark, attempt) if f.startswith("part-")]
     base = int(time.time() * 1000) - 1000 * (len(files) + 1)
     for i, name in enumerate(sorted(files)):
-        set_mtime(spark, f"{path}/{name}", base + 1000 * i)
-    write_small_file(spark, f"{path}/_STAGED", "staged")
+        set_mtime(spark, f"{attempt}/{name}", base + 1000 * i)
+    write_small_file(spark, f"{attempt}/_STAGED", "staged")
+    rename_path(spark, attempt, path)
     return path
 
 

@@ -21,39 +21,14 @@ RECORD_KEY = ("topic", "partition", "offset")
 LATE_RANGE_OFFSETS = 1 << 16
 
 
-# Archives at least this large (bytes on disk) are de-duplicated without
-# shuffling payloads (see distinct_records).
-NARROW_DEDUP_MIN_BYTES = 1 << 30
-
-
-def distinct_records(records: DataFrame, cols: Sequence[str] | None = None, narrow: bool = False,
-                     max_broadcast_positions: int = 2_000_000) -> DataFrame:
+def distinct_records(records: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per (topic, partition, offset): an archive may hold a record twice.
 
     Copies of a position always carry the same record, so any copy stands for
-    it.  Only ``cols`` (plus the position) are kept.
-
-    By default every row goes through one hash aggregate that drops copies
-    inside each task before it shuffles.  With ``narrow`` the payloads are not
-    shuffled to find the copies: the positions held more than once are found
-    from the key columns alone, and when they are few enough to broadcast
-    (counted first) rows at other positions pass through map-side while only
-    the repeated positions are de-duplicated.  That costs a second scan and a
-    small job, and saves a shuffle of every payload — the better trade for
-    large archives.
+    it.  Only ``cols`` (plus the position) are kept; a hash aggregate drops
+    copies inside each task before it shuffles.
     """
-    keep = list(dict.fromkeys([*RECORD_KEY, *(records.columns if cols is None else cols)]))
-    key = list(RECORD_KEY)
-    if set(keep) == set(key) or not narrow:
-        return records.select(*keep).distinct()
-    repeated = (records.groupBy(*key).agg(F.count(F.lit(1)).alias("__copies"))
-                .filter(F.col("__copies") > 1).select(*key))
-    if repeated.count() > max_broadcast_positions:
-        return records.select(*keep).distinct()
-    rep = F.broadcast(repeated)
-    single = records.join(rep, key, "left_anti").select(*keep)
-    copies = records.join(rep, key, "left_semi").select(*keep).distinct()
-    return single.unionByName(copies)
+    return records.select(*dict.fromkeys([*RECORD_KEY, *(records.columns if cols is None else cols)])).distinct()
 
 
 # Decoders: each turns a record into the fields a consumer sees.
@@ -221,14 +196,12 @@ def late_records(records: DataFrame) -> DataFrame:
 def offset_range_records(records: DataFrame, offsets: DataFrame, group_id: str) -> DataFrame:
     """Records between the smallest and largest saved position of ``group_id`` per partition.
 
-    The ranges table has one row per partition, so it is broadcast after a
-    size check and a partition holding a third of the log never meets a shuffle.
+    The ranges table has one row per partition, so the planner can broadcast it.
     """
-    from tallystream.operators.joins import join_small
     ranges = (offsets.filter(F.col("group_id") == group_id)
               .groupBy("topic", "partition")
               .agg(F.min("committed_offset").alias("__lo"), F.max("committed_offset").alias("__hi")))
-    j = join_small(records, ranges, ["topic", "partition"], "inner")
+    j = records.join(ranges, ["topic", "partition"])
     return j.filter((F.col("offset") >= F.col("__lo")) & (F.col("offset") < F.col("__hi"))).drop("__lo", "__hi")
 
 

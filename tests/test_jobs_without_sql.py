@@ -262,13 +262,9 @@ def test_merge_streams_counts(spark, sf001):
     assert topics.merge_streams(spark, sf001).count() == n
 
 
-def test_narrow_dedup_equals_hash_dedup(spark, base):
+def test_distinct_records_keep_one_copy_of_each_position(spark, base):
     from tallystream.sources import topic as tp
     from tallystream.sources.tables import read_table
     raw = read_table(spark, base, "topic_records")
     for cols in (["value"], ["key", "value", "timestamp"]):
-        a = sorted(tuple(r) for r in tp.distinct_records(raw, cols).collect())
-        b = sorted(tuple(r) for r in tp.distinct_records(raw, cols, narrow=True).collect())
-        c = sorted(tuple(r) for r in tp.distinct_records(raw, cols, narrow=True, max_broadcast_positions=0).collect())
-        assert a == b == c
-        assert len(a) == len(_distinct_records(base))
+        assert tp.distinct_records(raw, cols).count() == len(_distinct_records(base))
