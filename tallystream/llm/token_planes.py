@@ -13,6 +13,7 @@ succeeded, so a lost executor leaves no partial file.
 from __future__ import annotations
 
 import os
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from tallystream.session import ship_package
 
 BLOCK_IDS = 1 << 14
 SEGMENT_IDS = 1 << 20  # a segment ends with the document that reaches this many ids
-KEPT_WORDS = 500_000  # encoded words that a task remembers
+KEPT_WORDS = 800_000  # encoded words that a task remembers
 SCHEMA = "part int, first_id long, doc_ids array<long>, doc_sizes array<long>, plane_sizes array<int>, planes binary"
 
 
@@ -52,33 +53,56 @@ def unpack_ids(plane_sizes, planes: bytes) -> np.ndarray:
 
 
 class WordEncoder:
-    """A tokenizer whose pieces never cross white space, applied to each distinct word once."""
+    """A tokenizer whose pieces never cross white space, applied once to each distinct word."""
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # by word
+        self.heads: dict[str, bytes] = {"": b""}  # by lower-cased word without a full stop or comma at its end
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [(t or "").translate(TO_SPACE).split(" ") for t in texts]
+        words = [_spaced(t or "").split(" ") for t in texts]
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        self.known.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch(new, add_special_tokens=False))))
+            self.heads = {"": b""}
+        parts = {w: _head(w) for w in set().union(*words) - self.known.keys()}
+        new = list({p for pair in parts.values() for p in pair} - self.heads.keys())
+        for head, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = e.ids
+            self.heads[head] = struct.pack(f"<{len(ids)}I", *ids)
+        self.known.update((w, self.heads[head] + self.heads[stop]) for w, (head, stop) in parts.items())
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
-TO_SPACE = {c: " " for c in range(0x09, 0x0E)}
+def _spaced(text: str) -> str:
+    for space in "\n\t\r\v\f":
+        if space in text:
+            text = text.replace(space, " ")
+    return text
+
+
+def _head(word: str) -> tuple[str, str]:
+    """A word in a form that more words share, and the full stop or comma cut off its end.
+
+    The tokenizer ignores case and cuts between a letter and punctuation, except in special tokens.
+    """
+    if "<" in word:
+        return word, ""
+    head, stop = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isascii() and word[-2:-1].isalpha() else (word, "")
+    return head.lower() if head.isascii() else head, stop
+
+
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
 def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_id: int = 2) -> None:
     """Encode every whole text, add ``end_id``, and write segments in ascending order of ``doc_id``.
 
-    The tokenizer must treat white space as a separator only, as those with word ends
-    do.  A null or empty text is the end id alone.  Rows without a ``doc_id`` come
+    The tokenizer must treat white space as a separator only, ignore case and cut between
+    letters and punctuation, as ``word_bpe_49k.json`` does.  A null or empty text is the end id alone.  Rows without a ``doc_id`` come
     first; rows that repeat one follow each other in the order of their texts.
     """
     spark = documents.sparkSession
