@@ -32,7 +32,7 @@ LONE_SPACE = re.compile(r"\s (?:\s|$)")
 KEPT_PIECES = 600_000  # encoded pieces that a task remembers
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """Vocabulary files write each byte as a printable character: itself, or one from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = [b for b in range(256) if b not in printable]
@@ -58,7 +58,7 @@ class Vocabulary:
 
     def __init__(self, text: str):
         file = json.loads(text)
-        of = _byte_of_character()
+        of = byte_of_character()
         plain = lambda token: bytes(of[c] for c in token)
         ids = {plain(t): i for t, i in file["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}

@@ -12,7 +12,9 @@ succeeded, so a lost executor leaves no partial file.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 
 import numpy as np
@@ -23,11 +25,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.llm import wordbytes as wb
+from tallystream.llm.bpe_backtrack import Remembered, byte_of_character
 from tallystream.session import ship_package
 
 BLOCK_IDS = 1 << 14
 SEGMENT_IDS = 1 << 20  # a segment ends with the document that reaches this many ids
-KEPT_WORDS = 800_000  # encoded words that a task remembers
+# How the tokenizer file cuts lower-cased text.
+PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Words of printable ASCII and accented Latin letters, without apostrophes and special tokens, and the same cut for them.
+PLAIN = re.compile(r"[!-&(-;=-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017F]*")
+PLAIN_PIECES = re.compile(r"[a-z\u00DF-\u017F]+|[0-9]|[^a-z0-9\u00DF-\u017F]+")
 SCHEMA = "part int, first_id long, doc_ids array<long>, doc_sizes array<long>, plane_sizes array<int>, planes binary"
 
 
@@ -53,28 +60,32 @@ def unpack_ids(plane_sizes, planes: bytes) -> np.ndarray:
 
 
 class WordEncoder:
-    """A tokenizer whose pieces never cross white space, applied once to each distinct word."""
+    """A tokenizer whose pieces never cross white space, applied once to each distinct piece of a word."""
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
+        if json.loads(tokenizer)["pre_tokenizer"]["pretokenizers"][0]["pattern"] != {"Regex": PIECE_PATTERN}:
+            raise ValueError("the tokenizer doesn't cut words as this encoder does")
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}  # by word
-        self.heads: dict[str, bytes] = {"": b""}  # by lower-cased word without a full stop or comma at its end
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [_spaced(t or "").split(" ") for t in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-            self.heads = {"": b""}
-        parts = {w: _head(w) for w in set().union(*words) - self.known.keys()}
-        new = list({p for pair in parts.values() for p in pair} - self.heads.keys())
-        for head, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = e.ids
-            self.heads[head] = struct.pack(f"<{len(ids)}I", *ids)
-        self.known.update((w, self.heads[head] + self.heads[stop]) for w, (head, stop) in parts.items())
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        self.model = self.tokenizer.model
+        self.character = {b: c for c, b in byte_of_character().items()}
+        self.pieces = Remembered(self._piece)
+        self.words = Remembered(self._word)
+
+    def encode(self, text: str | None) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit integers."""
+        return b"".join(map(self.words.__getitem__, _spaced(text or "").split(" ")))
+
+    def _word(self, word: str) -> bytes:
+        if PLAIN.fullmatch(word):
+            return b"".join(map(self.pieces.__getitem__, PLAIN_PIECES.findall(word.lower())))
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _piece(self, piece: str) -> bytes:
+        tokens = self.model.tokenize(piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.character))
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
 
 def _spaced(text: str) -> str:
@@ -84,17 +95,6 @@ def _spaced(text: str) -> str:
     return text
 
 
-def _head(word: str) -> tuple[str, str]:
-    """A word in a form that more words share, and the full stop or comma cut off its end.
-
-    The tokenizer ignores case and cuts between a letter and punctuation, except in special tokens.
-    """
-    if "<" in word:
-        return word, ""
-    head, stop = (word[:-1], word[-1]) if word[-1:] in (".", ",") and word[-2:-1].isascii() and word[-2:-1].isalpha() else (word, "")
-    return head.lower() if head.isascii() else head, stop
-
-
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
@@ -125,7 +125,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, end_
         for batch in batches:
             names, texts = batch.column("doc_id").to_pylist(), batch.column("text")
             for chunk in wb.chunks(texts):
-                encoded = _ENCODERS[key].encode(texts.slice(chunk.first, chunk.last - chunk.first).to_pylist())
+                encoded = map(_ENCODERS[key].encode, texts.slice(chunk.first, chunk.last - chunk.first).to_pylist())
                 for name, ids in zip(names[chunk.first:chunk.last], encoded):
                     docs.append(name)
                     held.append(ids + end)
