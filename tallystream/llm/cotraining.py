@@ -110,8 +110,10 @@ class Logistic:
 
 def _evidence(tokens: list[np.ndarray], y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token the number of good and of rejected documents that hold it."""
-    count = lambda wanted: np.bincount(np.concatenate([np.zeros(0, np.int64), *(np.unique(t) for t, good in zip(tokens, y) if good == wanted)]), minlength=1 << TOKEN_BITS)
-    return count(1), count(0)
+    counts = np.zeros((2, 1 << TOKEN_BITS), dtype=np.int32)
+    for t, good in zip(tokens, y):
+        counts[int(good)][np.unique(t)] += 1
+    return counts[1], counts[0]
 
 
 def _weights(good: np.ndarray, bad: np.ndarray, n_good: int, n_bad: int) -> np.ndarray:
@@ -142,8 +144,9 @@ class ContentView:
         self.model = Logistic(x, y)
 
     def summary(self, tokens: list[np.ndarray], weights: np.ndarray | None = None) -> np.ndarray:
-        texts = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
-        return _summary(self.weights if weights is None else weights, np.concatenate([np.zeros(0, np.int64), *tokens]), texts, len(tokens))
+        weights = self.weights if weights is None else weights
+        own = (weights[t] for t in tokens)  # one document at a time: together they would fill the driver
+        return np.array([(w.max(), w.mean(dtype=np.float64)) if len(w) else (0, 0) for w in own], dtype=np.float64).reshape(-1, 2)
 
     def logit(self, tokens: list[np.ndarray]) -> np.ndarray:
         return self.model.logit(self.summary(tokens))
@@ -205,7 +208,7 @@ def classify(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> D
     known = rows.column("label").to_numpy()
     if len(np.unique(known[known >= 0])) < 2:
         return docs.select("doc_id", F.lit(1.0).alias("score"), F.lit(True).alias("kept"))
-    tokens = [np.asarray(t.values.to_numpy(), dtype=np.int64) for t in rows.column("tokens")]
+    tokens = [t.values.to_numpy() for t in rows.column("tokens")]  # views, not copies
     shared = spark.sparkContext.broadcast(Views(tokens, np.array(rows.column("metadata").to_pylist()), known))
 
     def run(batches):
