@@ -9,11 +9,14 @@ Both are fitted on the labelled sample.  In each round, either view labels the u
 that it is sure of, for the other view to learn from.  At the end the views are calibrated on labelled
 documents set aside, and one combined score is computed for every document.
 
-Samples are bounded by parameters; scoring reads every whole text.
+Samples are bounded by parameters, and one task learns from them; only the finished model passes
+through the driver.  Scoring reads every whole text.
 """
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -78,9 +81,9 @@ def _features(batches):
             tokens, texts, layout = read_chunk(chunk)
             order, ends = np.argsort(texts, kind="stable"), np.cumsum(np.bincount(texts, minlength=len(layout)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label").slice(chunk.first, len(layout)),
+                [batch.column("doc_id").slice(chunk.first, len(layout)), batch.column("label").slice(chunk.first, len(layout)),
                  pa.array(np.split(tokens[order].astype(np.int32), ends[:-1]), pa.list_(pa.int32())),
-                 pa.array(list(np.hstack([layout, groups[chunk.first:chunk.last]])), pa.list_(pa.float64()))], ["label", "tokens", "metadata"])
+                 pa.array(list(np.hstack([layout, groups[chunk.first:chunk.last]])), pa.list_(pa.float64()))], ["doc_id", "label", "tokens", "metadata"])
 
 
 class Logistic:
@@ -145,7 +148,7 @@ class ContentView:
 
     def summary(self, tokens: list[np.ndarray], weights: np.ndarray | None = None) -> np.ndarray:
         weights = self.weights if weights is None else weights
-        own = (weights[t] for t in tokens)  # one document at a time: together they would fill the driver
+        own = (weights[t] for t in tokens)  # one document at a time, to hold no second copy of the sample
         return np.array([(w.max(), w.mean(dtype=np.float64)) if len(w) else (0, 0) for w in own], dtype=np.float64).reshape(-1, 2)
 
     def logit(self, tokens: list[np.ndarray]) -> np.ndarray:
@@ -185,6 +188,16 @@ class Views:
         return self.combined.probability(np.stack([content, self.layout.logit(np.hstack([layout, groups]))], axis=1))
 
 
+def _learn(batches):
+    """The trained views as one row, or none if the labelled sample is all of one kind."""
+    parts = [b for b in batches if b.num_rows]
+    known = np.concatenate([np.zeros(0, np.int64), *(b.column("label").to_numpy() for b in parts)])
+    if len(np.unique(known[known >= 0])) == 2:
+        tokens = [t.values.to_numpy() for b in parts for t in b.column("tokens")]  # views, not copies
+        metadata = np.concatenate([b.column("metadata").flatten().to_numpy().reshape(b.num_rows, -1) for b in parts])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(Views(tokens, metadata, known))])], ["model"])
+
+
 def classify(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``(doc_id, score, kept)`` for every row of ``documents(doc_id, text, lang, source)``.
 
@@ -204,12 +217,12 @@ def classify(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> D
     chosen = ids.where("label is not null").orderBy(order).limit(sample).union(
         ids.where("label is null").orderBy(order).limit(sample).select("doc_id", F.lit(-1)))
     # The sample is bounded by its parameter, so it can be sent to every task.
-    rows = docs.join(F.broadcast(chosen), "doc_id").mapInArrow(_features, "label int, tokens array<int>, metadata array<double>").toArrow()
-    known = rows.column("label").to_numpy()
-    if len(np.unique(known[known >= 0])) < 2:
+    features = docs.join(F.broadcast(chosen), "doc_id").mapInArrow(_features, "doc_id long, label int, tokens array<int>, metadata array<double>")
+    model = (features.repartition(1).sortWithinPartitions(order, "tokens").select("label", "tokens", "metadata")
+             .mapInArrow(_learn, "model binary").first())
+    if model is None:
         return docs.select("doc_id", F.lit(1.0).alias("score"), F.lit(True).alias("kept"))
-    tokens = [t.values.to_numpy() for t in rows.column("tokens")]  # views, not copies
-    shared = spark.sparkContext.broadcast(Views(tokens, np.array(rows.column("metadata").to_pylist()), known))
+    shared = spark.sparkContext.broadcast(pickle.loads(model.model))
 
     def run(batches):
         for batch in batches:
