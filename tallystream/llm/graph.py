@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from tallystream.session import checkpoint_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, with its lineage cut."""
+    """``df`` computed once and kept in the shared checkpoint folder, with its lineage cut.
+
+    What was shuffled for it is removed from the executors' disks at once.  Otherwise
+    it would stay until the driver happens to collect its garbage, and jobs of many steps fill the disks.
+    """
+    conf = df.sparkSession.conf
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # a new plan, which takes up the setting
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def components(edges: DataFrame) -> DataFrame:
