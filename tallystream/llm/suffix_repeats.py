@@ -48,7 +48,7 @@ def _binary(lengths: np.ndarray, data: np.ndarray) -> pa.Array:
 
 
 def _suffix_runs(window: int):
-    """Rows of neighbouring suffixes that share a prefix; ``labels`` has four hash bytes of each window."""
+    """Rows of neighbouring suffixes that share a prefix; ``labels`` has the whole hash of each window."""
     def run(batches):
         for batch in batches:
             keys = batch.column("row_key").to_numpy()
@@ -73,14 +73,14 @@ def _suffix_runs(window: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams[anchor[first]].view(np.int64)), pa.array(keys[chunk.first + owner]),
                      pa.array((first - words.bounds[owner]).astype(np.int32)),
-                     _binary(np.diff(np.append(begin, len(inside))) * 4, labels[inside].astype("<u4"))],
+                     _binary(np.diff(np.append(begin, len(inside))) * 8, labels[inside].astype("<u8"))],
                     ["prefix", "row_key", "first", "labels"])
     return run
 
 
 def _suffixes(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
     """Prefix, row, first word and label of every suffix in some rows."""
-    labels = [np.frombuffer(x, dtype="<u4") for x in batch.column("labels").to_pylist()]
+    labels = [np.frombuffer(x, dtype="<u8") for x in batch.column("labels").to_pylist()]
     counts = np.array([len(x) for x in labels])
     step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     column = lambda name: np.repeat(batch.column(name).to_numpy(), counts)
@@ -90,11 +90,10 @@ def _suffixes(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
 def _deep_nodes(window: int):
     """``(row_key, first, last)`` of words under repeated windows; each prefix's rows follow each other."""
     def build(table: pa.Table) -> pa.RecordBatch:
-        prefix, row, first, label = _suffixes(table)
-        node = wb.mix(prefix.view(np.uint64) + label * np.uint64(0x9E3779B97F4A7C15))
-        order = np.argsort(node)
-        same = node[order][1:] == node[order][:-1]
-        deep = np.zeros(len(node), dtype=bool)
+        _, row, first, label = _suffixes(table)  # equal windows have equal prefixes
+        order = np.argsort(label)
+        same = label[order][1:] == label[order][:-1]
+        deep = np.zeros(len(label), dtype=bool)
         deep[order[1:][same]] = deep[order[:-1][same]] = True
         row, first = row[deep], first[deep]
         # Neighbouring windows become one stretch.
@@ -123,7 +122,7 @@ def _single(batches):
     for batch in batches:
         if batch.num_rows:
             prefix, row, first, label = _suffixes(batch)
-            yield pa.RecordBatch.from_arrays([pa.array(prefix), pa.array(row), pa.array(first.astype(np.int32)), pa.array(label.astype(np.int64))],
+            yield pa.RecordBatch.from_arrays([pa.array(prefix), pa.array(row), pa.array(first.astype(np.int32)), pa.array(label.view(np.int64))],
                                              ["prefix", "row_key", "first", "label"])
 
 

@@ -69,6 +69,16 @@ def test_repeated_passages(documents, texts, monkeypatch, large_group):
         assert (got[i].n_words, got[i].n_removed, got[i].text) == (len(ws), len(gone), " ".join(w for k, w in enumerate(ws) if k not in gone))
 
 
+@pytest.mark.parametrize("large_group", [20_000, 1])
+def test_passages_with_similar_hashes(spark, monkeypatch, large_group):
+    """Two made-up passages that differ in the last word; half of the bits of their hashes are equal."""
+    monkeypatch.setattr(suffix_repeats, "LARGE_GROUP", large_group)
+    head = " ".join(f"w{i}" for i in range(34))
+    rows = [(1, f"{head} x8889"), (2, f"{head} x154420")]
+    got = by_id(suffix_repeats.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: (r.n_removed, r.text) for i, r in got.items()} == {i: (0, t) for i, t in rows}
+
+
 def test_shared_lines(documents, texts):
     key = lambda line: small(line.strip(" \t\n\v\f\r"))
     holders = collections.defaultdict(set)
