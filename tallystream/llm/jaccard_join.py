@@ -207,7 +207,9 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     # only a link between two such documents can be missed in the short lists.
     subset = entries.groupBy("doc_id", "subset").agg(
         F.count_if(F.col("length") > LONG_LIST).alias("long"), F.first("n").alias("n"))
-    subset = subset.withColumn("spare", F.when(F.col("subset"), 0).otherwise(_spare_column(F.floor(percent * F.col("n") / 100), percent)))
+    # Linked short sets may have fewer shingles in common than were entered to spare.
+    subset = subset.withColumn("spare", F.when(F.col("subset"), 0).otherwise(F.least(
+        _spare_column(F.floor(percent * F.col("n") / 100), percent), F.ceil(percent * F.col("n") / 100) - 1)))
     entries = saved(entries.join(subset.drop("n"), ["doc_id", "subset"]).withColumn("common", F.col("long") > F.col("spare")))
 
     def side(name: str) -> DataFrame:

@@ -58,6 +58,14 @@ def test_groups_of_common_texts(spark):
     assert {i: r.component_id for i, r in got.items()} == group
 
 
+def test_groups_of_short_near_copies(spark, monkeypatch):
+    """Made-up texts of 24 words that differ in the last one, in a group of 2 and one of 40, all compared by single shingles."""
+    monkeypatch.setattr(jaccard_join, "choose_boundary", lambda sizes, percent: 0)
+    rows = [(i, " ".join([f"{'a' if i < 2 else 'b'}{k}" for k in range(23)] + [f"x{i}"])) for i in range(42)]
+    got = by_id(jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r.component_id for i, r in got.items()} == {i: 0 if i < 2 else 2 for i, _ in rows}
+
+
 @pytest.mark.parametrize("large_group", [20_000, 3])
 def test_repeated_passages(documents, texts, monkeypatch, large_group):
     monkeypatch.setattr(suffix_repeats, "LARGE_GROUP", large_group)
