@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm import benchmark_match, bpe_backtrack, context_tree, cotraining, jaccard_join, license_align, line_runs, quality_ledger, suffix_repeats, token_planes
+from tallystream.llm import (benchmark_match, bpe_backtrack, context_tree, cotraining, infill, jaccard_join, license_align, line_runs,
+                             quality_ledger, sorted_lists, suffix_repeats, token_planes)
 from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
 
@@ -81,3 +82,16 @@ def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     best = F.array_max(F.transform("notices", lambda n: F.struct(n["coverage"], n["licence"])))
     return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), best["licence"].alias("licence"),
                         best["coverage"].alias("coverage"), "notices")
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth embedding."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return sorted_lists.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def infill_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document is cut to have its middle filled in, and digests of the example and of the text restored from it."""
+    made = infill.restore(infill.fill_in_middle(read_table(spark, sf_dir, "documents")))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"))
