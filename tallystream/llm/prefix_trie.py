@@ -24,7 +24,7 @@ from tallystream.operators.ordered import running_aggregate
 from tallystream.session import ship_package
 
 STRETCH = 4096  # turns of one conversation that one task adds up
-SHORT_LIST = 1 << 17  # arcs that one task ranks
+SHORT_LIST = 1 << 14  # arcs that one task ranks
 ID_RANGE = 1 << 16  # conversation ids that one piece of text lists
 ROOT = "0.0"
 SUMS = ("steps", "leaves", "savings")
