@@ -29,7 +29,8 @@ from tallystream.session import ship_package
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # A space in or at the end of a longer run of white space, which doesn't begin a piece of its own.
 LONE_SPACE = re.compile(r"\s (?:\s|$)")
-KEPT_PIECES = 600_000  # encoded pieces that a task remembers
+KEPT_BYTES = 24 << 20  # memory that a task spends on each kind of remembered result
+ENTRY_BYTES = 200  # of a remembered result, beside its own characters
 
 
 def byte_of_character() -> dict[str, int]:
@@ -40,33 +41,59 @@ def byte_of_character() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """Results of a function for the arguments seen last; emptied when it is full."""
+    """Results of a function for the arguments seen last; emptied when they fill ``KEPT_BYTES``."""
 
     def __init__(self, function):
         super().__init__()
-        self.function = function
+        self.function, self.size = function, 0
 
     def __missing__(self, argument):
-        if len(self) >= KEPT_PIECES:
+        result = self.function(argument)
+        size = ENTRY_BYTES + 4 * len(argument) + len(result)
+        if size > KEPT_BYTES // 100:
+            return result
+        if self.size + size > KEPT_BYTES:
             self.clear()
-        result = self[argument] = self.function(argument)
+            self.size = 0
+        self.size += size
+        self[argument] = result
         return result
 
 
+def plain(token: str, of: dict[str, int] = byte_of_character()) -> bytes:
+    """The bytes for which a token of a vocabulary file stands."""
+    return bytes(of[c] for c in token)
+
+
+class OffsetTable:
+    """The bytes of all tokens in one string, with the place of each id's own."""
+
+    def __init__(self, text: str):
+        file = json.loads(text)
+        tokens = {i: plain(t) for t, i in file["model"]["vocab"].items()} | {t["id"]: t["content"].encode() for t in file["added_tokens"]}
+        parts = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.bytes = np.frombuffer(b"".join(parts), dtype=np.uint8)
+        self.lengths = np.array([len(p) for p in parts])
+        self.offsets = np.cumsum(self.lengths) - self.lengths
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        places = np.repeat(self.offsets[ids] - np.cumsum(lengths) + lengths, lengths)
+        return self.bytes[places + np.arange(len(places))].tobytes()
+
+
 class Vocabulary:
-    """Token tables of one vocabulary, and the ids of pieces seen before."""
+    """Merges and token finder of one vocabulary, and the ids of pieces seen before."""
 
     def __init__(self, text: str):
         file = json.loads(text)
-        of = byte_of_character()
-        plain = lambda token: bytes(of[c] for c in token)
         ids = {plain(t): i for t, i in file["model"]["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
-        self.tokens = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in self.special.items()}
+        tokens = {i: t for t, i in ids.items()}
         self.rank, self.parts, self.merged = {}, {}, {}
         for rank, pair in enumerate(file["model"]["merges"]):
             left, right = (ids[plain(t)] for t in (pair.split(" ") if isinstance(pair, str) else pair))
-            whole = ids[self.tokens[left] + self.tokens[right]]
+            whole = ids[tokens[left] + tokens[right]]
             if whole not in self.parts:
                 self.rank[whole], self.parts[whole], self.merged[left, right] = rank, (left, right), whole
         self.automaton = ahocorasick.Automaton()
@@ -74,15 +101,11 @@ class Vocabulary:
             self.automaton.add_word(token.decode("latin-1"), i)
         self.automaton.make_automaton()
         self.shorter = {i: next((ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ids), None) for t, i in ids.items()}
-        self.length_of = {i: len(t) for i, t in self.tokens.items()}
+        self.length_of = {i: len(t) for i, t in tokens.items()}
         self.pieces = Remembered(lambda piece: self.encode_piece(piece.encode()))
         self.after_space = Remembered(lambda word: self._pieces(" " + word))
         self.compatible: dict[tuple[int, int], bool] = {}
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        lengths = [len(self.tokens.get(i, b"")) for i in range(max(self.tokens) + 1)]
-        self.offsets = np.cumsum([0, *lengths])
-        self.lengths = np.array(lengths)
-        self.bytes = np.frombuffer(b"".join(self.tokens.get(i, b"") for i in range(len(lengths))), dtype=np.uint8)
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging by rank leaves these two tokens side by side.
@@ -108,6 +131,8 @@ class Vocabulary:
                 undone, a = rank_a, self.parts[a][1]
             else:  # of equal rank, the pair further left is merged first
                 undone, b = rank_b + 1, self.parts[b][0]
+        if len(self.compatible) * ENTRY_BYTES > KEPT_BYTES:
+            self.compatible.clear()
         self.compatible[left, right] = apart
         return apart
 
@@ -154,12 +179,6 @@ class Vocabulary:
         first, *rest = text.split(" ")
         return self._pieces(first) + b"".join(map(self.after_space.__getitem__, rest))
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        lengths = self.lengths[ids]
-        ends = np.cumsum(lengths)
-        places = np.repeat(self.offsets[ids] - ends + lengths, lengths)
-        return self.bytes[places + np.arange(len(places))].tobytes()
-
 
 _LOADED: dict[int, Vocabulary] = {}
 
@@ -200,15 +219,15 @@ def encode_texts(documents: DataFrame, vocabulary_file: str) -> DataFrame:
 
 
 def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
-    """``encoded(doc_id, ids)`` with ``text``; bytes that are not UTF-8 become U+FFFD."""
+    """``encoded(doc_id, ids)`` with ``text``; bytes that are not UTF-8 become U+FFFD, and null ids an empty text."""
     spark = encoded.sparkSession
     ship_package(spark)
     with open(vocabulary_file, encoding="utf-8") as f:
-        shared = spark.sparkContext.broadcast(f.read())
+        shared = spark.sparkContext.broadcast(OffsetTable(f.read()))
 
     def run(batches):
-        words = _vocabulary(shared)
+        table = shared.value
         for batch in batches:
-            texts = [words.decode(np.frombuffer(i or b"", dtype="<u4")).decode("utf-8", "replace") for i in batch.column("ids").to_pylist()]
+            texts = [table.decode(np.frombuffer(i or b"", dtype="<u4")).decode("utf-8", "replace") for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
