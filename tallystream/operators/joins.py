@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.text import split_words
+from tallystream.operators.ordered import running_aggregate
 
 
 def per_batch_join(left: DataFrame, right: DataFrame, batch_col: str,
@@ -70,3 +71,25 @@ def lookup_sums(requests: DataFrame, totals: DataFrame, id_col: str = "request_i
             .groupBy(id_col).agg(F.sum(F.col("__n") * F.col("__v")).alias("__s")))
     return (requests.select(id_col).join(hits, id_col, "left")
             .select(id_col, F.coalesce(F.col("__s"), F.lit(0)).cast("bigint").alias(out_col)))
+
+
+def lookup_sums_as_of(requests: DataFrame, deltas: DataFrame, id_col: str = "request_id",
+                      args_col: str = "args", time_col: str = "requested_at") -> DataFrame:
+    """Answer each request with the totals of its words as they stood when it came in.
+
+    ``deltas(word, count, committed_at)`` says what was added to each word's total, and when.  A
+    request sees what was committed at or before its own time.  Changes and requests
+    of a word are put in order of time, and a running sum over the changes gives each request its total.
+    The order is cut into ranges of time, so a word that changes or is asked for very often is spread over many tasks.
+    Returns ``id_col`` and ``sum``, which is 0 for a request without words or hits.
+    """
+    asked = (requests.select(id_col, F.unix_micros(time_col).alias("at"), F.explode(split_words(args_col)).alias("word"))
+             .groupBy(id_col, "at", "word").agg(F.count(F.lit(1)).alias("times")))
+    changes = (deltas.join(asked.select("word").distinct(), "word", "left_semi")
+               .groupBy("word", F.unix_micros("committed_at").alias("at")).agg(F.sum("count").alias("change")))
+    # Changes sort before requests of the same time.
+    both = (changes.withColumn("is_request", F.lit(0))
+            .unionByName(asked.withColumns({"is_request": F.lit(1), "change": F.lit(0).cast("bigint")}), allowMissingColumns=True))
+    totals = running_aggregate(both, ["word"], ["at", "is_request"], "at", how="sum", value_col="change", out_col="total")
+    sums = (totals.where("is_request = 1").groupBy(id_col).agg(F.sum(F.col("times") * F.col("total")).alias("sum")))
+    return requests.select(id_col).join(sums, id_col, "left").select(id_col, F.coalesce("sum", F.lit(0)).cast("bigint").alias("sum"))

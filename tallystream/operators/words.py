@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.functions.text import split_words
+from tallystream.operators.ordered import running_aggregate
 
 
 def word_occurrences(df: DataFrame, text_col: str, keep: Sequence[str] = (),
@@ -40,6 +41,16 @@ def latest_attempts(batches: DataFrame, batch_col: str = "txid",
     return batches.join(last, [batch_col, attempt_col], "left_semi")
 
 
+def commit_times(batches: DataFrame, batch_col: str = "txid", time_col: str = "emitted_at") -> DataFrame:
+    """``(batch, committed_at)``: when each batch is complete, and all batches before it as well.
+
+    Batches commit whole and in order: at the time of their last row, but never before an earlier batch.
+    """
+    ends = batches.groupBy(batch_col).agg(F.max(F.unix_micros(time_col)).alias("last")).withColumn("all", F.lit(0))
+    running = running_aggregate(ends, ["all"], [batch_col], batch_col, how="max", value_col="last", out_col="committed")
+    return running.select(batch_col, F.timestamp_micros("committed").alias("committed_at"))
+
+
 def top_k(totals: DataFrame, k: int, count_col: str = "count", key_col: str = "word") -> DataFrame:
     """The ``k`` largest totals ranked by count descending, ties by key ascending.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystream.operators import delivery as dv
+from tallystream.operators.retries import run_retry_rounds
 from tallystream.operators.rows import keep_where
+from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
 
 
@@ -33,6 +35,12 @@ def delivery_attempt_audit(spark: SparkSession, base: str) -> DataFrame:
     return dv.attempt_audit(*_inputs(spark, base))
 
 
+def delivery_retry_rounds(spark: SparkSession, base: str) -> DataFrame:
+    """What each round of retries did with each message it took, until all are delivered, dead or unreported."""
+    rows = run_retry_rounds(*_inputs(spark, base), scratch_path(spark, "retry-rounds"))
+    return rows.select("round", "msg_id", "payload", "status", "failures", "due_at")
+
+
 def reordered_field_filter(spark: SparkSession, base: str) -> DataFrame:
     """Second failures: rows whose (ok, attempt), in that order, are (false, 2)."""
     a = read_table(spark, base, "delivery_attempts")
@@ -98,3 +106,19 @@ SELECT m.msg_id, coalesce(s.n_fail, 0)::INTEGER AS failures,
 FROM delivery_messages m LEFT JOIN s USING (msg_id) LEFT JOIN lastfail l USING (msg_id)
 WHERE s.settle IS NULL
 """
+
+DELIVERY_RETRY_ROUNDS_SQL = """
+WITH outcome AS (SELECT msg_id, attempt AS round, bool_or(ok) AS ok, max(reported_at) AS reported_at
+                 FROM delivery_attempts SEMI JOIN delivery_messages USING (msg_id) GROUP BY ALL),
+  tried AS (SELECT r.round, m.*, o.ok, o.reported_at
+            FROM (SELECT DISTINCT round FROM outcome) r CROSS JOIN delivery_messages m LEFT JOIN outcome o USING (round, msg_id)),
+  counted AS (SELECT *, count(*) FILTER (WHERE ok) OVER so_far AS successes,
+                     (count(*) FILTER (WHERE NOT ok) OVER so_far)::INTEGER AS failures,
+                     max(CASE WHEN NOT ok THEN {'round': round, 'at': reported_at} END) OVER so_far AS failed
+              FROM tried WINDOW so_far AS (PARTITION BY msg_id ORDER BY round)),
+  judged AS (SELECT *, CASE WHEN successes > 0 THEN 'delivered' WHEN failures >= 2 THEN 'dead' ELSE 'pending' END AS status FROM counted)
+SELECT round, msg_id, payload, status, failures,
+       CASE WHEN status = 'pending' THEN coalesce(failed.at + INTERVAL 1 SECOND, enqueued_at) END AS due_at
+FROM (SELECT *, lag(status) OVER (PARTITION BY msg_id ORDER BY round) AS before FROM judged)
+WHERE before IS NULL OR before = 'pending'
+"""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.functions.text import word_count_of
-from tallystream.operators.joins import lookup_sums
+from tallystream.operators.joins import lookup_sums, lookup_sums_as_of
 from tallystream.operators.ordered import running_aggregate
 from tallystream.operators.rows import hash_sample, tap_lines
-from tallystream.operators.words import count_words, latest_attempts, top_k, word_occurrences
+from tallystream.operators.words import commit_times, count_words, latest_attempts, top_k, word_occurrences
 from tallystream.sources.tables import read_table
 
 # The word split in DuckDB SQL, used by the ``*_SQL`` statements below.
@@ -80,6 +80,25 @@ GROUP BY r.request_id
 """
 
 
+def request_time_lookup_sums(spark: SparkSession, base: str) -> DataFrame:
+    """Each lookup request answered with the word totals as they stood when it came in, while batches were still being committed."""
+    counted = latest_attempts(read_table(spark, base, "sentence_batches"))
+    deltas = count_words(counted, "sentence", by=["txid"]).join(commit_times(counted), "txid")
+    return lookup_sums_as_of(read_table(spark, base, "lookup_requests"), deltas)
+
+
+REQUEST_TIME_LOOKUP_SUMS_SQL = f"""
+WITH counted AS (SELECT * FROM sentence_batches SEMI JOIN (SELECT txid, max(attempt) AS attempt FROM sentence_batches GROUP BY txid) USING (txid, attempt)),
+  committed AS (SELECT txid, max(max(emitted_at)) OVER (ORDER BY txid) AS committed_at FROM counted GROUP BY txid),
+  added AS (SELECT word, committed_at, count(*) AS n
+            FROM (SELECT txid, unnest({_WORDS.format(t='sentence')}) AS word FROM counted) JOIN committed USING (txid) GROUP BY ALL),
+  asked AS (SELECT request_id, requested_at, unnest({_WORDS.format(t='args')}) AS word FROM lookup_requests)
+SELECT r.request_id, coalesce(sum(d.n), 0)::BIGINT AS sum
+FROM lookup_requests r LEFT JOIN asked a USING (request_id) LEFT JOIN added d ON d.word = a.word AND d.committed_at <= a.requested_at
+GROUP BY r.request_id
+"""
+
+
 def benchmark_lookup_sums(spark: SparkSession, base: str) -> DataFrame:
     """Each benchmark text as a lookup request against the document word counts."""
     return lookup_sums(read_table(spark, base, "benchmark"), document_word_counts(spark, base),

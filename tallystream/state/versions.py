@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,11 +51,12 @@ class VersionedTable:
     def has(self, version: int) -> bool:
         return bool(self._complete_attempts(version))
 
-    def read(self, version: int) -> DataFrame:
+    def read(self, version: int, schema: str | None = None) -> DataFrame:
         attempts = self._complete_attempts(version)
         if not attempts:
             raise FileNotFoundError(f"no complete version {version} under {self.root}")
-        return self.spark.read.parquet(attempts[0])
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(attempts[0])
 
     def read_all(self) -> DataFrame | None:
         """The union of one complete attempt of every version (for append-style outputs)."""
@@ -64,8 +66,8 @@ class VersionedTable:
         return self.spark.read.parquet(*paths)
 
     def commit(self, df: DataFrame, version: int, meta: dict | None = None,
-               publish: bool = False) -> str:
-        """Write ``df`` as a complete attempt of ``version``; returns its folder.
+               publish: bool = False, partition_by: Sequence[str] = ()) -> str:
+        """Write ``df`` as a complete attempt of ``version``, parted by ``partition_by``; returns its folder.
 
         With ``publish`` the attempt is written under ``_incoming`` and moved
         into place once complete, so a reader listing the folder (such as a
@@ -77,10 +79,10 @@ class VersionedTable:
             write_small_file(self.spark, path + ".meta", json.dumps(meta))
         if publish:
             incoming = f"{self.root}/_incoming/{name}"
-            df.write.parquet(incoming)
+            df.write.partitionBy(*partition_by).parquet(incoming)
             rename_path(self.spark, incoming, path)
         else:
-            df.write.parquet(path)
+            df.write.partitionBy(*partition_by).parquet(path)
         return path
 
     def meta(self, version: int) -> dict:
