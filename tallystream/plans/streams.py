@@ -25,7 +25,7 @@ REPLAY_FILE_BYTES = 64 << 20
 STATE_LAYOUT = 2
 
 
-def _home(spark: SparkSession, name: str, base: str, tables: tuple[str, ...]) -> str:
+def home_folder(spark: SparkSession, name: str, base: str, tables: tuple[str, ...]) -> str:
     ident = ";".join(f"{t}={path_identity(spark, table_path(base, t))}" for t in tables)
     key = digest(f"{os.path.abspath(base)}|{ident}|{REPLAY_BATCHES}")
     return stable_path(spark, "streams", f"layout-{STATE_LAYOUT}", name, key)
@@ -41,11 +41,11 @@ def _replay(spark: SparkSession, base: str, table: str, order_cols: list[str], h
     return stage_table_stream(spark, read_table(spark, base, table), order_cols, files * REPLAY_BATCHES, f"{home}/input", files, range_cols)
 
 
-def _sentence_stream(spark: SparkSession, base: str, home: str) -> DataFrame:
+def sentence_stream(spark: SparkSession, base: str, home: str) -> DataFrame:
     return _replay(spark, base, "sentence_batches", ["txid", "attempt", "seq"], home, ["txid"])
 
 
-def _topic_stream(spark: SparkSession, base: str, home: str) -> DataFrame:
+def topic_stream(spark: SparkSession, base: str, home: str) -> DataFrame:
     return _replay(spark, base, "topic_records", ["partition", "offset"], home)
 
 
@@ -57,8 +57,8 @@ def word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     those deltas in a native streaming aggregation, whose state is the
     keyed table of totals.
     """
-    home = _home(spark, "word_totals_stream", base, ("sentence_batches",))
-    q = jobs.run_last_attempt_deltas(_sentence_stream(spark, base, home), f"{home}/deltas",
+    home = home_folder(spark, "word_totals_stream", base, ("sentence_batches",))
+    q = jobs.run_last_attempt_deltas(sentence_stream(spark, base, home), f"{home}/deltas",
                                      f"{home}/checkpoint-deltas")
     q.awaitTermination()
     q = jobs.run_delta_totals(spark, f"{home}/deltas", f"{home}/checkpoint-totals")
@@ -68,8 +68,8 @@ def word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def running_word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per-occurrence running counts produced by a stream that saves per-word totals."""
-    home = _home(spark, "running_word_count_stream", base, ("sentence_batches",))
-    q = jobs.run_running_count(_sentence_stream(spark, base, home), f"{home}/state",
+    home = home_folder(spark, "running_word_count_stream", base, ("sentence_batches",))
+    q = jobs.run_running_count(sentence_stream(spark, base, home), f"{home}/state",
                                f"{home}/checkpoint")
     q.awaitTermination()
     return jobs.running_counts_output(spark, f"{home}/state").select(
@@ -82,24 +82,24 @@ def topic_word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     The totals are the state of the stream's aggregation, read back from the
     checkpoint.
     """
-    home = _home(spark, "topic_word_totals_stream", base, ("topic_records",))
-    q = jobs.run_topic_word_totals(_topic_stream(spark, base, home), f"{home}/checkpoint")
+    home = home_folder(spark, "topic_word_totals_stream", base, ("topic_records",))
+    q = jobs.run_topic_word_totals(topic_stream(spark, base, home), f"{home}/checkpoint")
     q.awaitTermination()
     return jobs.totals_from_state(spark, f"{home}/checkpoint")
 
 
 def topic_reformat_stream(spark: SparkSession, base: str) -> DataFrame:
     """The reformat job run as a stream with saved progress; the file sink's rows."""
-    home = _home(spark, "topic_reformat_stream", base, ("topic_records",))
-    q = jobs.run_topic_reformat(_topic_stream(spark, base, home), f"{home}/out", f"{home}/checkpoint")
+    home = home_folder(spark, "topic_reformat_stream", base, ("topic_records",))
+    q = jobs.run_topic_reformat(topic_stream(spark, base, home), f"{home}/out", f"{home}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{home}/out").select("src_partition", "src_offset", "topic", "key", "value")
 
 
 def transactional_hash_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     """The transactional fold into the saved store run as a stream of batches."""
-    home = _home(spark, "transactional_hash_totals_stream", base, ("sentence_batches", "hash_state"))
-    q = jobs.run_state_fold(_sentence_stream(spark, base, home), "transactional", f"{home}/state",
+    home = home_folder(spark, "transactional_hash_totals_stream", base, ("sentence_batches", "hash_state"))
+    q = jobs.run_state_fold(sentence_stream(spark, base, home), "transactional", f"{home}/state",
                             f"{home}/checkpoint", initial_state=read_table(spark, base, "hash_state"))
     q.awaitTermination()
     return jobs.read_state(spark, f"{home}/state").select("store", "field", "value", "txid")
@@ -113,8 +113,8 @@ def opaque_hash_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     Replays that differ from the first attempt still end with the last
     attempt's counts; equal to the table form of the opaque fold.
     """
-    home = _home(spark, "opaque_hash_totals_stream", base, ("sentence_batches", "hash_state"))
-    q = jobs.run_state_fold(_sentence_stream(spark, base, home), "opaque", f"{home}/state",
+    home = home_folder(spark, "opaque_hash_totals_stream", base, ("sentence_batches", "hash_state"))
+    q = jobs.run_state_fold(sentence_stream(spark, base, home), "opaque", f"{home}/state",
                             f"{home}/checkpoint", initial_state=read_table(spark, base, "hash_state"))
     q.awaitTermination()
     return jobs.read_state(spark, f"{home}/state").select("store", "field", "value", "prev", "txid")

@@ -61,3 +61,14 @@ def test_versions_only_grow_and_unfinished_commits_stay_unseen(spark, monkeypatc
     with pytest.raises(RuntimeError):
         table.commit(5, spark.createDataFrame([("a", 1, 2)], SCHEMA))
     assert table.versions() == [4] and rows(table.read()) == {("a", 1): 1}
+
+
+def test_rows_that_are_not_kept_leave_the_table(spark):
+    table = new_table(spark, fan_out=2)
+    table.commit(1, spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], SCHEMA))
+    table.commit(2, spark.createDataFrame([("c", 1, 2), ("d", 3, 2)], SCHEMA), keep="part > 1")
+    assert rows(table.read()) == {("b", 2): 1, ("d", 3): 2}
+    assert rows(table.read(1)) == {("a", 1): 1, ("b", 2): 1}
+    merged = table._describe(2)["runs"][0]["name"]
+    assert {r.part for r in spark.read.parquet(f"{table.root}/runs/{merged}").collect()} == {2, 3}
+    assert rows(table.read(only=spark.createDataFrame([("b",)], "word string"))) == {("b", 2): 1}
