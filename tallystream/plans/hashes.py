@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.codec import state_to_json
 from tallystream.operators.joins import lookup_sums, request_words
+from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
 from tallystream.state import hash_store as hs
+from tallystream.state.delta_table import DeltaTable
 
 
 def _inputs(spark: SparkSession, base: str):
@@ -42,7 +44,6 @@ def hash_totals_restart(spark: SparkSession, base: str, stop_txid: int | None =
     stop batch defaults to the median txid.
     """
     from tallystream.state.versions import VersionedTable
-    from tallystream.session import scratch_path
     state, batches = _inputs(spark, base)
     if stop_txid is None:
         stop_txid = batches.select(F.percentile_approx("txid", 0.5)).first()[0]
@@ -156,3 +157,25 @@ SELECT store, field, value, prev, txid FROM hash_state WHERE store <> 'wc'
 TRANSACTIONAL_HASH_TOTALS_STREAM_SQL = f"""
 SELECT store, field, value, txid FROM ({TRANSACTIONAL_HASH_TOTALS_SQL})
 """
+
+
+def hash_state_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each counter of store ``wc``: the saved one, and one for each batch that changed it."""
+    state, batches = _inputs(spark, base)
+    history = DeltaTable(spark, scratch_path(spark, "hash-versions"), hs.VERSION_SCHEMA, ["field", "version"])
+    saved = state.where("store = 'wc'").select("field", F.lit(0).cast("bigint").alias("version"), "value", "txid").distinct()
+    history.commit(0, saved)
+    hs.append_versions(history, hs.attempt_deltas(batches), 1)
+    return history.read()
+
+
+HASH_STATE_VERSIONS_SQL = f"""
+WITH w AS (SELECT txid, attempt, unnest({_WORDS.format(t='sentence')}) AS field FROM sentence_batches),
+  d AS (SELECT txid, attempt, field, count(*) AS delta FROM w GROUP BY ALL),
+  f AS (SELECT field, txid, arg_min(delta, attempt) AS delta, txid = min(txid) OVER (PARTITION BY field) AS is_first FROM d GROUP BY field, txid),
+  st AS (SELECT DISTINCT field, value, txid FROM hash_state WHERE store = 'wc'),
+  c AS (SELECT f.*, coalesce(st.value, 0) AS value FROM f LEFT JOIN st USING (field) WHERE NOT coalesce(is_first AND st.txid = f.txid, false))
+SELECT field, 0::BIGINT AS version, value, txid FROM st
+UNION ALL
+SELECT field, row_number() OVER so_far, (value + sum(delta) OVER so_far)::BIGINT, txid FROM c WINDOW so_far AS (PARTITION BY field ORDER BY txid)
+"""

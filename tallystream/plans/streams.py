@@ -22,7 +22,7 @@ from tallystream.streaming import jobs
 REPLAY_BATCHES = 4
 REPLAY_FILE_BYTES = 64 << 20
 # Layout of the saved state and replayed input; a change starts new folders.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def home_folder(spark: SparkSession, name: str, base: str, tables: tuple[str, ...]) -> str:
@@ -38,7 +38,7 @@ def files_per_batch(table_size: int) -> int:
 
 def _replay(spark: SparkSession, base: str, table: str, order_cols: list[str], home: str, range_cols: list[str] | None = None) -> DataFrame:
     files = files_per_batch(table_bytes(spark, table_path(base, table)))
-    return stage_table_stream(spark, read_table(spark, base, table), order_cols, files * REPLAY_BATCHES, f"{home}/input", files, range_cols)
+    return stage_table_stream(spark, read_table(spark, base, table), order_cols, files * REPLAY_BATCHES, f"{home}/input-{table}", files, range_cols)
 
 
 def sentence_stream(spark: SparkSession, base: str, home: str) -> DataFrame:
@@ -49,6 +49,10 @@ def topic_stream(spark: SparkSession, base: str, home: str) -> DataFrame:
     return _replay(spark, base, "topic_records", ["partition", "offset"], home)
 
 
+def cell_write_stream(spark: SparkSession, base: str, home: str) -> DataFrame:
+    return _replay(spark, base, "cell_writes", ["txid", "seq"], home, ["txid"])
+
+
 def word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     """Word totals kept in Spark's state store by a stream over the batched sentences.
 

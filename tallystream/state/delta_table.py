@@ -109,11 +109,12 @@ class DeltaTable:
 
 
 def run_keyed_changes(stream: DataFrame, table: DeltaTable, changes: Callable[[DataFrame], DataFrame], checkpoint: str,
-                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                      noted: Callable[[DataFrame], dict] = lambda batch: {}, available_now: bool = True,
+                      processing_time: str | None = None) -> StreamingQuery:
     """Commit ``changes(micro-batch)`` to ``table`` for each micro-batch of a stream, exactly once.
 
     A version is the number of its micro-batch plus one.  A micro-batch that Spark runs again because it was stopped before it
-    noted its end is recognised by its version and left alone.
+    noted its end is recognised by its version and left alone.  ``noted(micro-batch)`` may give further arguments of the commit.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         latest = table.latest()
@@ -121,7 +122,7 @@ def run_keyed_changes(stream: DataFrame, table: DeltaTable, changes: Callable[[D
             return
         rows = batch.persist()
         try:
-            table.commit(batch_id + 1, changes(rows))
+            table.commit(batch_id + 1, changes(rows), **noted(rows))
         finally:
             rows.unpersist()
 

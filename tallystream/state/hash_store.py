@@ -24,8 +24,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallystream.operators.ordered import running_aggregate
 from tallystream.operators.words import word_occurrences
+from tallystream.state.delta_table import DeltaTable
 
+VERSION_SCHEMA = "field STRING, version BIGINT, value BIGINT, txid BIGINT"
 STATE_COLUMNS = ("store", "field", "value", "prev", "txid")
 
 
@@ -94,6 +97,29 @@ def fold_transactional(state: DataFrame, deltas: DataFrame, store: str = "wc") -
     return _output(folded, rest, list(STATE_COLUMNS))
 
 
+def append_versions(history: DeltaTable, deltas: DataFrame, version: int) -> None:
+    """Fold later batches into a history under the transactional rule, adding a row for each version that a field commits.
+
+    ``history(VERSION_SCHEMA)`` keeps every version of a field: 0 for the value it was saved with, then one for each batch that
+    changed it.  All rows stay readable.  ``deltas`` are attempts as in :func:`attempt_deltas`; of one txid only the first attempt that
+    holds a field counts.  Versions are numbered by running sums over ranges of txids, so a field that nearly every batch changes is not one task.
+    """
+    last = history.read().groupBy("field").agg(F.max_by(F.struct("version", "value", "txid"), "version").alias("last")).select("field", "last.*")
+    changes = deltas.groupBy(F.col("word").alias("field"), "txid").agg(F.min_by("delta", "attempt").alias("delta"))
+    # A batch that was already applied is not applied again; only the first can be.
+    applied = changes.groupBy("field").agg(F.min("txid").alias("txid")).join(last.select("field", "txid"), ["field", "txid"])
+    changes = changes.join(applied, ["field", "txid"], "left_anti")
+    before = changes.agg(F.min("txid") - 1).first()[0]
+    if before is None:
+        return
+    start = last.join(changes.select("field").distinct(), "field", "left_semi").select(
+        "field", F.lit(before).cast("bigint").alias("txid"), F.col("value").alias("delta"), F.col("version").alias("step"), F.lit(False).alias("is_new"))
+    rows = start.unionByName(changes.withColumns({"step": F.lit(1).cast("bigint"), "is_new": F.lit(True)}))
+    for value, total in (("delta", "value"), ("step", "version")):
+        rows = running_aggregate(rows, ["field"], ["txid"], "txid", how="sum", value_col=value, out_col=total)
+    history.commit(version, rows.where("is_new"))
+
+
 def fold_opaque(state: DataFrame, deltas: DataFrame, attempts: DataFrame,
                 store: str = "wc") -> DataFrame:
     """Opaque rule: same txid recomputes from ``prev``; a new txid moves value to prev.
