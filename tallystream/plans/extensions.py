@@ -8,13 +8,21 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators import user
 from tallystream.operators.words import latest_attempts
-from tallystream.session import digest, scratch_path
+from tallystream.session import digest, full_path, scratch_path, table_bytes
 from tallystream.sources.tables import read_table, table_path
+from tallystream.state import kv_store
+from tallystream.state.delta_table import DeltaTable
+from tallystream.state.hash_store import attempt_deltas
+
+BUCKET_BYTES = 8 << 20  # of a table handed to an updater, in one bucket
 
 
 def java_split(text):
@@ -139,7 +147,8 @@ def custom_source_stream(spark: SparkSession, base: str, rows_per_batch: int | N
     per_batch = rows_per_batch or max(1, -(-total // 5))
     home = scratch_path(spark, "custom_source_stream", digest(os.path.abspath(base)))
     stream = (spark.readStream.format("phrase_pool_sentences")
-              .option("pool_path", table_path(base, "phrase_pool"))
+              .option("pool_path", full_path(spark, table_path(base, "phrase_pool")))
+              .option("position_path", full_path(spark, f"{home}/position"))
               .option("rows_per_batch", per_batch).option("total_rows", total).option("seed", seed)
               .load())
     q = (stream.writeStream.format("parquet").option("path", f"{home}/out")
@@ -152,78 +161,62 @@ def custom_source_stream(spark: SparkSession, base: str, rows_per_batch: int | N
 
 
 class CellFileWriter(user.PartitionUpdater):
-    """Collects each (batch, bucket) slice of cell writes, reports it, and writes
-    the task's slices as one Parquet file when the task ends.
+    """Reports each (batch, bucket) slice of cell writes, and writes the slices of its task to one Parquet file.
 
-    The file is named after the task's first slice, so a retried task (same
-    slices, same order) rewrites the same file.
+    Rows are written a group at a time, so the task holds only a few.  The file is named after the task's first
+    slice, so a retried task (same slices, same order) writes the same file again.
     """
 
+    SCHEMA = pa.schema([("txid", pa.int64()), ("bucket", pa.int32()), ("seq", pa.int64()), ("word", pa.string()), ("count", pa.int32())])
+    GROUP_ROWS = 50_000
+
     def __init__(self, root: str):
-        self.root = root
-        self.cols = {"txid": [], "bucket": [], "seq": [], "word": [], "count": []}
-        self.first = None
+        self.root, self.rows, self.writer = root, [], None
 
     def begin(self, batch, bucket):
         self.batch, self.bucket = batch, bucket
-        if self.first is None:
-            self.first = (bucket, batch[0])
+        if self.writer is None:
+            folder = self.root[5:] if self.root.startswith("file:") else self.root
+            fs, path = (pafs.LocalFileSystem(), folder) if folder != self.root else pafs.FileSystem.from_uri(self.root)
+            fs.create_dir(path, recursive=True)
+            self.writer = pq.ParquetWriter(f"{path}/slices-{bucket:05d}-{batch[0]}.parquet", self.SCHEMA, filesystem=fs)
 
     def update(self, rows):
-        for r in rows:
-            c = r["count"]
-            self.cols["txid"].append(self.batch[0])
-            self.cols["bucket"].append(self.bucket)
-            self.cols["seq"].append(r["seq"])
-            self.cols["word"].append(r["word"])
-            self.cols["count"].append(None if c is None or c != c else int(c))
+        self.rows += [{"txid": self.batch[0], "bucket": self.bucket} | {n: r[n] for n in ("seq", "word", "count")} for r in rows]
+        if len(self.rows) >= self.GROUP_ROWS:
+            self._flush()
         return [(self.batch[0], self.bucket, len(rows), len({r["word"] for r in rows}))]
 
+    def _flush(self):
+        self.writer.write_table(pa.Table.from_pylist(self.rows, self.SCHEMA))
+        self.rows = []
+
     def close(self):
-        if self.first is None:
-            return []
-        import pyarrow as pa
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-        fs, base = pafs.FileSystem.from_uri(self.root if "://" in self.root else "file://" + self.root)
-        fs.create_dir(base, recursive=True)
-        table = pa.table({"txid": pa.array(self.cols["txid"], pa.int64()),
-                          "bucket": pa.array(self.cols["bucket"], pa.int32()),
-                          "seq": pa.array(self.cols["seq"], pa.int64()),
-                          "word": pa.array(self.cols["word"], pa.string()),
-                          "count": pa.array(self.cols["count"], pa.int32())})
-        pq.write_table(table, f"{base}/slices-{self.first[0]:05d}-{self.first[1]}.parquet", filesystem=fs)
+        if self.writer is not None:
+            self._flush()
+            self.writer.close()
         return []
 
 
-def partition_persist_writes(spark: SparkSession, base: str, buckets: int = 16) -> DataFrame:
-    """Every (batch, key bucket) slice of the cell writes handed to a user updater.
+def partition_persist_writes(spark: SparkSession, base: str, buckets: int | None = None) -> DataFrame:
+    """Every (batch, bucket) slice of the cell writes handed to a user updater.
 
-    The updater reports each slice (txid, bucket, rows written, distinct
-    words) and writes its task's slices to a file store.
+    The updater reports each slice (txid, bucket, rows written, distinct words) and writes its task's slices to a
+    file store.  There are as many buckets as the table's size asks for, and the writes of a frequent word are dealt over all of them, batch by batch.
     """
-    root = scratch_path(spark, "partition_persist_writes")
-    root = root[len("file:"):] if root.startswith("file:") else root
-    w = read_table(spark, base, "cell_writes").withColumn(
-        "bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)).cast("int"))
-    return user.partition_persist(w, ["txid"], "bucket", lambda: CellFileWriter(root),
-                                  "txid BIGINT, bucket INT, rows BIGINT, words BIGINT")
+    buckets = buckets or max(16, table_bytes(spark, table_path(base, "cell_writes")) // BUCKET_BYTES)
+    root = full_path(spark, scratch_path(spark, "partition_persist_writes"))
+    w = read_table(spark, base, "cell_writes").withColumn("bucket", F.pmod(F.xxhash64("txid", "word"), F.lit(buckets)).cast("int"))
+    return user.partition_persist(w, ["txid"], "bucket", lambda: CellFileWriter(root), "txid BIGINT, bucket INT, rows BIGINT, words BIGINT")
 
 
-def store_adapter_sync(spark: SparkSession, base: str, shards: int = 8) -> DataFrame:
-    """Store ``wc`` loaded into a sharded key-value store, then synced by bulk get and put.
+def store_adapter_sync(spark: SparkSession, base: str) -> DataFrame:
+    """Store ``wc`` loaded into a keyed store, then brought up to date with all batches by one bulk get and one bulk put.
 
-    Per word, Spark reduces all batches to the transactional aggregates; each
-    task then does one bulk get and one bulk put for the shard it owns.  The
-    store's content afterwards is returned as (store, field, value, txid).
+    Returns the store's content afterwards as (store, field, value, txid).
     """
-    from tallystream.state import kv_store
-    from tallystream.state.hash_store import attempt_deltas
-    root = scratch_path(spark, "store_adapter_sync")
-    state = read_table(spark, base, "hash_state").filter(F.col("store") == "wc")
-    kv_store.seed_store(state, root, shards)
-    per_key = kv_store.transactional_aggregates(attempt_deltas(read_table(spark, base, "sentence_batches")))
-    written = kv_store.sync_transactional(per_key, root, shards, version=1)
-    written.write.format("noop").mode("overwrite").save()
-    return kv_store.read_store(spark, root).select(
-        F.lit("wc").alias("store"), F.col("key").alias("field"), "value", "txid")
+    table = DeltaTable(spark, scratch_path(spark, "store_adapter_sync"), kv_store.STORE_SCHEMA, ["key"])
+    store = kv_store.TableStore(table)
+    store.put(read_table(spark, base, "hash_state").where("store = 'wc'").select(F.col("field").alias("key"), "value", "txid"))
+    kv_store.sync_transactional(kv_store.transactional_aggregates(attempt_deltas(read_table(spark, base, "sentence_batches"))), store)
+    return table.read().select(F.lit("wc").alias("store"), F.col("key").alias("field"), "value", "txid")

@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystream.functions.text import decode_utf8, is_utf8, split_words, wrap_message
 from tallystream.operators.user import Combiner
 from tallystream.plans.words import _LATEST, _WORDS
 from tallystream.plans.streams import cell_write_stream, home_folder, sentence_stream, topic_stream
 from tallystream.sources.tables import read_table
+from tallystream.sources.topic import RECORD_KEY
 from tallystream.state.delta_table import DeltaTable
+from tallystream.state.versions import VersionedTable
 from tallystream.streaming import keyed, ranged
+from tallystream.streaming.fan_out import run_fan_out
 
 
 def topic_hash_totals_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -86,3 +90,18 @@ def per_batch_join_stream(spark: SparkSession, base: str) -> DataFrame:
     keyed.run_attempt_join(sentences, cell_write_stream(spark, base, home), f"{home}/joined", f"{home}/checkpoint-join").awaitTermination()
     joined = spark.read.schema(keyed.JOINED_SCHEMA).parquet(f"{home}/joined")
     return keyed.joined_last_attempts(joined, last.read())
+
+
+def topic_fan_out_stream(spark: SparkSession, base: str) -> DataFrame:
+    """One pass over the topics that feeds three tables: messages for the next topic, words, and quarantined records."""
+    home = home_folder(spark, "topic_fan_out_stream", base, ("topic_records",))
+    text, good = decode_utf8("value"), F.coalesce(is_utf8("value"), F.lit(False))
+    outputs = {
+        "messages": lambda rows: rows.where(good).select(*RECORD_KEY, F.lit(0).alias("position"), wrap_message(text).alias("text")),
+        "words": lambda rows: rows.where(good).select(*RECORD_KEY, F.posexplode(split_words(text)).alias("position", "text")),
+        "quarantine": lambda rows: rows.where(~good).select(*RECORD_KEY, F.lit(0).alias("position"), F.lit(None).cast("string").alias("text"), "value"),
+    }
+    tables = {name: VersionedTable(spark, f"{home}/{name}") for name in outputs}
+    run_fan_out(topic_stream(spark, base, home), {name: (tables[name], make) for name, make in outputs.items()}, f"{home}/checkpoint").awaitTermination()
+    written = [table.read_all().select(F.lit(name).alias("output"), *RECORD_KEY, "position", "text") for name, table in tables.items()]
+    return written[0].union(written[1]).union(written[2])

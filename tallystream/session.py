@@ -152,6 +152,12 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would use for it, for readers outside Spark."""
+    p, fs = _fs(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Move a finished folder into place (atomic on HDFS and local file systems)."""
     p_src, fs = _fs(spark, src)

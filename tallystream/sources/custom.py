@@ -5,6 +5,9 @@ rows of any offset range are a pure function of the range, the seed and the
 pool, so a batch re-read after a failure is identical (a transactional
 source).  ``repeatable=False`` mixes the read time into the draws instead,
 for sources whose replays may differ.
+
+Spark doesn't tell such a source where a restarted stream goes on.  So the source notes in
+``position_path``, a file beside the stream's checkpoint, how far it has offered sentences, and goes on offering from there.
 """
 
 from __future__ import annotations
@@ -21,6 +24,13 @@ def phrase_pool_source():
     processes by value: they need only PySpark, PyArrow and xxhash there.
     """
 
+    def open_path(uri: str):
+        """The file system of a path that names its scheme, and the path there."""
+        from pyarrow import fs
+        if uri.startswith("file:"):
+            return fs.LocalFileSystem(), "/" + uri[5:].lstrip("/")
+        return fs.FileSystem.from_uri(uri)
+
     class _Range(InputPartition):
         def __init__(self, start: int, end: int):
             self.start, self.end = start, end
@@ -33,15 +43,34 @@ def phrase_pool_source():
             self.seed = int(options.get("seed", 0))
             self.splits = int(options.get("splits", 4))
             self.repeatable = options.get("repeatable", "true").lower() == "true"
-            self._latest = 0
+            self.position_path = options["position_path"]
+            self._latest = None
 
         def initialOffset(self) -> dict:
             return {"seq": 0}
 
         def latestOffset(self) -> dict:
-            self._latest = min(self.total_rows, self._latest + self.rows_per_batch)
+            if self._latest is None:
+                self._latest = self._noted()
+            if self._latest < self.total_rows:
+                self._latest = min(self.total_rows, self._latest + self.rows_per_batch)
+                self._note(self._latest)  # before Spark learns of it, so a restart never offers less
             return {"seq": self._latest}
 
+        def _noted(self) -> int:
+            fs, path = open_path(self.position_path)
+            if fs.get_file_info(path).type.name == "NotFound":
+                return 0
+            with fs.open_input_stream(path) as f:
+                return int(f.read())
+
+        def _note(self, position: int) -> None:
+            fs, path = open_path(self.position_path)
+            fs.create_dir(path.rpartition("/")[0], recursive=True)
+            with fs.open_output_stream(path + ".new") as f:
+                f.write(str(position).encode())
+            fs.move(path + ".new", path)
+
         def partitions(self, start: dict, end: dict):
             lo, hi = int(start["seq"]), int(end["seq"])
             step = max(1, -(-(hi - lo) // self.splits))
@@ -51,16 +80,19 @@ def phrase_pool_source():
             pass
 
         def read(self, partition):
+            import pyarrow as pa
             import pyarrow.parquet as pq
             import xxhash
-            pool = pq.read_table(self.pool_path, columns=["phrase_id", "phrase"]).to_pydict()
+            fs, path = open_path(self.pool_path)
+            pool = pq.read_table(path, filesystem=fs, columns=["phrase_id", "phrase"]).to_pydict()
             pairs = sorted(zip(pool["phrase_id"], pool["phrase"]))
             size = len(pairs)
             salt = "" if self.repeatable else f":{time.time_ns()}"
-            for seq in range(partition.start, partition.end):
-                k = xxhash.xxh64_intdigest(f"{self.seed}:{seq}{salt}") % size
-                pid, phrase = pairs[k]
-                yield (seq, pid, phrase)
+            for start in range(partition.start, partition.end, 10_000):
+                seqs = range(start, min(start + 10_000, partition.end))
+                drawn = [pairs[xxhash.xxh64_intdigest(f"{self.seed}:{seq}{salt}") % size] for seq in seqs]
+                yield pa.RecordBatch.from_arrays([pa.array(seqs, pa.int64()), pa.array([i for i, _ in drawn], pa.int64()),
+                                                  pa.array([phrase for _, phrase in drawn], pa.string())], ["seq", "phrase_id", "sentence"])
 
     class PhrasePoolSource(DataSource):
         """``spark.readStream.format("phrase_pool_sentences").option("pool_path", ...)``."""

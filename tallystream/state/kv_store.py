@@ -1,150 +1,113 @@
-"""Connecting any key-value store to the batch state updates through bulk get and put.
-
-A store adapter implements two bulk calls, ``multi_get(keys)`` and
-``multi_put(keys, values)``.  Spark does the heavy part: it reduces a history
-of batches to a few aggregates per key (see ``state.hash_store``), routes
-each key to the task that owns its shard, and each task makes one
-``multi_get`` and one ``multi_put`` for its shard.  Values are
-``(value, txid)`` pairs and the transactional rule is applied in between.
-
-:class:`ShardedParquetStore` is a file-backed adapter used for tests and
-local runs: one folder per shard and version, written with PyArrow from the
-task that owns the shard.  A task that is retried rewrites the same file.
+"""Connecting any keyed store to the batch state updates, through bulk get and put.
+
+A store answers two calls for whole tables of keys.  :class:`TableStore` keeps its rows in a
+:class:`~tallystream.state.delta_table.DeltaTable`.  :class:`ClientStore` connects an outside store: each task makes its own client with the
+user's factory and hands it keys and values in bulk.  Spark reduces a history of batches to a few numbers
+per key first, so a store is asked once for each key, however often the key occurs.
 """
 
 from __future__ import annotations
 
-from typing import Iterator, Optional, Sequence
+from typing import Callable, Iterator, Optional, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystream.session import list_dir
+from tallystream.session import ship_package
+from tallystream.state.delta_table import DeltaTable
+
+STORE_SCHEMA = "key STRING, value BIGINT, txid BIGINT"
+BULK_KEYS = 5000  # keys of one call of a client
+
+
+class KeyedStore:
+    """Rows ``(key, value, txid)``, one for each key."""
+
+    def get(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of ``keys(key)``; keys without a row are left out."""
+        raise NotImplementedError
+
+    def put(self, rows: DataFrame) -> None:
+        """Store ``rows``, which have one row for each key.  Doing so again changes nothing."""
+        raise NotImplementedError
+
+
+class TableStore(KeyedStore):
+    """A store in a table that grows by the changes of each put."""
+
+    def __init__(self, table: DeltaTable):
+        self.table = table
+
+    def get(self, keys: DataFrame) -> DataFrame:
+        return self.table.read(only=keys)
 
+    def put(self, rows: DataFrame) -> None:
+        latest = self.table.latest()
+        self.table.commit(0 if latest is None else latest + 1, rows)
+
+
+class Client:
+    """What a client of an outside store must offer."""
 
-class KeyValueStore:
     def multi_get(self, keys: Sequence[str]) -> list[Optional[tuple]]:
+        """``(value, txid)`` of each key in order, or None."""
         raise NotImplementedError
 
     def multi_put(self, keys: Sequence[str], values: Sequence[tuple]) -> None:
         raise NotImplementedError
 
+    def close(self) -> None:
+        pass
+
+
+class ClientStore(KeyedStore):
+    """An outside store, reached from every task by a client that ``factory`` makes there."""
+
+    def __init__(self, factory: Callable[[], Client]):
+        self.factory = factory
+
+    def _with_client(self, rows: DataFrame, call: Callable[[Client, dict], list]) -> DataFrame:
+        ship_package(rows.sparkSession)
+        factory = self.factory
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            client = factory()
+            try:
+                for batch in batches:
+                    for at in range(0, batch.num_rows, BULK_KEYS):
+                        found = call(client, batch.slice(at, BULK_KEYS).to_pydict())
+                        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], t) for i, t in enumerate((pa.string(), pa.int64(), pa.int64()))],
+                                                         ["key", "value", "txid"])
+            finally:
+                client.close()
+        return rows.mapInArrow(run, STORE_SCHEMA)
+
+    def get(self, keys: DataFrame) -> DataFrame:
+        def call(client: Client, rows: dict) -> list:
+            return [(k, *v) for k, v in zip(rows["key"], client.multi_get(rows["key"])) if v is not None]
+        return self._with_client(keys.select("key").distinct(), call)
+
+    def put(self, rows: DataFrame) -> None:
+        def call(client: Client, rows: dict) -> list:
+            client.multi_put(rows["key"], list(zip(rows["value"], rows["txid"])))
+            return []
+        self._with_client(rows.select("key", "value", "txid"), call).write.format("noop").mode("overwrite").save()
+
+
+def sync_transactional(per_key: DataFrame, store: KeyedStore) -> None:
+    """Apply the numbers of :func:`transactional_aggregates` to a store: one bulk get, one bulk put.
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-class ShardedParquetStore(KeyValueStore):
-    """Shard ``shard`` of a store under ``root``: reads its newest version, writes ``version``."""
-
-    def __init__(self, root: str, shard: int, version: int):
-        import pyarrow.fs as pafs
-        self.root, self.shard, self.version = root.rstrip("/"), shard, version
-        self.fs, self.base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + _local(root))
-        self._current: dict | None = None
-
-    def _shard_dir(self, version: int) -> str:
-        return f"{self.base}/v={version:08d}/shard={self.shard}"
-
-    def _load(self) -> dict:
-        if self._current is not None:
-            return self._current
-        import pyarrow.dataset as ds
-        import pyarrow.fs as pafs
-        cur: dict = {}
-        for v in range(self.version - 1, -1, -1):
-            d = self._shard_dir(v)
-            if self.fs.get_file_info(d).type == pafs.FileType.Directory:
-                t = ds.dataset(d, filesystem=self.fs, format="parquet").to_table().to_pydict()
-                cur = {k: (val, tx) for k, val, tx in zip(t["key"], t["value"], t["txid"])}
-                break
-        self._current = cur
-        return cur
-
-    def multi_get(self, keys):
-        cur = self._load()
-        return [cur.get(k) for k in keys]
-
-    def multi_put(self, keys, values):
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-        cur = dict(self._load())
-        cur.update(zip(keys, values))
-        d = self._shard_dir(self.version)
-        self.fs.create_dir(d, recursive=True)
-        table = pa.table({"key": pa.array(list(cur.keys()), pa.string()),
-                          "value": pa.array([v[0] for v in cur.values()], pa.int64()),
-                          "txid": pa.array([v[1] for v in cur.values()], pa.int64())})
-        pq.write_table(table, f"{d}/part-{self.shard:05d}.parquet", filesystem=self.fs)
-        self._current = cur
-
-
-def _shard_of(key_col: str, n_shards: int):
-    return F.pmod(F.xxhash64(F.col(key_col)), F.lit(n_shards)).cast("int")
-
-
-def seed_store(state: DataFrame, root: str, n_shards: int, key_col: str = "field") -> None:
-    """Load ``(key, value, txid)`` rows into version 0 of a sharded store."""
-    rows = state.select(F.col(key_col).alias("key"), "value", "txid", _shard_of(key_col, n_shards).alias("shard"))
-    rows.write.partitionBy("shard").parquet(f"{root.rstrip('/')}/v={0:08d}")
-
-
-def sync_transactional(per_key: DataFrame, root: str, n_shards: int, version: int) -> DataFrame:
-    """Apply per-key transactional aggregates to the store through bulk get and put.
-
-    ``per_key`` has ``word, sum, first_txid, first_delta, max_txid`` (see
-    :func:`transactional_aggregates`).  Returns the rows written:
-    ``key, value, txid``.  Each task owns whole shards, so a shard sees one
-    bulk get and one bulk put.
+    The first batch of a key is left out if the store has already applied it.
     """
-    from tallystream.session import ship_package
-    ship_package(per_key.sparkSession)
-    out_schema = "key STRING, value BIGINT, txid BIGINT"
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        by_shard: dict[int, list] = {}
-        for pdf in batches:
-            for rec in pdf.itertuples(index=False):
-                by_shard.setdefault(int(rec.shard), []).append(rec)
-        for shard, recs in sorted(by_shard.items()):
-            store = ShardedParquetStore(root, shard, version)
-            keys = [r.word for r in recs]
-            current = store.multi_get(keys)
-            values = []
-            for r, cur in zip(recs, current):
-                v0, t0 = (cur if cur is not None else (0, None))
-                skip = t0 is not None and int(t0) == int(r.first_txid)
-                value = int(v0) + int(r.sum) - (int(r.first_delta) if skip else 0)
-                values.append((value, int(r.max_txid)))
-            store.multi_put(keys, values)
-            yield pd.DataFrame({"key": keys, "value": [v[0] for v in values],
-                                "txid": [v[1] for v in values]})
-
-    src = per_key.withColumn("shard", _shard_of("word", n_shards)).repartition(n_shards, "shard")
-    return src.mapInPandas(run, out_schema)
+    old = store.get(per_key.select(F.col("word").alias("key"))).select(F.col("key").alias("word"), "value", "txid")
+    applied = F.when(F.col("txid") == F.col("first_txid"), F.col("first_delta")).otherwise(0)
+    value = F.coalesce("value", F.lit(0)) + F.col("sum") - applied
+    store.put(per_key.join(old, "word", "left").select(F.col("word").alias("key"), value.alias("value"), F.col("max_txid").alias("txid")))
 
 
 def transactional_aggregates(deltas: DataFrame) -> DataFrame:
     """Per word: the sum of first-attempt deltas per txid, the first txid and its delta, the last txid."""
-    first = (deltas.groupBy("word", "txid")
-             .agg(F.min(F.struct("attempt", "delta")).getField("delta").alias("d")))
-    return first.groupBy("word").agg(
-        F.sum("d").alias("sum"),
-        F.min(F.struct("txid", "d")).alias("__f"),
-        F.max("txid").alias("max_txid")).select(
-        "word", "sum", F.col("__f.txid").alias("first_txid"), F.col("__f.d").alias("first_delta"), "max_txid")
-
-
-def read_store(spark: SparkSession, root: str) -> DataFrame:
-    """The current content of every shard (its newest version)."""
-    root = root.rstrip("/")
-    newest: dict[str, str] = {}
-    for vname in sorted(n for n in list_dir(spark, root) if n.startswith("v=")):
-        for sname in list_dir(spark, f"{root}/{vname}"):
-            if sname.startswith("shard="):
-                newest[sname] = f"{root}/{vname}/{sname}"
-    if not newest:
-        return spark.createDataFrame([], "key STRING, value BIGINT, txid BIGINT")
-    return (spark.read.option("recursiveFileLookup", "true").parquet(*newest.values())
-            .select("key", "value", "txid"))
+    first = deltas.groupBy("word", "txid").agg(F.min_by("delta", "attempt").alias("d"))
+    return first.groupBy("word").agg(F.sum("d").alias("sum"), F.min("txid").alias("first_txid"), F.min_by("d", "txid").alias("first_delta"),
+                                     F.max("txid").alias("max_txid"))

@@ -7,14 +7,18 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from brute import java_split
 from tallystream.operators.user import Reducer
 from tallystream.plans import hashes, keyed_streams, words
 from tallystream.sources.tables import read_table
 from tallystream.state import hash_store as hs
 from tallystream.state.delta_table import DeltaTable
+from tallystream.state.versions import VersionedTable
 from tallystream.streaming import keyed
+from tallystream.streaming.fan_out import run_fan_out
 
 AT = datetime.datetime(2026, 3, 1)
 
@@ -139,3 +143,50 @@ def test_history_grows_in_legs(spark, data_root):
     last = {f: (v, t) for f, _, v, t in sorted(whole)}
     totals = hashes.transactional_hash_totals(spark, folder).where("store = 'wc'").collect()
     assert last == {r.field: (r.value, r.txid) for r in totals}
+
+
+def fan_out_rows(records):
+    """What each distinct record gives to each output, by plain Python."""
+    rows = set()
+    for topic, partition, offset, value in records:
+        at = (topic, partition, offset)
+        try:
+            text = value.decode()
+        except (AttributeError, UnicodeDecodeError):
+            rows.add(("quarantine", *at, 0, None))
+            continue
+        rows.add(("messages", *at, 0, f"I'm {text} !"))
+        rows |= {("words", *at, i, w) for i, w in enumerate(java_split(text))}
+    return rows
+
+
+def test_fan_out_feeds_all_outputs(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    records = {(r.topic, r.partition, r.offset, None if r.value is None else bytes(r.value)) for r in read_table(spark, folder, "topic_records").collect()}
+    got = [tuple(r) for r in keyed_streams.topic_fan_out_stream(spark, folder).collect()]
+    assert len(got) == len(set(got)) and set(got) == fan_out_rows(records)
+
+
+def test_a_stop_between_two_outputs_loses_and_repeats_nothing(spark):
+    root, stopped = tempfile.mkdtemp(prefix="run-"), []
+    tables = {name: VersionedTable(spark, f"{root}/{name}") for name in "ab"}
+
+    def fails_once(rows):
+        if len(stopped) < 1:
+            stopped.append(1)
+            raise RuntimeError("stopped")
+        return rows.select("offset")
+    outputs = {"a": (tables["a"], lambda rows: rows.select("offset")), "b": (tables["b"], fails_once)}
+    schema, row = "topic string, partition int, offset long", lambda *offsets: [("t", 0, i) for i in offsets]
+    parts = [row(0, 1, 1), row(1, 2, 3), row(3)]
+    for part in parts:
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{root}/input")
+        stream = lambda: spark.readStream.schema(schema).parquet(f"{root}/input")
+        try:
+            run_fan_out(stream(), outputs, f"{root}/progress").awaitTermination()
+        except StreamingQueryException:
+            assert tables["a"].has(0) and not tables["b"].has(0)
+            run_fan_out(stream(), outputs, f"{root}/progress").awaitTermination()
+    assert stopped
+    for table in tables.values():
+        assert sorted(r.offset for r in table.read_all().collect()) == [0, 1, 2, 3]
