@@ -68,15 +68,26 @@ def settle(attempts: DataFrame, max_failures: int = MAX_FAILURES) -> DataFrame:
         F.col("__last_fail.fail_last_at").alias("last_fail_at"))
 
 
+def settled_messages(messages: DataFrame, attempts: DataFrame, max_failures: int = MAX_FAILURES, initial_s: float = BACKOFF_INITIAL_S,
+                     factor: float = BACKOFF_FACTOR, cap_s: float = BACKOFF_CAP_S) -> DataFrame:
+    """One row per message with all that the log says of it.
+
+    Columns: msg_id, payload, status, attempts, failures (no reports: pending, 0, 0), dead_at, last_error, and due_at while
+    pending: last failure + min(cap, initial * factor^(failures-1)), or when it was enqueued if it never failed.
+    """
+    j = messages.select("msg_id", "payload", "enqueued_at").join(settle(attempts, max_failures), "msg_id", "left")
+    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("int")
+    status = F.coalesce(F.col("status"), F.lit("pending"))
+    delay_us = (F.least(F.lit(cap_s), F.lit(initial_s) * F.pow(F.lit(factor), failures - 1)) * 1_000_000).cast("bigint")
+    due = F.when(failures >= 1, F.timestamp_micros(F.unix_micros("last_fail_at") + delay_us)).otherwise(F.col("enqueued_at"))
+    return j.select("msg_id", "payload", status.alias("status"), F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"),
+                    failures.alias("failures"), "dead_at", "last_error", F.when(status == "pending", due).alias("due_at"))
+
+
 def delivery_status(messages: DataFrame, attempts: DataFrame,
                     max_failures: int = MAX_FAILURES) -> DataFrame:
     """One row per message: msg_id, status, attempts, failures (no reports: pending, 0, 0)."""
-    s = settle(attempts, max_failures)
-    j = messages.select("msg_id").join(s, "msg_id", "left")
-    return j.select("msg_id",
-                    F.coalesce(F.col("status"), F.lit("pending")).alias("status"),
-                    F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"),
-                    F.coalesce(F.col("failures"), F.lit(0)).cast("int").alias("failures"))
+    return settled_messages(messages, attempts, max_failures).select("msg_id", "status", "attempts", "failures")
 
 
 def dead_letters(messages: DataFrame, attempts: DataFrame,
@@ -94,15 +105,8 @@ def retry_schedule(messages: DataFrame, attempts: DataFrame, max_failures: int =
 
     A message with no report yet is due when it was enqueued.
     """
-    s = settle(attempts, max_failures)
-    j = messages.select("msg_id", "enqueued_at").join(s, "msg_id", "left")
-    pending = j.filter(F.col("status").isNull() | (F.col("status") == "pending"))
-    f = F.coalesce(F.col("failures"), F.lit(0))
-    delay_s = F.least(F.lit(cap_s), F.lit(initial_s) * F.pow(F.lit(factor), f - 1))
-    delay_us = (delay_s * 1_000_000).cast("bigint")
-    due = F.when(f >= 1, F.timestamp_micros(F.unix_micros("last_fail_at") + delay_us)).otherwise(
-        F.col("enqueued_at"))
-    return pending.select("msg_id", f.cast("int").alias("failures"), due.alias("due_at"))
+    rows = settled_messages(messages, attempts, max_failures, initial_s, factor, cap_s)
+    return rows.where("status = 'pending'").select("msg_id", "failures", "due_at")
 
 
 def attempt_audit(messages: DataFrame, attempts: DataFrame,
@@ -128,15 +132,16 @@ def write_settlement(messages: DataFrame, attempts: DataFrame, out_dir: str,
                      max_failures: int = MAX_FAILURES) -> dict[str, str]:
     """Write delivered, dead-letter, pending and rejected-report tables under ``out_dir``.
 
-    Pending messages are written with their due time so the next run picks
-    them up; reports for unknown ids go to ``rejected`` instead of being
-    applied.  Returns the paths written.
+    The log is settled once for all of them.  The first three share their columns: msg_id, payload, status, attempts,
+    failures, dead_at, last_error and due_at, so the next run can pick up pending messages from their table alone.
+    Reports for unknown ids go to ``rejected`` instead of being applied.  Returns the paths written.
     """
-    status = delivery_status(messages, attempts, max_failures)
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("delivered", "dead_letter", "pending", "rejected")}
-    status.filter(F.col("status") == "delivered").write.mode("errorifexists").parquet(paths["delivered"])
-    dead_letters(messages, attempts, max_failures).write.mode("errorifexists").parquet(paths["dead_letter"])
-    retry_schedule(messages, attempts, max_failures).write.mode("errorifexists").parquet(paths["pending"])
-    (attempt_audit(messages, attempts, max_failures).filter(F.col("issue") == "unknown_id")
-     .write.mode("errorifexists").parquet(paths["rejected"]))
+    settled = settled_messages(messages, attempts, max_failures).persist()
+    try:
+        for name, status in (("delivered", "delivered"), ("dead_letter", "dead"), ("pending", "pending")):
+            settled.where(F.col("status") == status).write.parquet(paths[name])
+    finally:
+        settled.unpersist()
+    attempts.join(messages, "msg_id", "left_anti").distinct().write.parquet(paths["rejected"])
     return paths

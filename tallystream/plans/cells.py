@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.operators.rows import drop_nulls, route
+from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
 from tallystream.state import wide_column as wc
+from tallystream.state.versions import written
 
 
 def wide_column_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The table after upserting every (word, count) write as cells cf:word and cf:count."""
-    return wc.upsert(read_table(spark, base, "cell_snapshot"), read_table(spark, base, "cell_writes"))
+    """The table after upserting every (word, count) write as cells cf:word and cf:count.
+
+    Writes the new version of the table, and the writes without a word to a quarantine beside it.
+    """
+    tables = read_table(spark, base, "cell_snapshot"), read_table(spark, base, "cell_writes")
+    return spark.read.parquet(wc.write_upsert(*tables, scratch_path(spark, "upsert"), version=1)["table"])
 
 
 def wide_column_readback(spark: SparkSession, base: str) -> DataFrame:
-    """Each write's count cell read back after the upsert, decoded to a number."""
-    table = wide_column_upsert(spark, base)
-    writes = (read_table(spark, base, "cell_writes").filter(F.col("word").isNotNull())
-              .select("seq", "word").distinct())
+    """Each write's count cell read back after the upsert, decoded to a number.  Only count cells of written words are touched."""
+    cell_writes = read_table(spark, base, "cell_writes").where("word is not null")
+    stored = read_table(spark, base, "cell_snapshot").where("family = 'cf' and qualifier = 'count'")
+    table = wc.upsert(stored.join(cell_writes.select(F.col("word").alias("row_key")), "row_key", "left_semi"), cell_writes)
+    writes = cell_writes.select("seq", "word").distinct()
     out = wc.lookup_cells(writes.withColumnRenamed("word", "row_key"), "row_key", table)
     return out.select("seq", F.col("row_key").alias("word"), "columnName", "columnValue")
 
@@ -78,8 +85,8 @@ def routed_writes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def named_output_routing(spark: SparkSession, base: str) -> DataFrame:
-    """The route given to every distinct write, identified by seq."""
-    return routed_writes(spark, base).select("seq", "route")
+    """The route given to every distinct write, identified by seq; each route's writes go to their own output."""
+    return written(routed_writes(spark, base), "routed-writes", partition_by=["route"]).select("seq", "route")
 
 
 NAMED_OUTPUT_ROUTING_SQL = """

@@ -9,6 +9,7 @@ from tallystream.operators.retries import run_retry_rounds
 from tallystream.operators.rows import keep_where
 from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
+from tallystream.state.versions import written
 
 
 def _inputs(spark: SparkSession, base: str):
@@ -16,13 +17,17 @@ def _inputs(spark: SparkSession, base: str):
 
 
 def delivery_status(spark: SparkSession, base: str) -> DataFrame:
-    """Each message: delivered, dead after two failures, or still pending."""
-    return dv.delivery_status(*_inputs(spark, base))
+    """Each message: delivered, dead after two failures, or still pending.
+
+    Writes a table for each of these, from which the rows are read back, and one of the reports for unknown ids.
+    """
+    paths = dv.write_settlement(*_inputs(spark, base), scratch_path(spark, "delivery-status"))
+    return spark.read.parquet(paths["delivered"], paths["dead_letter"], paths["pending"]).select("msg_id", "status", "attempts", "failures")
 
 
 def dead_letter_table(spark: SparkSession, base: str) -> DataFrame:
     """Messages abandoned at their second failure, with payload and last error."""
-    return dv.dead_letters(*_inputs(spark, base))
+    return written(dv.dead_letters(*_inputs(spark, base)), "dead-letters")
 
 
 def retry_schedule(spark: SparkSession, base: str) -> DataFrame:
@@ -31,8 +36,8 @@ def retry_schedule(spark: SparkSession, base: str) -> DataFrame:
 
 
 def delivery_attempt_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Reports for unknown ids, after settlement, or repeated."""
-    return dv.attempt_audit(*_inputs(spark, base))
+    """Reports for unknown ids, after settlement, or repeated; written by issue, so those for unknown ids are set aside."""
+    return written(dv.attempt_audit(*_inputs(spark, base)), "attempt-audit", partition_by=["issue"])
 
 
 def delivery_retry_rounds(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
 from tallystream.state import hash_store as hs
 from tallystream.state.delta_table import DeltaTable
+from tallystream.state.versions import written
 
 
 def _inputs(spark: SparkSession, base: str):
@@ -18,15 +19,13 @@ def _inputs(spark: SparkSession, base: str):
 
 
 def transactional_hash_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Word counts folded into store ``wc``; an identical replayed batch is not counted twice."""
-    state, batches = _inputs(spark, base)
-    return hs.fold_batches(state, batches, "transactional").select("store", "field", "value", "txid")
+    """Word counts folded into store ``wc``; an identical replayed batch is not counted twice.  Written as a new version of the store."""
+    return written(hs.fold_batches(*_inputs(spark, base), "transactional").select("store", "field", "value", "txid"), "transactional-store")
 
 
 def opaque_hash_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Word counts folded into store ``wc`` keeping prev; exact even when a replay differs."""
-    state, batches = _inputs(spark, base)
-    return hs.fold_batches(state, batches, "opaque")
+    """Word counts folded into store ``wc`` keeping prev; exact even when a replay differs.  Written as a new version of the store."""
+    return written(hs.fold_batches(*_inputs(spark, base), "opaque"), "opaque-store")
 
 
 def nontransactional_hash_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -55,10 +54,13 @@ def hash_totals_restart(spark: SparkSession, base: str, stop_txid: int | None =
 
 
 def hash_store_lookup_sums(spark: SparkSession, base: str) -> DataFrame:
-    """Lookup requests answered from store ``wc`` after the transactional folds."""
-    store = transactional_hash_totals(spark, base).filter(F.col("store") == "wc")
-    return lookup_sums(read_table(spark, base, "lookup_requests"), store,
-                       key_col="field", value_col="value")
+    """Lookup requests answered from store ``wc`` after the transactional folds.  Only the requested words are folded."""
+    state, batches = _inputs(spark, base)
+    requests = read_table(spark, base, "lookup_requests")
+    asked = request_words(requests, "request_id", "args").select("word").distinct()
+    store = state.where("store = 'wc'").join(asked.withColumnRenamed("word", "field"), "field", "left_semi")
+    totals = hs.fold_transactional(store, hs.attempt_deltas(batches).join(asked, "word", "left_semi"))
+    return lookup_sums(requests, totals, key_col="field", value_col="value")
 
 
 def state_lookup(spark: SparkSession, base: str) -> DataFrame:

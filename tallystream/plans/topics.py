@@ -10,7 +10,9 @@ from tallystream.operators.aggregate import partition_aggregate as _partition_ag
 from tallystream.operators.rows import merge, project, tag_provenance
 from tallystream.operators.words import count_words
 from tallystream.sources import topic as tp
+from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
+from tallystream.state.versions import written
 
 _DISTINCT = "(SELECT DISTINCT ON (topic, partition, \"offset\") * FROM topic_records)"
 _WORDS = ("CASE WHEN {t} = '' THEN [''] WHEN rtrim({t}, ' ') = '' THEN []::VARCHAR[] "
@@ -43,25 +45,33 @@ def topic_decode_with_position(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_multi_row_decode(spark: SparkSession, base: str) -> DataFrame:
-    """Zero or more rows per record, one per non-empty line of its payload."""
-    out = tp.multi_row_decode(records(spark, base, ["value"]))
-    return out.withColumn("line_no", F.col("line_no").cast("int"))
+    """Zero or more rows per record, one per non-empty line of its payload.
+
+    Also writes how many rows each record gave, so records without any are known to be consumed.
+    """
+    found = records(spark, base, ["value"])
+    written(tp.consumed_positions(found), "consumed-positions")
+    return tp.multi_row_decode(found).withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def invalid_payload_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Status of every record's payload: ok text, tombstone or invalid UTF-8."""
-    return tp.payload_status(records(spark, base, ["value"])).select(
-        "topic", "partition", "offset", "status", "msg")
+    """Status of every record's payload: ok text, tombstone or invalid UTF-8.
+
+    Writes ok records onward as text, and quarantined ones with their raw bytes.
+    """
+    path = scratch_path(spark, "payload-routes")
+    write_payload_routes(spark, base, path)
+    rows = spark.read.schema("topic STRING, partition INT, offset BIGINT, status STRING, msg STRING").parquet(path)
+    return rows.select("topic", "partition", "offset", "status", "msg")
 
 
 def write_payload_routes(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:
-    """Write ok records onward (as text) and quarantined ones with their raw bytes."""
-    st = tp.payload_status(records(spark, base, ["value"])).cache()
-    ok_path, bad_path = f"{out_dir}/ok", f"{out_dir}/quarantine"
-    st.filter(F.col("status") == "ok").select("topic", "partition", "offset", "msg").write.parquet(ok_path)
-    st.filter(F.col("status") != "ok").select("topic", "partition", "offset", "status", "value").write.parquet(bad_path)
-    st.unpersist()
-    return {"ok": ok_path, "quarantine": bad_path}
+    """Write ok records onward (as text) and quarantined ones with their raw bytes, in one pass."""
+    ok = F.col("status") == "ok"
+    st = tp.payload_status(records(spark, base, ["value"])).select(
+        "topic", "partition", "offset", "status", "msg", F.when(~ok, F.col("value")).alias("value"), F.when(ok, "ok").otherwise("quarantine").alias("route"))
+    st.write.partitionBy("route").parquet(out_dir)
+    return {route: f"{out_dir}/route={route}" for route in ("ok", "quarantine")}
 
 
 # No reference SQL for the payload jobs: DuckDB cannot decode blobs with
@@ -156,9 +166,15 @@ def topic_reformat(spark: SparkSession, base: str, out_topic: str = "text-out")
     return tp.reformat(r, out_topic)
 
 
-def topic_resume_reformat(spark: SparkSession, base: str, group_id: str = "reformat-app",
-                          in_topic: str = "text-in", out_topic: str = "text-out") -> DataFrame:
-    """After a restart, reformat only records at or after the group's resume position.
+def topic_resume_reformat(spark: SparkSession, base: str) -> DataFrame:
+    """After a restart, reformat only records at or after the group's resume position, and save the new positions."""
+    paths = write_resume_reformat(spark, base, scratch_path(spark, "resume-reformat"))
+    return spark.read.parquet(paths["output"])
+
+
+def resumed_messages(spark: SparkSession, base: str, group_id: str = "reformat-app",
+                     in_topic: str = "text-in", out_topic: str = "text-out") -> DataFrame:
+    """The reformatted records at or after the group's resume position.
 
     A partition with no saved position starts at its first offset, i.e. all
     of it is read.  The start table has one row per partition and is
@@ -180,7 +196,7 @@ def write_resume_reformat(spark: SparkSession, base: str, out_dir: str,
     Positions are written after the output, so a failure in between re-sends
     records (at least once) rather than skipping them.
     """
-    out = topic_resume_reformat(spark, base, group_id=group_id)
+    out = resumed_messages(spark, base, group_id=group_id)
     paths = {"output": f"{out_dir}/output", "positions": f"{out_dir}/positions"}
     out.write.parquet(paths["output"])
     done = spark.read.parquet(paths["output"]).select(

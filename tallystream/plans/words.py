@@ -10,7 +10,9 @@ from tallystream.operators.joins import lookup_sums, lookup_sums_as_of
 from tallystream.operators.ordered import running_aggregate
 from tallystream.operators.rows import hash_sample, tap_lines
 from tallystream.operators.words import commit_times, count_words, latest_attempts, top_k, word_occurrences
+from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
+from tallystream.state.delta_table import DeltaTable
 
 # The word split in DuckDB SQL, used by the ``*_SQL`` statements below.
 _WORDS = ("CASE WHEN {t} = '' THEN [''] WHEN rtrim({t}, ' ') = '' THEN []::VARCHAR[] "
@@ -25,10 +27,14 @@ def counted_sentences(spark: SparkSession, base: str) -> DataFrame:
 
 
 def word_totals(spark: SparkSession, base: str) -> DataFrame:
-    """Total occurrences of each word over the batched sentences, each batch once.
+    """Total occurrences of each word over the batched sentences, each batch once, kept in a keyed table that lookups can read."""
+    table = DeltaTable(spark, scratch_path(spark, "word-totals"), "word STRING, count BIGINT", ["word"])
+    table.commit(1, counted_words(spark, base))
+    return table.read()
 
-    The totals are a keyed table (word -> count) that lookups read.
-    """
+
+def counted_words(spark: SparkSession, base: str) -> DataFrame:
+    """The totals of :func:`word_totals`, for jobs that need them once."""
     return count_words(counted_sentences(spark, base), "sentence")
 
 
@@ -53,7 +59,7 @@ GROUP BY word
 
 def top_words(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words of the batched sentences (ties by word)."""
-    return top_k(word_totals(spark, base), k)
+    return top_k(counted_words(spark, base), k)
 
 
 TOP_WORDS_SQL = f"""
@@ -66,7 +72,7 @@ LIMIT 100
 
 def word_lookup_sums(spark: SparkSession, base: str) -> DataFrame:
     """Each lookup request answered with the summed totals of its words (0 when none hit)."""
-    return lookup_sums(read_table(spark, base, "lookup_requests"), word_totals(spark, base),
+    return lookup_sums(read_table(spark, base, "lookup_requests"), counted_words(spark, base),
                        id_col="request_id", args_col="args")
 
 
@@ -150,7 +156,7 @@ GROUP BY word
 
 def sampled_tap(spark: SparkSession, base: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A debug tap: a seeded sample of word totals printed as ``word -> count``."""
-    return tap_lines(hash_sample(word_totals(spark, base), fraction, seed, ["word"]), "word", "count")
+    return tap_lines(hash_sample(counted_words(spark, base), fraction, seed, ["word"]), "word", "count")
 
 
 def chained_aggregates(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,14 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystream.session import list_dir, path_exists, read_small_file, rename_path, write_small_file
+from tallystream.session import list_dir, path_exists, read_small_file, rename_path, scratch_path, write_small_file
+
+
+def written(df: DataFrame, *name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to a new folder below the checkpoint root, and return the table read from there."""
+    path = scratch_path(df.sparkSession, *name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
 class VersionedTable:
