@@ -12,7 +12,7 @@ import importlib
 import inspect
 import sys
 
-PLAN_MODULES = ("words", "topics", "hashes", "cells", "delivery", "rowops", "streams", "keyed_streams", "extensions")
+PLAN_MODULES = ("words", "topics", "hashes", "cells", "delivery", "rowops", "streams", "keyed_streams", "audits", "extensions")
 
 
 def jobs() -> dict:

@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-MODULES = ["words", "topics", "hashes", "cells", "delivery", "rowops"]
+MODULES = ["words", "topics", "hashes", "cells", "delivery", "rowops", "audits"]
 TABLES = ["topic_records", "consumer_offsets", "sentence_batches", "lookup_requests", "cell_writes",
           "cell_snapshot", "hash_state", "delivery_messages", "delivery_attempts", "phrase_pool",
           "documents", "benchmark"]
