@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream.llm import benchmark_match, bpe_backtrack, cotraining, jaccard_join, line_runs
+from tallystream.llm.graph import saved
 from tallystream.llm.jobs import tokenizer_path
 from tallystream.session import scratch_path
 from tallystream.sources.tables import read_table
@@ -43,7 +44,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies, and all documents without words."""
-    kept = without(docs, jaccard_join.similar_groups(docs).where("doc_id <> component_id"))
+    copies = saved(jaccard_join.similar_groups(docs).where("doc_id <> component_id").select("doc_id").distinct())
+    kept = without(docs, copies)
     # Few ids repeat, so only their rows are compared.
     repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
     return without(kept, repeated).union(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
