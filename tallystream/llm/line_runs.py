@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.llm.graph import saved
+from tallystream.operators.hot_keys import join_unique
 
 FAN_OUT = 4
 SPACES = "\x20\x09\x0A\x0B\x0C\x0D"
@@ -101,7 +102,7 @@ def drop_shared_lines(documents: DataFrame, min_documents: int = 5, min_length:
     for upper, lower in zip([None, *edges], [*edges, None]):
         inside = F.lit(True) if upper is None else F.col("doc_id") <= upper
         runs.add(lines.where(inside if lower is None else inside & (F.col("doc_id") > lower)))
-    dropped = (lines.join(runs.shared(min_documents), "hash").where("doc_id <> last_doc")
+    dropped = (join_unique(lines, runs.shared(min_documents), ["hash"]).where("doc_id <> last_doc")
                .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("at")).alias("dropped_lines")))
     rows = whole.withColumn("text_key", F.xxhash64("text")).join(dropped, ["doc_id", "text_key"], "left")
 
