@@ -1,29 +1,28 @@
 """Scoring of texts with a context-tree weighted byte model, beside a word-frequency baseline.
 
-A text is read as its words, each followed by a space, and an end mark.  Every byte is eight
-binary decisions.  For each decision and each context of up to ``DEPTH`` bytes before it
-(a context ends at the start of the word) the training words give two counts and their
-Krichevsky-Trofimov estimate.  Context-tree weighting mixes the estimates of all depths: a
-context counts by how well it explained the training bytes compared with its longer contexts.
-
-Above the bytes stands one more level, the whole word: a word seen in training takes the share
-of its count, less a discount, and what the discounts leave goes to the byte model.  The discount
-follows from the numbers of words seen once and twice.
-
-The corpus is reduced to the counts of its distinct words, and the model is trained on
-those.  A context becomes a node if it precedes at least one in ``CONTEXT_SHARE`` training
-bytes, at every corpus size, so a depth has at most that many nodes and the tables
-that tasks hold are bounded.  Rarer contexts are counted in the next shorter one.
-
-Word counts are joined to documents in blocks: each distinct word of a block of documents is looked
+A text is read as one running sequence of bytes: its words with a space between them, and an end mark.
+Every byte is eight binary decisions.  For each decision and each context of up to ``DEPTH`` bytes before
+it, across words, the training texts give two counts and their Krichevsky-Trofimov estimate.
+Context-tree weighting mixes the estimates of all depths: a context counts by how well it explained the
+training bytes compared with its longer contexts.  Where a longer context was never seen for a decision,
+the longest one that was takes its share.
+
+The tree is a table and never in one place.  Its leaves are the distinct runs of ``DEPTH + 1`` bytes in all texts, with
+their number in training texts, and they grow with the corpus.  They are dealt out by the two bytes just before
+the decision, so that each task holds whole subtrees.  One pass over them weighs the subtrees, another
+passes the mixture down to the leaves.  Only the top, at most 256 contexts of one byte, goes through Spark's driver.
+
+Scores are joined to documents in blocks: each distinct run and word of a block of documents is looked
 up once, not once for each document.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,181 +31,256 @@ from tallystream.llm import wordbytes as wb
 from tallystream.llm.graph import saved
 from tallystream.session import ship_package
 
-DEPTH = 5
-CONTEXT_SHARE = 1 << 12
-BLOCK_WORDS = 4_000_000
+DEPTH = 5  # bytes of the longest context; at most 6, so that a run fits in a signed 64-bit number
+BLOCK_BYTES = 24 << 20
+HELD_RUNS = 1 << 21  # runs that a task gathers before it counts or weighs them
 SPACE, END = 0x20, 0x0A
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+LOG2 = math.log(2)
 
 
-def _word_table(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of some words, each followed by a space, and where each begins; no bytes mean the end of a text."""
-    texts = [w + b" " if w else b"\n" for w in words.to_pylist()]
-    return np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([0, *map(len, texts)])
+def byte_runs(chunk: wb.Chunk, w: wb.Words) -> tuple[np.ndarray, np.ndarray]:
+    """The run that ends at each byte of the texts of a chunk, and where each text's runs begin.
 
-
-def _contexts(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """The ``DEPTH`` bytes before each byte, the nearest lowest; spaces stand before a word."""
-    place = np.arange(len(data)) - np.repeat(begins[:-1], np.diff(begins))
-    context = np.zeros(len(data), dtype=np.int64)
+    The last byte of a run is the lowest of its number; the ``DEPTH`` bytes before it
+    follow from the highest down, the nearest first.  End marks stand before a text.
+    """
+    data = chunk.data.copy()
+    data[(data >= 0x41) & (data <= 0x5A)] += 0x20
+    keep = wb.NOT_SPACE[data]
+    follows = np.ones(len(w.starts), dtype=bool)
+    follows[w.bounds[:-1][np.diff(w.bounds) > 0]] = False
+    spaces = w.starts[follows] - 1
+    keep[spaces], data[spaces] = True, SPACE
+    ends = np.concatenate([[0], np.cumsum(keep)])[chunk.offsets]
+    # After each text its end mark, repeated to be the context of the next one.
+    line = np.insert(data[keep], np.repeat(ends, DEPTH), END).astype(np.int64)
+    n = len(line) - DEPTH
+    runs = line[DEPTH:].copy()
     for back in range(1, DEPTH + 1):
-        before = np.full(len(data), SPACE, dtype=np.int64)
-        before[back:] = np.where(place[back:] >= back, data[:-back], SPACE)
-        context |= before << (8 * (back - 1))
-    return context
+        runs |= line[DEPTH - back:DEPTH - back + n] << (8 * (DEPTH + 1 - back))
+    own = np.ones(n, dtype=bool)
+    texts = np.arange(1, len(ends))
+    for repeat in range(1, DEPTH):
+        own[ends[1:] + (texts - 1) * DEPTH + repeat] = False
+    return runs[own], ends + np.arange(len(ends))
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of several sorted parts, with the sums of their counts."""
+    keys, counts = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    return keys[new], np.add.reduceat(counts[order], new) if len(new) else counts
+
+
+def _count_runs(batches):
+    """``(run, count)``: distinct runs with their number in training texts, summed over large parts of a task."""
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+    batch_of = lambda keys, counts: pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["run", "count"])
+    for batch in batches:
+        trained = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+        for chunk in wb.chunks(batch.column("text")):
+            runs, bounds = byte_runs(chunk, wb.words(chunk))
+            learnt = np.repeat(trained[chunk.first:chunk.last], np.diff(bounds))
+            parts.append(np.unique(runs[learnt], return_counts=True))
+            others = np.unique(runs[~learnt], return_counts=True)[0]
+            parts.append((others, np.zeros(len(others), dtype=np.int64)))
+            if sum(len(keys) for keys, _ in parts) > HELD_RUNS:
+                parts = [_summed(parts)]
+                if len(parts[0][0]) > HELD_RUNS // 2:
+                    yield batch_of(*parts.pop())
+    if parts:
+        yield batch_of(*_summed(parts))
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function for positive numbers, by Stirling's series."""
+    y, product = x + 8, x.copy()
+    for i in range(1, 8):
+        product *= x + i
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - np.log(product)
+
+
+def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log probability that Krichevsky-Trofimov estimates give to so many zeros and ones."""
+    result = np.zeros(zeros.shape)
+    some = zeros + ones > 0
+    a, b = zeros[some].astype(float), ones[some].astype(float)
+    result[some] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - math.log(math.pi)
+    return result
+
+
+class Level:
+    """All nodes of one depth for one decision: their estimate of a one, and its share in the mixture with longer contexts."""
+
+    def __init__(self, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None):
+        """``below``: the summed log weights of each node's longer contexts; None at the greatest depth."""
+        self.seen = zeros + ones > 0
+        self.one = (ones + 0.5) / (zeros + ones + 1)
+        own = _log_estimate(zeros, ones)
+        self.weight = own if below is None else np.logaddexp(own, below) - LOG2
+        self.share = np.ones_like(own) if below is None else np.exp(own - LOG2 - self.weight)
+
+    def descend(self, mixed: np.ndarray, left: np.ndarray, above: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What passes down to longer contexts, from what came down: the mixture so far, the share left, the full prediction."""
+        full = np.where(self.seen, mixed + left * self.one, above)
+        mixed = np.where(self.seen, mixed + left * self.share * self.one, above)
+        return mixed, np.where(self.seen, left * (1 - self.share), 0), full
+
+
+class Subtrees:
+    """The nodes of depth 2 and more above some sorted runs."""
+
+    def __init__(self, runs: np.ndarray, counts: np.ndarray):
+        self.rows = [(runs, counts, None)]  # deepest first: runs, counts, and the place of each deeper run among them
+        for _ in range(DEPTH - 2):
+            runs, counts, _ = self.rows[-1]
+            shorter, place = np.unique((runs >> 16 << 8) | (runs & 255), return_inverse=True)
+            self.rows.append((shorter, np.bincount(place, counts, len(shorter)).astype(np.int64), place))
+
+    def levels(self, bit: int) -> tuple[list[Level], list[np.ndarray], np.ndarray]:
+        """Levels for one of the eight decisions, deepest first; the node above each node; and the node of each run."""
+        levels, ups, below, nodes, lowest = [], [], None, None, None
+        for runs, counts, place in self.rows:
+            prefix = runs >> (8 - bit)
+            new = np.concatenate([[True], prefix[1:] != prefix[:-1]])
+            begins, own = np.flatnonzero(new), np.cumsum(new) - 1
+            total, ones = np.add.reduceat(counts, begins), np.add.reduceat(counts * ((runs >> (7 - bit)) & 1), begins)
+            if levels:
+                up = np.zeros(len(levels[-1].one), dtype=np.int64)
+                up[nodes] = own[place]
+                ups.append(up)
+                below = np.bincount(up, levels[-1].weight, len(begins))
+            levels.append(Level(total - ones, ones, below))
+            nodes, lowest = own, own if lowest is None else lowest
+        # A node of depth 2 hangs below its nearest byte, at the same decision.
+        top = self.rows[-1][0]
+        slots = np.zeros(len(levels[-1].one), dtype=np.int64)
+        slots[nodes] = (top >> 16 << 8) | ((256 | (top & 255)) >> (8 - bit))
+        return levels, [*ups, slots], lowest
+
+
+def _whole_subtrees(batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs and counts of a task, sorted by run, cut only where the two nearest bytes change."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    size = 0
+    for batch in batches:
+        if batch.num_rows:
+            runs, counts = batch.column("run").to_numpy(), batch.column("count").to_numpy()
+            area = runs >> (8 * (DEPTH - 1))
+            if size + len(runs) > HELD_RUNS:
+                cut = int(np.searchsorted(area, area[-1]))
+                if cut or (held and held[-1][0][-1] >> (8 * (DEPTH - 1)) != area[0]):
+                    yield tuple(np.concatenate(x) for x in zip(*held, (runs[:cut], counts[:cut])))
+                    runs, counts, held, size = runs[cut:], counts[cut:], [], 0
+            held.append((runs, counts))
+            size += len(runs)
+    if held:
+        yield tuple(np.concatenate(x) for x in zip(*held))
+
+
+def _weigh(batches):
+    """For each nearest byte: counts of the bytes after it, and the log weights below its 255 decisions."""
+    below, counts = np.zeros(1 << 16), np.zeros(1 << 16, dtype=np.int64)
+    for runs, n in _whole_subtrees(batches):
+        trees = Subtrees(runs, n)
+        top, sums, _ = trees.rows[-1]
+        np.add.at(counts, (top >> 16 << 8) | (top & 255), sums)
+        for bit in range(8):
+            levels, ups, _ = trees.levels(bit)
+            below += np.bincount(ups[-1], levels[-1].weight, 1 << 16)
+    slots = np.flatnonzero((below != 0) | (counts > 0))
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(below[slots]), pa.array(counts[slots])], ["slot", "below", "count"])
+
+
+def _top(slots: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the root and the contexts of one byte pass down to each decision of each context."""
+    below, tree = np.zeros((256, 256)), np.zeros((256, 512))
+    at = slots.column("slot").to_numpy()
+    below.flat[at] = slots.column("below").to_numpy()
+    tree[at >> 8, 256 + (at & 255)] = slots.column("count").to_numpy()
+    for i in range(255, 0, -1):
+        tree[:, i] = tree[:, 2 * i] + tree[:, 2 * i + 1]
+    zeros, ones = tree[:, 0::2], tree[:, 1::2].copy()
+    zeros, ones = np.where(np.arange(256) > 0, zeros, 0), np.where(np.arange(256) > 0, ones, 0)
+    first = Level(zeros, ones, below)
+    root = Level(zeros.sum(axis=0), ones.sum(axis=0), first.weight.sum(axis=0))
+    return tuple(x.ravel() for x in first.descend(*root.descend(np.zeros(256), np.ones(256), np.full(256, 0.5))))
+
+
+def _score_runs(top: tuple[np.ndarray, np.ndarray, np.ndarray]):
+    """``(run, score)``: log10 probability of the last byte of each run after the others."""
+    def score(batches):
+        for runs, counts in _whole_subtrees(batches):
+            trees, scores = Subtrees(runs, counts), np.zeros(len(runs))
+            for bit in range(8):
+                levels, ups, lowest = trees.levels(bit)
+                passed = top
+                for level, up in zip(reversed(levels), reversed(ups)):
+                    passed = level.descend(*(x[up] for x in passed))
+                one = passed[2][lowest]
+                scores += np.log10(np.where((runs >> (7 - bit)) & 1, one, 1 - one))
+            for at in range(0, len(runs), 1 << 16):
+                yield pa.RecordBatch.from_arrays([pa.array(runs[at:at + (1 << 16)]), pa.array(scores[at:at + (1 << 16)])], ["run", "score"])
+    return score
+
+
+def run_scores(texts: DataFrame) -> DataFrame:
+    """``(run, score)`` for every distinct run of bytes in ``texts(held_out, text)``, learnt from texts that are not held out."""
+    area = F.shiftright("run", 8 * (DEPTH - 1))
+    runs = saved(texts.mapInArrow(_count_runs, "run long, count long").repartition(area.alias("area")).groupBy(area.alias("area"), "run")
+                 .agg(F.sum("count").alias("count")).select("run", "count").sortWithinPartitions("run"))
+    slots = runs.mapInArrow(_weigh, "slot long, below double, count long").groupBy("slot").agg(F.sum("below").alias("below"), F.sum("count").alias("count"))
+    return runs.mapInArrow(_score_runs(_top(slots.toArrow())), "run long, score double")
 
 
 def _count_words(batches):
-    """Distinct words of each batch with their number in training texts; the end of a text is the empty word."""
+    """Distinct words of each batch with their number in training texts; the end of a text has hash 0."""
     for batch in batches:
         trained = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-        hashes, counts, words = [np.zeros(1, dtype=np.uint64)], [np.array([trained.sum()])], [pa.array([b""], pa.binary())]
+        parts = [(np.zeros(1, dtype=np.int64), np.array([trained.sum()]))]
         for chunk in wb.chunks(batch.column("text")):
             w = wb.words(chunk, lower=True)
-            keys, first, which = np.unique(w.hashes, return_index=True, return_inverse=True)
-            weight = np.repeat(trained[chunk.first:chunk.last], np.diff(w.bounds))
-            hashes.append(keys)
-            counts.append(np.bincount(which, weight, len(keys)).astype(np.int64))
-            text = chunk.data.tobytes()
-            words.append(pa.array([text[a:b].lower() for a, b in zip(w.starts[first].tolist(), w.ends[first].tolist())], pa.binary()))
-        keys, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), pa.concat_arrays(words).take(pa.array(first)),
-             pa.array(np.bincount(which, np.concatenate(counts), len(keys)).astype(np.int64))], ["hash", "word", "count"])
-
-
-def _count_contexts(batches):
-    """``(key, count)``: how often a byte follows a context; the byte is the lowest of the key."""
-    for batch in batches:
-        if batch.num_rows:
-            data, begins = _word_table(batch.column("word"))
-            weight = np.repeat(batch.column("count").to_numpy(), np.diff(begins))
-            keys, which = np.unique((_contexts(data, begins) << 8) | data, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(which, weight).astype(np.int64))], ["key", "count"])
-
-
-class ContextTree:
-    """Log10 probabilities of the next byte for every node, deepest contexts last."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        """``levels``: for each depth the sorted contexts and their counts of next bytes, one row each."""
-        self.contexts = [contexts for contexts, _ in levels]
-        sums, parents, estimates = [], [None], []
-        for depth, (contexts, counts) in enumerate(levels):
-            tree = np.zeros((len(contexts), 512))
-            tree[:, 256:] = counts
-            for i in range(255, 0, -1):
-                tree[:, i] = tree[:, 2 * i] + tree[:, 2 * i + 1]
-            sums.append(tree)
-            if depth:
-                parents.append(np.searchsorted(self.contexts[depth - 1], contexts & ((1 << (8 * (depth - 1))) - 1)))
-            estimates.append((tree[:, 3::2] + 0.5) / (tree[:, 1:256] + 1))  # of a one, at the inner nodes 1 to 255
-        # From the deepest contexts up: the share of a node's own estimate in the mixture.
-        shares, weighted = [None] * len(levels), None
-        for depth in range(len(levels) - 1, -1, -1):
-            own = self._log_estimate(sums[depth])
-            shares[depth] = np.ones_like(own)
-            if weighted is not None and len(weighted):
-                below, rest = np.zeros_like(own), sums[depth].copy()
-                np.add.at(below, parents[depth + 1], weighted)
-                np.subtract.at(rest, parents[depth + 1], sums[depth + 1])
-                below += self._log_estimate(rest)  # contexts that are no nodes
-                both = np.logaddexp(own, below) - math.log(2)
-                inner = np.isin(np.arange(len(own)), parents[depth + 1])
-                shares[depth][inner] = np.exp(own - both - math.log(2))[inner]
-                own = np.where(inner[:, None], both, own)
-            weighted = own
-        # From the root down: mix the estimates along each path.
-        bits = np.arange(256)
-        self.scores, mixed, left = [], None, None
-        for depth in range(len(levels)):
-            if depth:
-                up = parents[depth]
-                share = shares[depth - 1][up]
-                mixed = mixed[up] + left[up] * share * estimates[depth - 1][up]
-                left = left[up] * (1 - share)
-            else:
-                mixed, left = np.zeros_like(estimates[0]), np.ones_like(estimates[0])
-            one = mixed + left * estimates[depth]
-            score = np.zeros((len(one), 256))
-            for bit in range(8):
-                node = (256 | bits) >> (8 - bit)
-                chosen = (bits >> (7 - bit)) & 1
-                score += np.log10(np.where(chosen, one[:, node - 1], 1 - one[:, node - 1]))
-            self.scores.append(score.astype(np.float32))
-
-    @staticmethod
-    def _log_estimate(tree: np.ndarray) -> np.ndarray:
-        """Log probability that Krichevsky-Trofimov estimates give to the counts of each inner node."""
-        zeros, ones = tree[:, 2::2], tree[:, 3::2]
-        result = np.zeros(zeros.shape)
-        some = zeros + ones > 0
-        a, b = zeros[some], ones[some]
-        result[some] = _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - math.log(math.pi)
-        return result
-
-    def score_words(self, words: pa.Array) -> np.ndarray:
-        """Log10 probability of each word with the space after it; of an empty word, that the text ends."""
-        data, begins = _word_table(words)
-        context = _contexts(data, begins)
-        score = self.scores[0][0][data]
-        at = np.arange(len(data))
-        for depth in range(1, len(self.contexts)):
-            known = self.contexts[depth]
-            if not len(known):
-                break
-            own = context[at] & ((1 << (8 * depth)) - 1)
-            place = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            found = known[place] == own
-            at = at[found]
-            score[at] = self.scores[depth][place[found], data[at]]
-        return np.add.reduceat(score.astype(float), begins[:-1]) if len(words) else np.zeros(0)
-
-
-def train(words: DataFrame) -> ContextTree:
-    """The model of ``words(word, count)``; only frequent contexts reach the driver."""
-    keys = saved(words.where("count > 0").mapInArrow(_count_contexts, "key long, count long").groupBy("key").agg(F.sum("count").alias("count")))
-    total = keys.agg(F.sum("count")).first()[0] or 0
-    levels = []
-    for depth in range(DEPTH + 1):
-        context = F.shiftright("key", 8).bitwiseAND((1 << (8 * depth)) - 1)
-        counts = keys.groupBy(context.alias("context"), F.col("key").bitwiseAND(255).alias("byte")).agg(F.sum("count").alias("count"))
-        often = keys.groupBy(context.alias("context")).agg(F.sum("count").alias("n")).where(F.col("n") * CONTEXT_SHARE >= total)
-        rows = counts.join(often.select("context"), "context").toArrow()
-        contexts, which = np.unique(rows.column("context").to_numpy(), return_inverse=True)
-        if depth == 0 and not len(contexts):
-            contexts = np.zeros(1, dtype=np.int64)
-        table = np.zeros((len(contexts), 256))
-        table[which, rows.column("byte").to_numpy()] = rows.column("count").to_numpy()
-        levels.append((contexts, table))
-    return ContextTree(levels)
-
-
-def _block_words(table: pa.Table) -> pa.Table:
-    """The distinct words of a block of documents."""
-    found = [np.unique(wb.words(chunk, lower=True).hashes) for chunk in wb.chunks(table.column("text"))]
-    hashes = np.unique(np.concatenate(found)) if found else np.zeros(0, dtype=np.uint64)
-    return pa.table({"block": pa.array(np.full(len(hashes), table.column("block")[0].as_py()), pa.int64()), "hash": pa.array(hashes.view(np.int64))})
-
-
-def _score_block(end: tuple[int, float], trained: int, distinct: int):
-    """Sums over the tokens of each document, from the values of the block's distinct words."""
+            keys, which = np.unique(w.hashes.view(np.int64), return_inverse=True)
+            learnt = np.repeat(trained[chunk.first:chunk.last], np.diff(w.bounds))
+            parts.append((keys, np.bincount(which, learnt, len(keys)).astype(np.int64)))
+        keys, counts = _summed(parts)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["hash", "count"])
+
+
+def _block_keys(table: pa.Table) -> pa.Table:
+    """The distinct words and runs of a block of documents."""
+    words, runs = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for chunk in wb.chunks(table.column("text")):
+        w = wb.words(chunk, lower=True)
+        words.append(np.unique(w.hashes.view(np.int64), return_counts=True)[0])
+        runs.append(np.unique(byte_runs(chunk, w)[0], return_counts=True)[0])
+    words, runs = (np.unique(np.concatenate(x), return_counts=True)[0] for x in (words, runs))
+    return pa.table({"block": pa.array(np.full(len(words) + len(runs), table.column("block")[0].as_py()), pa.int64()),
+                     "is_run": pa.array(np.arange(len(words) + len(runs)) >= len(words)), "key": pa.array(np.concatenate([words, runs]))})
+
+
+def _score_block(ends: int, trained: int, distinct: int):
+    """Sums over the tokens and bytes of each document, from the values of the block's distinct words and runs."""
     def run(documents: pa.Table, values: pa.Table) -> pa.Table:
-        hashes = values.column("hash").to_numpy().view(np.uint64)
-        order = np.argsort(hashes)
-        hashes, counts, scores = hashes[order], values.column("count").to_numpy()[order], values.column("score").to_numpy()[order]
+        is_run = values.column("is_run").to_numpy()
+        key, value = values.column("key").to_numpy(), values.column("value").to_numpy()
+        words, counts, runs, scores = pd.Index(key[~is_run]), value[~is_run], pd.Index(key[is_run]), value[is_run]
         per_token, base = math.log10(trained + distinct + 1), np.log10(counts + 1.0)
+        total = lambda x, bounds: np.diff(np.concatenate([[0], np.cumsum(x)])[bounds])
         sums = []
         for chunk in wb.chunks(documents.column("text")):
             w = wb.words(chunk, lower=True)
-            at = np.searchsorted(hashes, w.hashes)
-            total = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[w.bounds])
-            tokens = np.diff(w.bounds) + 1
-            sums.append((tokens, total(counts[at] > 0) + (end[0] > 0), total(base[at]) + math.log10(end[0] + 1) - tokens * per_token, total(scores[at]) + end[1]))
-        tokens, known, base_score, score = map(np.concatenate, zip(*sums))
+            at, tokens = words.get_indexer(w.hashes.view(np.int64)), np.diff(w.bounds) + 1
+            of_text, bounds = byte_runs(chunk, w)
+            sums.append((tokens, total(counts[at] > 0, w.bounds) + (ends > 0), total(base[at], w.bounds) + math.log10(ends + 1) - tokens * per_token,
+                         total(scores[runs.get_indexer(of_text)], bounds), np.diff(bounds)))
+        tokens, known, base_score, score, size = map(np.concatenate, zip(*sums))
         return pa.table({"doc_id": documents.column("doc_id"), "held_out": documents.column("held_out"), "n_tokens": pa.array(tokens, pa.int64()),
                          "n_known": pa.array(known, pa.int64()), "train_tokens": pa.array(np.full(len(tokens), trained), pa.int64()),
-                         "base_score": pa.array(base_score, pa.float64()), "score": pa.array(score, pa.float64())})
+                         "base_score": pa.array(base_score, pa.float64()), "score": pa.array(score, pa.float64()),
+                         "bits_per_byte": pa.array(-score / size * math.log2(10), pa.float64())})
     return run
 
 
@@ -215,39 +289,23 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     Tokens are the words (cut at U+0020 and U+0009 to U+000D, A-Z lower-cased) and one end.
     ``base_score`` sums log10((c + 1) / (N + V + 1)) over the tokens: c the token's count, N all, V
-    distinct training tokens.  ``score`` is the model's log10 probability of the text;
-    divided by its length it gives the code length per byte.  ``n_known`` counts tokens with c > 0.
-    Null and empty texts are one end token; a null ``held_out`` counts as false.
+    distinct training tokens.  ``score`` is the model's log10 probability of the text, byte by byte in
+    order, and ``bits_per_byte`` the code length that follows.  ``n_known`` counts tokens with c > 0.
+    Null and empty texts are one end token; a null ``held_out`` counts as false.  Repeated rows, rows without
+    an id and further columns do no harm: each row is learnt from and scored, and only the three columns are read.
     """
     spark = documents.sparkSession
     ship_package(spark)
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    words = saved(rows.select("held_out", "text").mapInArrow(_count_words, "hash long, word binary, count long")
-                  .groupBy("hash", "word").agg(F.sum("count").alias("count")))
+    texts = rows.select("held_out", "text")
+    words = saved(texts.mapInArrow(_count_words, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count")))
     totals = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count_if(F.col("count") > 0).alias("v"),
-                       F.count_if(F.col("count") == 1).alias("once"), F.count_if(F.col("count") == 2).alias("twice")).first()
-    ends = words.where("hash = 0").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    model = train(words)
-    discount = (totals.once + 1) / (totals.once + 2 * totals.twice + 2)
-
-    def word_scores(table: pa.RecordBatch, tree: ContextTree) -> np.ndarray:
-        """Log10 probability of words by their counts, with the byte model for what the discounts leave."""
-        spelt, count = tree.score_words(table.column("word")), table.column("count").to_numpy()
-        left = math.log10((discount * totals.v + 1) / (totals.n + 1)) + spelt
-        seen = np.log10(np.maximum(count - discount, 1e-300) / (totals.n + 1))
-        return np.where(count > 0, np.logaddexp(left * math.log(10), seen * math.log(10)) / math.log(10), left)
-
-    shared = spark.sparkContext.broadcast(model)
-    end = (ends, float(word_scores(pa.RecordBatch.from_pydict({"word": pa.array([b""], pa.binary()), "count": pa.array([ends], pa.int64())}), model)[0]))
-
-    def score(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("hash"), batch.column("count"), pa.array(word_scores(batch, shared.value))],
-                                             ["hash", "count", "score"])
-    scored = words.where("hash <> 0").mapInArrow(score, "hash long, count long, score double")
-    blocks = max(1, -(-totals.n // BLOCK_WORDS))
-    blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    values = blocked.groupBy("block").applyInArrow(_block_words, "block long, hash long").join(scored, "hash")
-    return blocked.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(
-        _score_block(end, totals.n, totals.v),
-        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+                       F.coalesce(F.sum(F.when(F.col("hash") == 0, F.col("count"))), F.lit(0)).alias("ends")).first()
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    values = words.select(F.lit(False).alias("is_run"), F.col("hash").alias("key"), F.col("count").cast("double").alias("value")).union(
+        run_scores(texts).select(F.lit(True), "run", "score"))
+    blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, -(-size // BLOCK_BYTES)))))
+    found = blocked.groupBy("block").applyInArrow(_block_keys, "block long, is_run boolean, key long").join(values, ["is_run", "key"])
+    return blocked.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        _score_block(totals.ends, totals.n, totals.v),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")

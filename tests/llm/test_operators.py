@@ -177,17 +177,6 @@ def test_text_scores(documents, texts):
         assert r.score < 0
 
 
-def test_next_bytes_are_a_distribution():
-    table = np.zeros((1, 256))
-    table[0, [65, 66]] = [30, 10]
-    deeper = np.zeros((2, 256))
-    deeper[0, 65], deeper[1, 66] = 25, 9
-    tree = context_tree.ContextTree([(np.array([0]), table), (np.array([65, 66]), deeper)])
-    for scores in tree.scores:
-        assert np.allclose((10.0 ** scores).sum(axis=1), 1, atol=1e-4)
-    assert tree.scores[1][0, 65] > tree.scores[0][0, 65] > tree.scores[1][1, 65]
-
-
 def test_classifier_on_held_out_labels(spark):
     """Made-up prose; rejected documents hold one of three made-up insults, or are mostly symbols."""
     rnd = np.random.default_rng(5)
