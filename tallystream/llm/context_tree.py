@@ -22,7 +22,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +52,12 @@ def byte_runs(chunk: wb.Chunk, w: wb.Words) -> tuple[np.ndarray, np.ndarray]:
     keep[spaces], data[spaces] = True, SPACE
     ends = np.concatenate([[0], np.cumsum(keep)])[chunk.offsets]
     # After each text its end mark, repeated to be the context of the next one.
-    line = np.insert(data[keep], np.repeat(ends, DEPTH), END).astype(np.int64)
+    line = np.insert(data[keep], np.repeat(ends, DEPTH), END)
     n = len(line) - DEPTH
-    runs = line[DEPTH:].copy()
-    for back in range(1, DEPTH + 1):
-        runs |= line[DEPTH - back:DEPTH - back + n] << (8 * (DEPTH + 1 - back))
+    runs = np.zeros(n, dtype=np.int64)
+    for place in [*range(DEPTH - 1, -1, -1), DEPTH]:
+        runs <<= 8
+        runs |= line[place:place + n]
     own = np.ones(n, dtype=bool)
     texts = np.arange(1, len(ends))
     for repeat in range(1, DEPTH):
@@ -74,24 +74,30 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[new], np.add.reduceat(counts[order], new) if len(new) else counts
 
 
-def _count_runs(batches):
-    """``(run, count)``: distinct runs with their number in training texts, summed over large parts of a task."""
-    parts: list[tuple[np.ndarray, np.ndarray]] = []
-    batch_of = lambda keys, counts: pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["run", "count"])
+def _count_keys(batches):
+    """``(is_run, key, count)``: distinct words and runs with their number in training texts, summed over large parts of a task.
+
+    A word's key is its hash; the end of a text has key 0.
+    """
+    parts: tuple[list, list] = [], []
+    batch_of = lambda kind, keys, counts: pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(keys), bool(kind))), pa.array(keys), pa.array(counts)], ["is_run", "key", "count"])
     for batch in batches:
         trained = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+        parts[0].append((np.zeros(1, dtype=np.int64), np.array([trained.sum()])))
         for chunk in wb.chunks(batch.column("text")):
-            runs, bounds = byte_runs(chunk, wb.words(chunk))
-            learnt = np.repeat(trained[chunk.first:chunk.last], np.diff(bounds))
-            parts.append(np.unique(runs[learnt], return_counts=True))
-            others = np.unique(runs[~learnt], return_counts=True)[0]
-            parts.append((others, np.zeros(len(others), dtype=np.int64)))
-            if sum(len(keys) for keys, _ in parts) > HELD_RUNS:
-                parts = [_summed(parts)]
-                if len(parts[0][0]) > HELD_RUNS // 2:
-                    yield batch_of(*parts.pop())
-    if parts:
-        yield batch_of(*_summed(parts))
+            w = wb.words(chunk, lower=True)
+            for kind, (keys, bounds) in enumerate(((w.hashes.view(np.int64), w.bounds), byte_runs(chunk, w))):
+                learnt = np.repeat(trained[chunk.first:chunk.last], np.diff(bounds))
+                others = np.unique(keys[~learnt], return_counts=True)[0]
+                parts[kind].extend([np.unique(keys[learnt], return_counts=True), (others, np.zeros(len(others), dtype=np.int64))])
+                if sum(len(keys) for keys, _ in parts[kind]) > HELD_RUNS:
+                    parts[kind][:] = [_summed(parts[kind])]
+                    if len(parts[kind][0][0]) > HELD_RUNS // 2:
+                        yield batch_of(kind, *parts[kind].pop())
+    for kind in range(2):
+        if parts[kind]:
+            yield batch_of(kind, *_summed(parts[kind]))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -226,27 +232,49 @@ def _score_runs(top: tuple[np.ndarray, np.ndarray, np.ndarray]):
     return score
 
 
-def run_scores(texts: DataFrame) -> DataFrame:
-    """``(run, score)`` for every distinct run of bytes in ``texts(held_out, text)``, learnt from texts that are not held out."""
-    area = F.shiftright("run", 8 * (DEPTH - 1))
-    runs = saved(texts.mapInArrow(_count_runs, "run long, count long").repartition(area.alias("area")).groupBy(area.alias("area"), "run")
-                 .agg(F.sum("count").alias("count")).select("run", "count").sortWithinPartitions("run"))
+def count_keys(texts: DataFrame) -> DataFrame:
+    """``(is_run, key, count)`` for every distinct word and run of bytes in ``texts(held_out, text)``, ready to be weighed."""
+    area = F.when(F.col("is_run"), F.shiftright("key", 8 * (DEPTH - 1))).otherwise(F.col("key")).alias("area")
+    return saved(texts.mapInArrow(_count_keys, "is_run boolean, key long, count long").repartition(area).groupBy(area, "is_run", "key")
+                 .agg(F.sum("count").alias("count")).select("is_run", "key", "count").sortWithinPartitions("is_run", "key"))
+
+
+def run_scores(keys: DataFrame) -> DataFrame:
+    """``(run, score)`` for every run of ``count_keys``."""
+    runs = keys.where("is_run").select(F.col("key").alias("run"), "count")
     slots = runs.mapInArrow(_weigh, "slot long, below double, count long").groupBy("slot").agg(F.sum("below").alias("below"), F.sum("count").alias("count"))
     return runs.mapInArrow(_score_runs(_top(slots.toArrow())), "run long, score double")
 
 
-def _count_words(batches):
-    """Distinct words of each batch with their number in training texts; the end of a text has hash 0."""
-    for batch in batches:
-        trained = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-        parts = [(np.zeros(1, dtype=np.int64), np.array([trained.sum()]))]
-        for chunk in wb.chunks(batch.column("text")):
-            w = wb.words(chunk, lower=True)
-            keys, which = np.unique(w.hashes.view(np.int64), return_inverse=True)
-            learnt = np.repeat(trained[chunk.first:chunk.last], np.diff(w.bounds))
-            parts.append((keys, np.bincount(which, learnt, len(keys)).astype(np.int64)))
-        keys, counts = _summed(parts)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["hash", "count"])
+class Lookup:
+    """Values of keys that are all known.
+
+    A key that shares its slot of a table with no other needs no comparison; the others have slots in a further, smaller table.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.tables: list[np.ndarray] = []
+        while len(keys):
+            size = 1 << (8 * len(keys)).bit_length()
+            slots = self._slots(keys, len(self.tables), size)
+            alone = np.bincount(slots, minlength=size)[slots] == 1
+            table = np.full(size, np.nan)
+            table[slots[alone]] = values[alone]
+            self.tables.append(table)
+            keys, values = keys[~alone], values[~alone]
+
+    @staticmethod
+    def _slots(keys: np.ndarray, number: int, size: int) -> np.ndarray:
+        return (wb.mix(keys.view(np.uint64) + np.uint64(number)) & np.uint64(size - 1)).view(np.int64)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        result, open_ = np.zeros(len(keys)), np.arange(len(keys))
+        for number, table in enumerate(self.tables):
+            found = table[self._slots(keys, number, len(table))]
+            result[open_] = found
+            missing = np.isnan(found)
+            open_, keys = open_[missing], keys[missing]
+        return result
 
 
 def _block_keys(table: pa.Table) -> pa.Table:
@@ -266,16 +294,15 @@ def _score_block(ends: int, trained: int, distinct: int):
     def run(documents: pa.Table, values: pa.Table) -> pa.Table:
         is_run = values.column("is_run").to_numpy()
         key, value = values.column("key").to_numpy(), values.column("value").to_numpy()
-        words, counts, runs, scores = pd.Index(key[~is_run]), value[~is_run], pd.Index(key[is_run]), value[is_run]
-        per_token, base = math.log10(trained + distinct + 1), np.log10(counts + 1.0)
+        counts, scores, per_token = Lookup(key[~is_run], value[~is_run]), Lookup(key[is_run], value[is_run]), math.log10(trained + distinct + 1)
         total = lambda x, bounds: np.diff(np.concatenate([[0], np.cumsum(x)])[bounds])
         sums = []
         for chunk in wb.chunks(documents.column("text")):
             w = wb.words(chunk, lower=True)
-            at, tokens = words.get_indexer(w.hashes.view(np.int64)), np.diff(w.bounds) + 1
-            of_text, bounds = byte_runs(chunk, w)
-            sums.append((tokens, total(counts[at] > 0, w.bounds) + (ends > 0), total(base[at], w.bounds) + math.log10(ends + 1) - tokens * per_token,
-                         total(scores[runs.get_indexer(of_text)], bounds), np.diff(bounds)))
+            count, tokens = counts[w.hashes.view(np.int64)], np.diff(w.bounds) + 1
+            runs, bounds = byte_runs(chunk, w)
+            sums.append((tokens, total(count > 0, w.bounds) + (ends > 0), total(np.log10(count + 1), w.bounds) + math.log10(ends + 1) - tokens * per_token,
+                         total(scores[runs], bounds), np.diff(bounds)))
         tokens, known, base_score, score, size = map(np.concatenate, zip(*sums))
         return pa.table({"doc_id": documents.column("doc_id"), "held_out": documents.column("held_out"), "n_tokens": pa.array(tokens, pa.int64()),
                          "n_known": pa.array(known, pa.int64()), "train_tokens": pa.array(np.full(len(tokens), trained), pa.int64()),
@@ -297,13 +324,12 @@ def score_texts(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     ship_package(spark)
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    texts = rows.select("held_out", "text")
-    words = saved(texts.mapInArrow(_count_words, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count")))
+    keys = count_keys(rows.select("held_out", "text"))
+    words = keys.where("not is_run")
     totals = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count_if(F.col("count") > 0).alias("v"),
-                       F.coalesce(F.sum(F.when(F.col("hash") == 0, F.col("count"))), F.lit(0)).alias("ends")).first()
+                       F.coalesce(F.sum(F.when(F.col("key") == 0, F.col("count"))), F.lit(0)).alias("ends")).first()
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    values = words.select(F.lit(False).alias("is_run"), F.col("hash").alias("key"), F.col("count").cast("double").alias("value")).union(
-        run_scores(texts).select(F.lit(True), "run", "score"))
+    values = words.select("is_run", "key", F.col("count").cast("double").alias("value")).union(run_scores(keys).select(F.lit(True), "run", "score"))
     blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, -(-size // BLOCK_BYTES)))))
     found = blocked.groupBy("block").applyInArrow(_block_keys, "block long, is_run boolean, key long").join(values, ["is_run", "key"])
     return blocked.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(

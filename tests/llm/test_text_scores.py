@@ -96,6 +96,6 @@ def test_order_of_words_counts(spark, texts):
 
 
 def test_more_texts_give_more_contexts(spark, texts):
-    sizes = [context_tree.run_scores(spark.createDataFrame([(i, t, False) for i, t in texts[:n]], COLUMNS).select("held_out", "text")).count()
+    sizes = [context_tree.count_keys(spark.createDataFrame([(i, t, False) for i, t in texts[:n]], COLUMNS)).where("is_run").count()
              for n in (5, 20, 40)]
     assert sizes[0] < sizes[1] < sizes[2]
