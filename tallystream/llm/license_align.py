@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from tallystream.llm import wordbytes as wb
 from tallystream.session import ship_package
 
-# Usual wordings of licence notices, by SPDX identifier.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are "
+    "met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution.")
+
+# Usual wordings of licence notices, by SPDX identifier: short lines, standard file headers and licence conditions.
 WORDINGS = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
@@ -41,6 +47,32 @@ WORDINGS = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0 Universal."),
+    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+                         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+                         "later version."),
+    ("GPL-2.0-or-later", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+                         "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+                         "later version."),
+    ("AGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+                          "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+                          "any later version."),
+    ("LGPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                          "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+                          "any later version."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                          "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+                          "option) any later version."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
+            "that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("BSD-3-Clause", BSD_CONDITIONS + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
 ]
 
 
@@ -81,7 +113,11 @@ def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def find_notices(words: list, wordings: list[tuple[str, list]], coverage: float) -> list[tuple[str, float, int, int]]:
-    """``(licence, coverage, first word, last word)`` of the best match at each place of one text."""
+    """``(licence, coverage, first word, last word)`` of the best match at each place of one text.
+
+    Of overlapping matches the one with the most aligned words is kept, so that a whole
+    notice counts before a line of it; then the one with the fewest other words.
+    """
     counts, matches = Counter(words), []
     places: dict = {}
     for n, w in enumerate(words):
@@ -107,7 +143,7 @@ def find_notices(words: list, wordings: list[tuple[str, list]], coverage: float)
                 matches.append((closeness, len(pairs), name, len(pairs) / len(wording), first, last))
                 tried = last
     best: list = []
-    for match in sorted(matches, key=lambda m: (-m[0], -m[1], m[2])):
+    for match in sorted(matches, key=lambda m: (-m[1], -m[0], m[2])):
         if all(match[5] < other[4] or match[4] > other[5] for other in best):
             best.append(match)
     return [match[2:] for match in sorted(best, key=lambda m: m[4])]

@@ -205,6 +205,18 @@ def test_licence_notices(spark):
     assert 0.8 < got[6].notices[0].coverage < 1
 
 
+def test_every_wording_is_told_apart(spark):
+    """Each known wording inside made-up text, with one word more in the longer ones."""
+    rows = []
+    for i, (_, wording) in enumerate(license_align.WORDINGS):
+        words = wording.split()
+        if len(words) > 20:
+            words.insert(7, "really")
+        rows.append((i, " ".join(["some", "code", "\n//", *words, "\nimport", "things"])))
+    got = by_id(license_align.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: [n.licence for n in r.notices] for i, r in got.items()} == {i: [name] for i, (name, _) in enumerate(license_align.WORDINGS)}
+
+
 def test_empty_tables(spark, no_documents):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     items = spark.createDataFrame([], "item_id long, text string")
