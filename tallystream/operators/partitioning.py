@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+TASK_TEXT_BYTES = 4 << 20
+ROW_BYTES = 16  # of a row beside its text
+
 
 def shuffle(df: DataFrame, n: int) -> DataFrame:
     """Spread rows evenly over ``n`` partitions (round robin)."""
@@ -23,6 +26,15 @@ def by_key(df: DataFrame, n: int, keys: Sequence[str]) -> DataFrame:
     return df.repartition(n, *keys)
 
 
+def tasks_for_text(df: DataFrame, text_col: str) -> int:
+    """How many tasks leave each about ``TASK_TEXT_BYTES`` of a column's text, at least one for each core.
+
+    Reads the column once.
+    """
+    size = df.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + ROW_BYTES)).first()[0] or 0
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_TEXT_BYTES))
+
+
 def partial_key(df: DataFrame, n: int, keys: Sequence[str], choices: int = 2) -> DataFrame:
     """Each key may go to one of ``choices`` partitions, so a hot key is shared.
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallystream.functions.text import decode_utf8
+from tallystream.operators.partitioning import by_key, tasks_for_text
 from tallystream.operators.user import Combiner, Reducer, combine_by_key, fold_by_key
 from tallystream.operators.words import word_occurrences
 from tallystream.state.delta_table import DeltaTable, run_keyed_changes
@@ -104,14 +105,15 @@ def run_expiring_totals(stream: DataFrame, table: DeltaTable, checkpoint: str, h
     def changes(batch: DataFrame) -> DataFrame:
         newest = newest_hour(batch)
         hour = F.floor(F.unix_micros("emitted_at") / HOUR_US).alias("hour")
-        counts = (word_occurrences(batch.select("txid", "attempt", hour, "sentence"), "sentence", keep=["txid", "attempt", "hour"])
-                  .groupBy("txid", "attempt", "hour", "word").agg(F.count(F.lit(1)).alias("count")))
-        notes = batch.select("txid", "attempt").distinct().select(
-            "txid", "attempt", F.lit(newest).cast("bigint").alias("hour"), F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("count"))
-        rows = table.read(only=batch.select("txid")).unionByName(counts).unionByName(notes)
-        last = rows.groupBy("txid").agg(F.max("attempt").alias("last"))
-        of_last = F.sum(F.when(F.col("attempt") == F.col("last"), F.col("count")).otherwise(0))
-        return rows.join(last, "txid").groupBy("txid", "hour", "word").agg(F.max("last").alias("attempt"), of_last.alias("count"))
+        saved = table.read(only=batch.select("txid"))
+        last = batch.select("txid", "attempt").union(saved.select("txid", "attempt")).groupBy("txid").agg(F.max("attempt").alias("last"))
+        # Sentences and saved counts learn whether they count before words are cut and dealt out, so each word is moved once.
+        counting = lambda count: F.when(F.col("attempt") == F.col("last"), count).otherwise(0).cast("bigint").alias("count")
+        words = word_occurrences(batch.join(last, "txid").select("txid", hour, "last", counting(F.lit(1)), "sentence"), "sentence", keep=["txid", "hour", "last", "count"])
+        notes = last.select("txid", F.lit(newest).cast("bigint").alias("hour"), "last", F.lit(0).cast("bigint").alias("count"), F.lit(None).cast("string").alias("word"))
+        rows = words.unionByName(notes).unionByName(saved.join(last, "txid").select("txid", "hour", "last", counting(F.col("count")), "word"))
+        return (by_key(rows, tasks_for_text(batch, "sentence"), ["txid", "word"])
+                .groupBy("txid", "hour", "word").agg(F.max("last").alias("attempt"), F.sum("count").alias("count")))
 
     def newest_hour(batch: DataFrame) -> int | None:
         latest = batch.agg(F.max(F.floor(F.unix_micros("emitted_at") / HOUR_US))).first()[0]
