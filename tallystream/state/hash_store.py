@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystream.operators.ordered import running_aggregate
+from tallystream.operators.partitioning import by_key, tasks_for_text
 from tallystream.operators.words import word_occurrences
 from tallystream.state.delta_table import DeltaTable
 
@@ -32,10 +33,19 @@ VERSION_SCHEMA = "field STRING, version BIGINT, value BIGINT, txid BIGINT"
 STATE_COLUMNS = ("store", "field", "value", "prev", "txid")
 
 
-def attempt_deltas(batches: DataFrame, text_col: str = "sentence") -> DataFrame:
-    """Per (txid, attempt, word): the word's occurrences in that attempt."""
-    return (word_occurrences(batches, text_col, keep=["txid", "attempt"])
-            .groupBy("txid", "attempt", "word").agg(F.count(F.lit(1)).alias("delta")))
+def attempt_deltas(batches: DataFrame, text_col: str = "sentence", last_attempts: DataFrame | None = None) -> DataFrame:
+    """Per (txid, attempt, word): the word's occurrences in that attempt.
+
+    With ``last_attempts`` (:func:`batch_attempts`), ``is_last`` tells whether the attempt is its batch's last.
+
+    Few words repeat within an attempt, so counting before the shuffle would hold nearly every word of a
+    file in memory.  Words are dealt to as many tasks as the text asks for instead, by word and txid, which also serves later groups by both.
+    """
+    by, rows = ["txid", "attempt"], batches
+    if last_attempts is not None:
+        by, rows = [*by, "is_last"], batches.join(last_attempts, "txid").withColumn("is_last", F.col("attempt") == F.col("last_attempt"))
+    words = by_key(word_occurrences(rows, text_col, keep=by), tasks_for_text(batches, text_col), ["word", "txid"])
+    return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("delta"))
 
 
 def batch_attempts(batches: DataFrame) -> DataFrame:
@@ -149,7 +159,7 @@ def _last_attempt_groups(batches: DataFrame, attempts: DataFrame, text_col: str)
     """
     tagged = batches.join(attempts, "txid", "inner").select(
         "txid", (F.col("attempt") == F.col("last_attempt")).alias("__last"), text_col)
-    occ = word_occurrences(tagged, text_col, keep=["txid", "__last"])
+    occ = by_key(word_occurrences(tagged, text_col, keep=["txid", "__last"]), tasks_for_text(batches, text_col), ["word", "txid"])
     return occ.groupBy("word", "txid").agg(
         F.sum(F.when(F.col("__last"), F.lit(1)).otherwise(F.lit(0))).alias("__D"))
 

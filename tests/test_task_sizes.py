@@ -3,6 +3,7 @@
 import pytest
 
 from tallystream.operators import partitioning as pt
+from tallystream.state import hash_store as hs
 from tallystream.state.delta_table import DeltaTable
 from tallystream.streaming import keyed
 
@@ -23,6 +24,15 @@ def test_tasks_follow_the_text(spark, small_tasks):
     assert pt.tasks_for_text(df.where("false"), "text") == spark.sparkContext.defaultParallelism
 
 
+def test_attempts_are_counted_in_bounded_tasks(spark, small_tasks):
+    batches = _batches(spark)
+    deltas = hs.attempt_deltas(batches)
+    assert deltas.rdd.getNumPartitions() >= 20
+    assert deltas.where("word = 'the'").selectExpr("sum(delta)", "count(*)").first()[:] == (1000, 200)
+    last = hs.attempt_deltas(batches, last_attempts=hs.batch_attempts(batches))
+    assert last.where("is_last <> (attempt = 1)").count() == 0 and last.count() == deltas.count()
+
+
 def test_expiring_counts_are_kept_in_bounded_tasks(spark, small_tasks, tmp_path):
     _batches(spark).write.parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema(_batches(spark).schema).parquet(str(tmp_path / "in"))
