@@ -18,10 +18,13 @@ OFFSET_BIN = 4096  # offsets that are matched with reading steps in one group
 
 
 def exactly_once_comparison(spark: SparkSession, base: str) -> DataFrame:
-    """Words that replayed batches miscount under some guarantee, with their total under each."""
+    """Words that replayed batches miscount under some guarantee, with their total under each.
+
+    Attempts are compared with the last one of their batch while they are still sentences, so the counts stay where they were made.
+    """
     batches = read_table(spark, base, "sentence_batches")
-    deltas = hs.attempt_deltas(batches).join(hs.batch_attempts(batches), "txid")
-    counting = F.when(F.col("attempt") == F.col("last_attempt"), F.col("delta")).otherwise(0)
+    deltas = hs.attempt_deltas(batches, last_attempts=hs.batch_attempts(batches))
+    counting = F.when(F.col("is_last"), F.col("delta")).otherwise(0)
     per_batch = deltas.groupBy("word", "txid").agg(F.sum(counting).alias("exact"), F.min_by("delta", "attempt").alias("transactional"), F.sum("delta").alias("every"))
     totals = per_batch.groupBy("word").agg(F.sum("exact").alias("exact"), F.sum("transactional").alias("transactional"), F.sum("every").alias("non_transactional"))
     return totals.where("exact <> transactional or exact <> non_transactional")
