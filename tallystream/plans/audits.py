@@ -109,7 +109,7 @@ def topic_replay_since(spark: SparkSession, base: str, hours: int = 24) -> DataF
     since = found.select(F.max("timestamp")).scalar() - F.make_dt_interval(hours=F.lit(hours))
     starts = found.where(F.col("timestamp") >= since).groupBy("topic", "partition").agg(F.min("offset").alias("start"))
     later = found.join(starts, ["topic", "partition"]).where("offset >= start")
-    return tp.distinct_records(later, ["timestamp", "key", "value"])
+    return tp.distinct_records(later, ["timestamp", "key", "value"], archive=found)
 
 
 TOPIC_REPLAY_SINCE_SQL = """

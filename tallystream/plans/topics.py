@@ -208,8 +208,9 @@ def write_resume_reformat(spark: SparkSession, base: str, out_dir: str,
 
 def offset_range_replay(spark: SparkSession, base: str, group_id: str = "word-totals") -> DataFrame:
     """Exactly the records between two saved positions of a group, payload unchanged."""
-    inside = tp.offset_range_records(read_table(spark, base, "topic_records"), read_table(spark, base, "consumer_offsets"), group_id)
-    return tp.distinct_records(inside, ["value"]).select("topic", "partition", "offset", "value")
+    archive = read_table(spark, base, "topic_records")
+    inside = tp.offset_range_records(archive, read_table(spark, base, "consumer_offsets"), group_id)
+    return tp.distinct_records(inside, ["value"], archive=archive).select("topic", "partition", "offset", "value")
 
 
 OFFSET_RANGE_REPLAY_SQL = f"""

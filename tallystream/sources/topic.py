@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 
 
 from tallystream.functions.text import decode_utf8, nonempty_lines, wrap_message
+from tallystream.operators.partitioning import by_key, tasks_for_text
 
 RECORD_KEY = ("topic", "partition", "offset")
 # Offsets per range when running values are taken along a partition's log.
 LATE_RANGE_OFFSETS = 1 << 16
 
 
-def distinct_records(records: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+def distinct_records(records: DataFrame, cols: Sequence[str] | None = None, archive: DataFrame | None = None) -> DataFrame:
     """One row per (topic, partition, offset): an archive may hold a record twice.
 
     Copies of a position always carry the same record, so any copy stands for
-    it.  Only ``cols`` (plus the position) are kept; a hash aggregate drops
-    copies inside each task before it shuffles.
+    it.  Only ``cols`` (plus the position) are kept.  Positions are dealt to as many tasks as the payloads of
+    ``archive`` (by default ``records``) ask for, so what a task remembers doesn't grow with the archive.
     """
-    return records.select(*dict.fromkeys([*RECORD_KEY, *(records.columns if cols is None else cols)])).distinct()
+    kept = records.select(*dict.fromkeys([*RECORD_KEY, *(records.columns if cols is None else cols)]))
+    return by_key(kept, tasks_for_text(records if archive is None else archive, "value"), RECORD_KEY).distinct()
 
 
 # Decoders: each turns a record into the fields a consumer sees.

@@ -3,6 +3,7 @@
 import pytest
 
 from tallystream.operators import partitioning as pt
+from tallystream.sources import topic as tp
 from tallystream.state import hash_store as hs
 from tallystream.state.delta_table import DeltaTable
 from tallystream.streaming import keyed
@@ -33,6 +34,13 @@ def test_attempts_are_counted_in_bounded_tasks(spark, small_tasks):
     assert last.where("is_last <> (attempt = 1)").count() == 0 and last.count() == deltas.count()
 
 
+def test_archived_records_are_told_apart_in_bounded_tasks(spark, small_tasks):
+    once = spark.range(500).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "CAST(repeat('v', 50) AS BINARY) AS value")
+    found = tp.distinct_records(once.union(once))
+    assert found.rdd.getNumPartitions() >= 60
+    assert found.count() == 500
+
+
 def test_expiring_counts_are_kept_in_bounded_tasks(spark, small_tasks, tmp_path):
     _batches(spark).write.parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema(_batches(spark).schema).parquet(str(tmp_path / "in"))
