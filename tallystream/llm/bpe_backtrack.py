@@ -27,6 +27,9 @@ from tallystream.session import ship_package
 
 # The piece pattern of byte-level vocabularies of this format.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+# The same pieces of ASCII text, and a word with other characters, from the space before it on.
+ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+OTHER_WORD = re.compile(r"((?:^| )[^ \x80-\U0010FFFF]*+[^\x00-\x7F][^ ]*)")
 # A space in or at the end of a longer run of white space, which doesn't begin a piece of its own.
 LONE_SPACE = re.compile(r"\s (?:\s|$)")
 KEPT_BYTES = 24 << 20  # memory that a task spends on each kind of remembered result
@@ -41,18 +44,25 @@ def byte_of_character() -> dict[str, int]:
 
 
 class Remembered(dict):
-    """Results of a function for the arguments seen last; emptied when they fill ``KEPT_BYTES``."""
+    """Results of a function for the arguments seen last, in ``kept`` bytes.
 
-    def __init__(self, function):
+    When half of them is full, its results are set aside, and those asked for again are taken back.
+    """
+
+    def __init__(self, function, kept: int = KEPT_BYTES):
         super().__init__()
-        self.function, self.size = function, 0
+        self.function, self.kept, self.size, self.older = function, kept, 0, {}
 
     def __missing__(self, argument):
-        result = self.function(argument)
+        result = self.older.get(argument)
+        if result is None:
+            result = self.function(argument)
         size = ENTRY_BYTES + 4 * len(argument) + len(result)
-        if size > KEPT_BYTES // 100:
+        if size > self.kept // 100:
             return result
-        if self.size + size > KEPT_BYTES:
+        if self.size + size > self.kept // 2:
+            self.older = {}  # freed before the copy is made
+            self.older = dict(self)
             self.clear()
             self.size = 0
         self.size += size
@@ -102,8 +112,7 @@ class Vocabulary:
         self.automaton.make_automaton()
         self.shorter = {i: next((ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ids), None) for t, i in ids.items()}
         self.length_of = {i: len(t) for i, t in tokens.items()}
-        self.pieces = Remembered(lambda piece: self.encode_piece(piece.encode()))
-        self.after_space = Remembered(lambda word: self._pieces(" " + word))
+        self.pieces = Remembered(lambda piece: self.encode_piece(piece.encode()), 2 * KEPT_BYTES)
         self.compatible: dict[tuple[int, int], bool] = {}
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -166,18 +175,17 @@ class Vocabulary:
         return struct.pack(f"<{len(tokens)}I", *tokens)
 
     def _pieces(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
+        return b"".join(map(self.pieces.__getitem__, (ASCII_PIECES if text.isascii() else PIECES).findall(text)))
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers; special tokens in the text are recognised."""
         if any(map(text.__contains__, self.special)):
             return b"".join(struct.pack("<I", self.special[part]) if part in self.special else self.encode(part)
                             for part in self.splitter.split(text))
-        if LONE_SPACE.search(text):
+        if text.isascii() or LONE_SPACE.search(text):
             return self._pieces(text)
         # Elsewhere a space begins a piece, so the text can be cut there.
-        first, *rest = text.split(" ")
-        return self._pieces(first) + b"".join(map(self.after_space.__getitem__, rest))
+        return b"".join(map(self._pieces, OTHER_WORD.split(text)))
 
 
 _LOADED: dict[int, Vocabulary] = {}
