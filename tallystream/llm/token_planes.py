@@ -25,16 +25,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream.llm import wordbytes as wb
-from tallystream.llm.bpe_backtrack import Remembered, byte_of_character
+from tallystream.llm.bpe_backtrack import KEPT_BYTES, Remembered, byte_of_character
 from tallystream.session import ship_package
 
 BLOCK_IDS = 1 << 14
 SEGMENT_IDS = 1 << 20  # a segment ends with the document that reaches this many ids
 # How the tokenizer file cuts lower-cased text.
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Words of printable ASCII and accented Latin letters, without apostrophes and special tokens, and the same cut for them.
-PLAIN = re.compile(r"[!-&(-;=-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017F]*")
-PLAIN_PIECES = re.compile(r"[a-z\u00DF-\u017F]+|[0-9]|[^a-z0-9\u00DF-\u017F]+")
+# Plain words are of printable ASCII and accented Latin letters, without apostrophes and special tokens.  The same cut for them, and any other word.
+PLAIN = r"!-&(-;=-~\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017F"
+PLAIN_PIECES = re.compile(r"[a-z\u00DF-\u017F]+|[0-9]|[^ a-z0-9\u00DF-\u017F]+")
+OTHER_WORD = re.compile(rf"((?<![^ ])[{PLAIN}]*+[^ {PLAIN}][^ ]*)")
 SCHEMA = "part int, first_id long, doc_ids array<long>, doc_sizes array<long>, plane_sizes array<int>, planes binary"
 
 
@@ -60,7 +61,7 @@ def unpack_ids(plane_sizes, planes: bytes) -> np.ndarray:
 
 
 class WordEncoder:
-    """A tokenizer whose pieces never cross white space, applied once to each distinct piece of a word."""
+    """A tokenizer whose pieces never cross white space, applied once to each distinct piece of plain words, and to other words."""
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -70,16 +71,19 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.model = self.tokenizer.model
         self.character = {b: c for c, b in byte_of_character().items()}
-        self.pieces = Remembered(self._piece)
-        self.words = Remembered(self._word)
+        self.pieces = Remembered(self._piece, 4 * KEPT_BYTES)
+        self.words = Remembered(self._word, KEPT_BYTES // 2)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.words.__getitem__, _spaced(text or "").split(" ")))
+        plain, *rest = OTHER_WORD.split(_spaced(text or ""))
+        found = [*map(self.pieces.__getitem__, PLAIN_PIECES.findall(plain.lower()))]
+        for word, plain in zip(rest[::2], rest[1::2]):
+            found.append(self.words[word])
+            found += map(self.pieces.__getitem__, PLAIN_PIECES.findall(plain.lower()))
+        return b"".join(found)
 
     def _word(self, word: str) -> bytes:
-        if PLAIN.fullmatch(word):
-            return b"".join(map(self.pieces.__getitem__, PLAIN_PIECES.findall(word.lower())))
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
