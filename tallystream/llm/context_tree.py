@@ -32,7 +32,8 @@ from tallystream.session import ship_package
 
 DEPTH = 5  # bytes of the longest context; at most 6, so that a run fits in a signed 64-bit number
 BLOCK_BYTES = 24 << 20
-HELD_RUNS = 1 << 21  # runs that a task gathers before it counts or weighs them
+HELD_RUNS = 1 << 18  # keys or runs that a task gathers before it counts or weighs them; it keeps four times as many counted keys
+LOOKUP_BYTES = 1 << 18  # text whose words and runs are looked up at once
 SPACE, END = 0x20, 0x0A
 LOG2 = math.log(2)
 
@@ -91,9 +92,9 @@ def _count_keys(batches):
                 learnt = np.repeat(trained[chunk.first:chunk.last], np.diff(bounds))
                 others = np.unique(keys[~learnt], return_counts=True)[0]
                 parts[kind].extend([np.unique(keys[learnt], return_counts=True), (others, np.zeros(len(others), dtype=np.int64))])
-                if sum(len(keys) for keys, _ in parts[kind]) > HELD_RUNS:
+                if sum(len(keys) for keys, _ in parts[kind][1:]) > HELD_RUNS:
                     parts[kind][:] = [_summed(parts[kind])]
-                    if len(parts[kind][0][0]) > HELD_RUNS // 2:
+                    if len(parts[kind][0][0]) > 4 * HELD_RUNS:
                         yield batch_of(kind, *parts[kind].pop())
     for kind in range(2):
         if parts[kind]:
@@ -255,7 +256,7 @@ class Lookup:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.tables: list[np.ndarray] = []
         while len(keys):
-            size = 1 << (8 * len(keys)).bit_length()
+            size = 1 << (2 * len(keys)).bit_length()
             slots = self._slots(keys, len(self.tables), size)
             alone = np.bincount(slots, minlength=size)[slots] == 1
             table = np.full(size, np.nan)
@@ -277,14 +278,23 @@ class Lookup:
         return result
 
 
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    """Distinct keys of several parts, sorted."""
+    keys = np.concatenate(parts)
+    keys.sort()
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]]
+
+
 def _block_keys(table: pa.Table) -> pa.Table:
     """The distinct words and runs of a block of documents."""
-    words, runs = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    parts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     for chunk in wb.chunks(table.column("text")):
         w = wb.words(chunk, lower=True)
-        words.append(np.unique(w.hashes.view(np.int64), return_counts=True)[0])
-        runs.append(np.unique(byte_runs(chunk, w)[0], return_counts=True)[0])
-    words, runs = (np.unique(np.concatenate(x), return_counts=True)[0] for x in (words, runs))
+        for held, keys in zip(parts, (w.hashes.view(np.int64), byte_runs(chunk, w)[0])):
+            held.append(_distinct([keys]))
+            if sum(map(len, held[1:])) > 4 * HELD_RUNS:
+                held[:] = [_distinct(held)]
+    words, runs = map(_distinct, parts)
     return pa.table({"block": pa.array(np.full(len(words) + len(runs), table.column("block")[0].as_py()), pa.int64()),
                      "is_run": pa.array(np.arange(len(words) + len(runs)) >= len(words)), "key": pa.array(np.concatenate([words, runs]))})
 
@@ -297,7 +307,7 @@ def _score_block(ends: int, trained: int, distinct: int):
         counts, scores, per_token = Lookup(key[~is_run], value[~is_run]), Lookup(key[is_run], value[is_run]), math.log10(trained + distinct + 1)
         total = lambda x, bounds: np.diff(np.concatenate([[0], np.cumsum(x)])[bounds])
         sums = []
-        for chunk in wb.chunks(documents.column("text")):
+        for chunk in wb.chunks(documents.column("text"), LOOKUP_BYTES):
             w = wb.words(chunk, lower=True)
             count, tokens = counts[w.hashes.view(np.int64)], np.diff(w.bounds) + 1
             runs, bounds = byte_runs(chunk, w)

@@ -3,7 +3,10 @@
 import collections
 import math
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallystream.llm import context_tree
@@ -99,3 +102,28 @@ def test_more_texts_give_more_contexts(spark, texts):
     sizes = [context_tree.count_keys(spark.createDataFrame([(i, t, False) for i, t in texts[:n]], COLUMNS)).where("is_run").count()
              for n in (5, 20, 40)]
     assert sizes[0] < sizes[1] < sizes[2]
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_tasks_hold_a_bounded_part_of_the_runs():
+    runs = np.unique(np.random.default_rng(5).integers(0, 1 << 48, 800_000))  # made up for the test
+    batches = lambda: (pa.RecordBatch.from_arrays([pa.array(x), pa.array(np.ones(len(x), dtype=np.int64))], ["run", "count"])
+                       for x in np.array_split(runs, 80))
+    top = (np.full(1 << 16, 0.5),) * 3
+    assert peak_bytes(lambda: [None for _ in context_tree._weigh(batches())]) < 200 << 20
+    assert peak_bytes(lambda: [None for _ in context_tree._score_runs(top)(batches())]) < 200 << 20
+
+
+def test_lookup_is_small_and_finds_every_key():
+    keys = np.unique(np.random.default_rng(6).integers(-1 << 62, 1 << 62, 300_000))  # made up for the test
+    values = np.arange(len(keys), dtype=float)
+    assert peak_bytes(lambda: context_tree.Lookup(keys, values)) < 100 * len(keys)
+    assert (context_tree.Lookup(keys, values)[keys[::-1]] == values[::-1]).all()
