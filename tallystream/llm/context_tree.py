@@ -278,6 +278,12 @@ class Lookup:
         return result
 
 
+def _chunks(table: pa.Table, limit: int = wb.CHUNK_BYTES) -> Iterator[wb.Chunk]:
+    """Chunks of the texts of a block, without a copy of the whole block."""
+    for part in table.column("text").chunks:
+        yield from wb.chunks(part, limit)
+
+
 def _distinct(parts: list[np.ndarray]) -> np.ndarray:
     """Distinct keys of several parts, sorted."""
     keys = np.concatenate(parts)
@@ -288,7 +294,7 @@ def _distinct(parts: list[np.ndarray]) -> np.ndarray:
 def _block_keys(table: pa.Table) -> pa.Table:
     """The distinct words and runs of a block of documents."""
     parts = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-    for chunk in wb.chunks(table.column("text")):
+    for chunk in _chunks(table):
         w = wb.words(chunk, lower=True)
         for held, keys in zip(parts, (w.hashes.view(np.int64), byte_runs(chunk, w)[0])):
             held.append(_distinct([keys]))
@@ -305,9 +311,10 @@ def _score_block(ends: int, trained: int, distinct: int):
         is_run = values.column("is_run").to_numpy()
         key, value = values.column("key").to_numpy(), values.column("value").to_numpy()
         counts, scores, per_token = Lookup(key[~is_run], value[~is_run]), Lookup(key[is_run], value[is_run]), math.log10(trained + distinct + 1)
+        del is_run, key, value
         total = lambda x, bounds: np.diff(np.concatenate([[0], np.cumsum(x)])[bounds])
         sums = []
-        for chunk in wb.chunks(documents.column("text"), LOOKUP_BYTES):
+        for chunk in _chunks(documents, LOOKUP_BYTES):
             w = wb.words(chunk, lower=True)
             count, tokens = counts[w.hashes.view(np.int64)], np.diff(w.bounds) + 1
             runs, bounds = byte_runs(chunk, w)
